@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regstats.operators import assets as A
+from regstats.operators import audit as AU
+from regstats.operators import calendars as C
 from regstats.operators import links as L
 from regstats.operators import panels as P
+from regstats.operators import reports as RP
+from regstats.operators import responses as RS
+from regstats.operators import returns as R
 from regstats.operators import tables as TB
+from regstats.sources import sheets as S
+from regstats.sources.archives import unzip_members as _unzip, zip_payloads
 from regstats.sources.pages import decoded
 from regstats.sources.tables import read_table
 
@@ -176,4 +184,290 @@ def count_published(spark: SparkSession, d: str) -> DataFrame:
     return L.count_published(_payloads(spark, d))
 
 
-_ = F
+
+# ---- workbook sheets: returns ----------------------------------------------
+
+
+def _cells(spark, d):
+    return read_table(spark, d, "sheet_cells")
+
+
+def _returns(spark, d):
+    return R.prepare_returns(S.read_return_sheet(_cells(spark, d)), read_table(spark, d, "funds"))
+
+
+def coerce_dates(spark: SparkSession, d: str) -> DataFrame:
+    """Column-0 text of workbook rows as dates, null on failure."""
+    return S.coerce_dates(_cells(spark, d))
+
+
+def read_return_sheet(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly real returns in percent per workbook, fund and month."""
+    return S.read_return_sheet(_cells(spark, d))
+
+
+def prepare_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Returns as fractions with the fund's display name."""
+    return _returns(spark, d)
+
+
+def returns_in_range(spark: SparkSession, d: str, lo=R.DEFAULT_LO, hi=R.DEFAULT_HI, snapshot=None) -> DataFrame:
+    """Return rows inside an inclusive date range, or at one month."""
+    return R.returns_in_range(_returns(spark, d), lo, hi, snapshot)
+
+
+def cumulative_return(spark: SparkSession, d: str) -> DataFrame:
+    """Cumulative compounded return in percent per series and month."""
+    return R.cumulative_return(R.returns_in_range(_returns(spark, d)))
+
+
+def growth_index(spark: SparkSession, d: str, base=R.DEFAULT_BASE, mode: str = "pin") -> DataFrame:
+    """Compounded growth index with the base month pinned to 1 or rebased."""
+    return R.growth_index(R.returns_in_range(_returns(spark, d)), base, mode)
+
+
+def calendar_markers(spark: SparkSession, d: str, odd_only: bool = True) -> DataFrame:
+    """June samples of the cumulative return, labelled by year."""
+    return R.calendar_markers(cumulative_return(spark, d), odd_only)
+
+
+def drawdown_curve(spark: SparkSession, d: str) -> DataFrame:
+    """Compounded curve, running peak and drawdown per series and month."""
+    return R.drawdown_curve(R.returns_in_range(_returns(spark, d)))
+
+
+def risk_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Annual return, volatility, ratio, max drawdown and positive share per series."""
+    return R.risk_summary(_returns(spark, d))
+
+
+# ---- workbook sheets: assets -----------------------------------------------
+
+
+def _asset_values(spark, d):
+    return S.asset_values(_cells(spark, d))
+
+
+def _managers(spark, d):
+    return read_table(spark, d, "managers")
+
+
+def read_asset_sheets(spark: SparkSession, d: str) -> DataFrame:
+    """Asset sheets to typed rows below their 'FECHA' header, fund tagged."""
+    return S.read_asset_sheets(_cells(spark, d))
+
+
+def dedupe_headers(spark: SparkSession, d: str) -> DataFrame:
+    """Asset sheet headers cleaned and made unique as X, X_2, X_3."""
+    return S.dedupe_headers(_cells(spark, d))
+
+
+def match_manager_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Per sheet, date and manager: the sum of the manager's columns."""
+    return A.match_manager_columns(_asset_values(spark, d), _managers(spark, d))
+
+
+def pivot_assets(spark: SparkSession, d: str, month=A.DEFAULT_AS_OF) -> DataFrame:
+    """Manager by fund asset matrix at one month."""
+    return A.pivot_assets(_asset_values(spark, d), _managers(spark, d), month)
+
+
+def manager_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Twelve-month growth of each manager's all-fund assets."""
+    return A.manager_growth(A.match_manager_columns(_asset_values(spark, d), _managers(spark, d)))
+
+
+def system_growth(spark: SparkSession, d: str, as_of=A.DEFAULT_AS_OF) -> DataFrame:
+    """Twelve-month growth of the published system total per fund and overall."""
+    return A.system_growth(_asset_values(spark, d), as_of)
+
+
+def asset_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Asset totals per manager, per fund and overall for every workbook and month."""
+    return A.asset_totals(A.match_manager_columns(_asset_values(spark, d), _managers(spark, d)))
+
+
+def asset_report(spark: SparkSession, d: str, as_of=A.DEFAULT_AS_OF) -> DataFrame:
+    """Manager by fund matrix with totals, growth and a system growth row."""
+    return A.asset_report(_asset_values(spark, d), _managers(spark, d), as_of)
+
+
+# ---- calendars -------------------------------------------------------------
+
+
+def _requests(spark, d):
+    return read_table(spark, d, "period_requests")
+
+
+def month_spine(spark: SparkSession, d: str) -> DataFrame:
+    """All months of each download request, inclusive."""
+    return C.month_spine(_requests(spark, d))
+
+
+def quarter_spine(spark: SparkSession, d: str) -> DataFrame:
+    """Quarter-close months of each request's range."""
+    return C.quarter_spine(_requests(spark, d))
+
+
+def weekday_spine(spark: SparkSession, d: str) -> DataFrame:
+    """Weekdays of each requested price year with the daily file key."""
+    return C.weekday_spine(_requests(spark, d))
+
+
+def partition_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Download requests expanded into expected partitions, invalid ones marked."""
+    return C.partition_plan(_requests(spark, d))
+
+
+def period_flags(spark: SparkSession, d: str, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """Landed periods flagged as well-formed months, quarter closes and not future."""
+    return C.period_flags(_payloads(spark, d), as_of)
+
+
+# ---- audit -----------------------------------------------------------------
+
+
+def _stored(spark, d):
+    return read_table(spark, d, "stored_files")
+
+
+def archive_listing(spark: SparkSession, d: str) -> DataFrame:
+    """Stored-file listing parsed into stem, period, kind and layout."""
+    return AU.archive_listing(_stored(spark, d))
+
+
+def count_stored(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct stored CSV table names per dataset and month."""
+    return AU.count_stored(_stored(spark, d))
+
+
+def reconcile_counts(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """Published and stored counts for every audited month."""
+    return AU.reconcile_counts(
+        AU.audit_months(spark, years, as_of), L.count_published(_payloads(spark, d)), AU.count_stored(_stored(spark, d))
+    )
+
+
+def audit_status(spark: SparkSession, d: str) -> DataFrame:
+    """Status and shortfall of each published/stored count pair."""
+    return AU.audit_status(reconcile_counts(spark, d)).select("dataset", "period", "status", "shortfall")
+
+
+def integrity_audit(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """Monthly published-versus-stored status per dataset."""
+    return AU.audit_status(reconcile_counts(spark, d, years, as_of))
+
+
+def audit_completeness(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """Yearly completeness per dataset with an all-years row."""
+    return AU.audit_completeness(integrity_audit(spark, d, years, as_of))
+
+
+def read_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Expected table names from the JSON catalogs."""
+    names, _rejected = AU.read_catalog(read_table(spark, d, "catalogs"))
+    return names
+
+
+def rejected_catalogs(spark: SparkSession, d: str) -> DataFrame:
+    """Catalogs that are not JSON or not a list, with the reason."""
+    _names, rejected = AU.read_catalog(read_table(spark, d, "catalogs"))
+    return rejected
+
+
+def missing_tables(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """Expected names absent from storage in incomplete months."""
+    names, _rejected = AU.read_catalog(read_table(spark, d, "catalogs"))
+    return AU.missing_tables(integrity_audit(spark, d, years, as_of), names, _stored(spark, d))
+
+
+def build_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD) -> DataFrame:
+    """Sorted non-empty stored CSV names of one month per dataset, with JSON text."""
+    return AU.build_catalog(_stored(spark, d), model_period)
+
+
+# ---- responses and archives ------------------------------------------------
+
+
+def classify_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Each response labelled ok, absent, failed or wrong_type."""
+    return RS.classify_responses(_payloads(spark, d))
+
+
+def unzip_members(spark: SparkSession, d: str) -> DataFrame:
+    """Safe members of every landed ZIP, or a bad_zip row."""
+    return _unzip(zip_payloads(_payloads(spark, d)), keep=("doc_id",))
+
+
+def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Expected items per dataset and period by outcome."""
+    return RS.ingest_coverage(_payloads(spark, d), _requests(spark, d))
+
+
+def price_archive_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Per requested weekday: price-file key, outcome and extracted members."""
+    return RS.price_archive_ingest(_payloads(spark, d), _requests(spark, d))
+
+
+def balance_d1_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Per requested balance-form month: outcome and extracted members."""
+    return RS.balance_d1_ingest(_payloads(spark, d), _requests(spark, d))
+
+
+def unit_value_archive(spark: SparkSession, d: str) -> DataFrame:
+    """Latest yearly unit-value export per fund."""
+    return RS.unit_value_archive(_payloads(spark, d))
+
+
+def quarantine_report(spark: SparkSession, d: str) -> DataFrame:
+    """Responses that yield no table or archive, with the first reason."""
+    return RS.quarantine_report(_payloads(spark, d))
+
+
+def write_raw_archive(spark: SparkSession, d: str) -> DataFrame:
+    """Size and SHA-256 of every landed payload kept in the raw archive."""
+    return RS.raw_archive_rows(_payloads(spark, d))
+
+
+# ---- combined panels and files ---------------------------------------------
+
+
+def union_periods(spark: SparkSession, d: str) -> DataFrame:
+    """Per-period wide aggregate tables appended by column name; gaps are null."""
+    return P.wide_panel(P.long_panel(_grids(spark, d, ("carteras_agregadas",))))
+
+
+def wide_panel_unpivot(spark: SparkSession, d: str) -> DataFrame:
+    """The combined wide panel unpivoted again, label and period kept, nulls kept."""
+    wide = union_periods(spark, d)
+    return P.unpivot_wide(wide, ("period", "table_name", "row_idx", "instrument"))
+
+
+def diversification_panel(spark: SparkSession, d: str, phrase: str = L.DEFAULT_PHRASE) -> DataFrame:
+    """The diversification report of each month, kept wide and stacked across months."""
+    return RP.diversification_panel(_payloads(spark, d), phrase)
+
+
+def ingest_html_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Typed facts of every chosen table of the three HTML datasets, with error rows."""
+    return RP.ingest_html_tables(_payloads(spark, d))
+
+
+def write_table_csv(spark: SparkSession, d: str) -> DataFrame:
+    """The CSV text of every chosen table: two header rows, BOM first."""
+    from regstats.operators.sinks import table_csv_text
+
+    return table_csv_text(_grids(spark, d))
+
+
+def panel_upsert(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Panel built from payloads before ``cutoff``, then merged with the later ones."""
+    from regstats.plans.panel_store import merge_payloads, read_panel
+    from regstats.sources.tables import scratch_folder
+
+    root = scratch_folder(spark, "panel_upsert")
+    p = _payloads(spark, d)
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    merge_payloads(spark, p.filter(F.col("fetched_at") < cut), root)
+    merge_payloads(spark, p.filter(F.col("fetched_at") >= cut), root)
+    return read_panel(spark, root)

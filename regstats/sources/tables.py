@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 ARCHIVE_TABLES = (
     "payloads",
@@ -22,9 +23,45 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+PAYLOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("link_idx", T.IntegerType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("charset", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` for durable intermediate output."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
     return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Makes ``DataFrame.checkpoint()`` write under ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the shared checkpoint folder."""
+    import uuid
+
+    root = checkpoint_root(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
