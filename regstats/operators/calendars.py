@@ -187,3 +187,50 @@ def period_flags(periods: DataFrame, as_of: str = "202512") -> DataFrame:
         quarter.alias("quarter_close"),
         (valid & (p <= F.lit(as_of))).alias("not_future"),
     )
+
+
+# Reference SQL (DuckDB) for the spines and the period flags.
+_REQUEST_BOUNDS_SQL = """
+  SELECT request_id,
+    CASE WHEN regexp_full_match(lo, '[0-9]{4}') THEN make_date(TRY_CAST(lo AS INT), 1, 1)
+         WHEN regexp_full_match(lo, '[0-9]{4}(0[1-9]|1[0-2])')
+         THEN make_date(TRY_CAST(substr(lo, 1, 4) AS INT), TRY_CAST(substr(lo, 5, 2) AS INT), 1) END AS lo_m,
+    CASE WHEN regexp_full_match(hi, '[0-9]{4}') THEN make_date(TRY_CAST(hi AS INT), 12, 1)
+         WHEN regexp_full_match(hi, '[0-9]{4}(0[1-9]|1[0-2])')
+         THEN make_date(TRY_CAST(substr(hi, 1, 4) AS INT), TRY_CAST(substr(hi, 5, 2) AS INT), 1) END AS hi_m
+  FROM (SELECT request_id, trim(lo) AS lo, trim(coalesce(hi, lo)) AS hi FROM period_requests
+        WHERE lower(trim(dataset)) NOT IN ('valores_cuota', 'precios_if'))
+"""
+
+REQUEST_MONTHS_SQL = f"""
+WITH b AS ({_REQUEST_BOUNDS_SQL})
+SELECT request_id, strftime(m, '%Y%m') AS period
+FROM b, LATERAL (SELECT unnest(generate_series(lo_m, hi_m, INTERVAL 1 MONTH)) AS m)
+WHERE lo_m IS NOT NULL AND hi_m IS NOT NULL AND lo_m <= hi_m
+"""
+
+REQUEST_WEEKDAYS_SQL = """
+WITH y AS (
+  SELECT request_id, TRY_CAST(lo AS INT) AS ly, TRY_CAST(hi AS INT) AS hy
+  FROM (SELECT request_id, trim(lo) AS lo, trim(coalesce(hi, lo)) AS hi FROM period_requests
+        WHERE lower(trim(dataset)) = 'precios_if')
+  WHERE regexp_full_match(lo, '[0-9]{4}') AND regexp_full_match(hi, '[0-9]{4}')
+)
+SELECT request_id, CAST(d AS DATE) AS day,
+  strftime(d, '%Y') || '/' || ['ene','feb','mar','abr','may','jun','jul','ago','sep','oct','nov','dic'][month(d)]
+  || '/p' || strftime(d, '%Y%m%d') || '.zip' AS key
+FROM y, LATERAL (SELECT unnest(generate_series(make_date(ly, 1, 1), make_date(hy, 12, 31), INTERVAL 1 DAY)) AS d)
+WHERE ly <= hy AND isodow(d) <= 5
+"""
+
+LANDED_PERIOD_FLAGS_SQL = """
+SELECT dataset, period, six AS six_digit, vm AS valid_month,
+  vm AND substr(period, 5, 2) IN ('03', '06', '09', '12') AS quarter_close,
+  vm AND period <= '202512' AS not_future
+FROM (
+  SELECT DISTINCT dataset, period,
+    coalesce(regexp_full_match(period, '[0-9]{6}'), false) AS six,
+    coalesce(regexp_full_match(period, '[0-9]{4}(0[1-9]|1[0-2])'), false) AS vm
+  FROM payloads
+)
+"""

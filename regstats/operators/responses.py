@@ -191,3 +191,36 @@ def raw_archive_rows(payloads: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["doc_id"])
     )
+
+
+# Reference SQL (DuckDB) for the response outcome, the unit-value choice and the
+# raw archive digests.
+RESPONSE_OUTCOME_SQL = """
+SELECT doc_id, any_value(dataset) AS dataset, any_value(period) AS period, any_value(
+  CASE WHEN status IS NULL OR (status <> 200 AND status <> 404) THEN 'failed'
+       WHEN status = 404 THEN 'absent'
+       WHEN dataset = 'balance_d1' AND NOT coalesce(contains(lower(content_type), 'zip'), false) THEN 'wrong_type'
+       WHEN content IS NULL THEN 'failed'
+       ELSE 'ok' END) AS outcome
+FROM payloads GROUP BY doc_id
+"""
+
+LATEST_UNIT_VALUES_SQL = """
+WITH p AS (
+  SELECT *, NULLIF(regexp_extract(url, '[?&]fondo=([^&#]*)', 1), '') AS fund
+  FROM payloads WHERE dataset = 'valores_cuota' AND status = 200
+), r AS (
+  SELECT period AS year, fund, doc_id, octet_length(content) AS bytes,
+         row_number() OVER (PARTITION BY period, fund ORDER BY fetched_at DESC, doc_id) AS rn
+  FROM p
+)
+SELECT year, fund, doc_id, 'valores_cuota_' || fund || '_' || year || '.csv' AS name,
+       CAST(bytes AS BIGINT) AS bytes
+FROM r WHERE rn = 1
+"""
+
+RAW_DIGESTS_SQL = """
+SELECT DISTINCT doc_id, dataset, period, CAST(octet_length(content) AS BIGINT) AS bytes,
+       sha256(content) AS sha256
+FROM payloads WHERE content IS NOT NULL
+"""

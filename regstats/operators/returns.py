@@ -131,3 +131,45 @@ def risk_summary(returns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
         round_half_even(100 * F.col("_mdd"), 2).alias("max_drawdown_pct"),
         round_half_even(100 * F.col("_pos") / F.col("months"), 2).alias("positive_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the compounding jobs over the default date range.
+def _returns_cte() -> str:
+    from regstats.sources.sheets import MONTHLY_RETURNS_SQL
+
+    return f"""s AS ({MONTHLY_RETURNS_SQL}),
+r AS (SELECT workbook, fund, month, ret_pct / 100.0 AS ret FROM s
+      WHERE month BETWEEN DATE '2002-09-01' AND DATE '2025-12-31')"""
+
+
+_RUNNING = "(PARTITION BY workbook, fund ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+CUMULATIVE_PCT_SQL = f"""
+WITH {_returns_cte()}
+SELECT workbook, fund, month,
+  CASE WHEN ret IS NOT NULL THEN round_even(100 * (product(1 + ret) OVER {_RUNNING} - 1) * 100, 0) / 100 END AS cum_pct
+FROM r
+"""
+
+DRAWDOWN_SQL = f"""
+WITH {_returns_cte()},
+c AS (SELECT workbook, fund, month, product(1 + ret) OVER {_RUNNING} AS curve FROM r WHERE ret IS NOT NULL)
+SELECT workbook, fund, month, curve, max(curve) OVER {_RUNNING} AS peak,
+       curve / max(curve) OVER {_RUNNING} - 1 AS drawdown
+FROM c
+"""
+
+RISK_FIGURES_SQL = f"""
+WITH {_returns_cte()},
+c AS (SELECT *, CASE WHEN ret IS NOT NULL THEN product(1 + ret) OVER {_RUNNING} END AS curve FROM r),
+d AS (SELECT *, curve / max(curve) OVER {_RUNNING} - 1 AS dd FROM c),
+g AS (SELECT workbook, fund, count(*) AS n, coalesce(product(1 + ret), 1) AS prod, stddev_samp(ret) AS sd,
+             min(dd) AS mdd, count_if(ret > 0) AS pos FROM d GROUP BY workbook, fund)
+SELECT workbook, fund, CAST(n AS BIGINT) AS months,
+  round_even(100 * (pow(prod, 12.0 / n) - 1) * 100, 0) / 100 AS ann_return_pct,
+  round_even(100 * (sd * sqrt(12)) * 100, 0) / 100 AS volatility_pct,
+  round_even((pow(prod, 12.0 / n) - 1) / NULLIF(sd * sqrt(12), 0) * 100, 0) / 100 AS ratio,
+  round_even(100 * mdd * 100, 0) / 100 AS max_drawdown_pct,
+  round_even(100 * pos / n * 100, 0) / 100 AS positive_pct
+FROM g
+"""

@@ -137,3 +137,37 @@ def first_rows(values: DataFrame) -> DataFrame:
         F.min(F.struct("row_idx", "sheet")).alias("r")
     ).select("workbook", "fund", "month", F.col("r.row_idx").alias("row_idx"), F.col("r.sheet").alias("sheet"))
     return values.join(first, ["workbook", "fund", "month", "row_idx", "sheet"])
+
+
+# Reference SQL (DuckDB) for the date rule and the return sheet reader.
+_SHEET_DATE_SQL = """CASE
+  WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim({c}), '%Y-%m-%d')
+  WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  THEN try_strptime(trim({c}), '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(trim({c}), '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN try_strptime(trim({c}), '%d-%m-%Y')
+END"""
+
+SHEET_DATES_SQL = f"""
+SELECT workbook, sheet, row_idx, CAST({_SHEET_DATE_SQL.format(c="text")} AS DATE) AS day
+FROM sheet_cells WHERE col_idx = 0 AND text IS NOT NULL
+"""
+
+MONTHLY_RETURNS_SQL = f"""
+WITH r AS (
+  SELECT workbook, sheet, row_idx,
+    max(CASE WHEN col_idx = 0 THEN text END) AS dt,
+    max(CASE WHEN col_idx = 1 THEN text END) AS f1, max(CASE WHEN col_idx = 2 THEN text END) AS f2,
+    max(CASE WHEN col_idx = 3 THEN text END) AS f3, max(CASE WHEN col_idx = 4 THEN text END) AS f4,
+    max(CASE WHEN col_idx = 5 THEN text END) AS f5
+  FROM sheet_cells WHERE starts_with(workbook, 'rent_real_') AND row_idx >= 4
+  GROUP BY workbook, sheet, row_idx
+), d AS (
+  SELECT *, CAST(date_trunc('month', {_SHEET_DATE_SQL.format(c="dt")}) AS DATE) AS month FROM r
+), f AS (
+  SELECT * FROM d WHERE month IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY workbook, month ORDER BY row_idx, sheet) = 1
+)
+SELECT workbook, fund, row_idx, month,
+  CASE WHEN regexp_full_match(trim(t), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(t) AS DOUBLE) END AS ret_pct
+FROM f, LATERAL (VALUES ('A', f1), ('B', f2), ('C', f3), ('D', f4), ('E', f5)) AS v(fund, t)
+"""
