@@ -48,7 +48,7 @@ def decode_content(content: Column, charset: Column) -> tuple[Column, Column]:
 
 def clean_mojibake(c: Column) -> Column:
     """Deletes every 'Â' and turns each no-break space into a space."""
-    return F.translate(c, "\u00a0\u00c2", " ")
+    return F.replace(F.replace(c, F.lit("\u00c2"), F.lit("")), F.lit("\u00a0"), F.lit(" "))
 
 
 def is_text_type(content_type: Column) -> Column:

@@ -105,8 +105,12 @@ def normalize_metrics(grids: DataFrame) -> DataFrame:
     )
 
 
-def long_panel(grids: DataFrame) -> DataFrame:
-    """Fund holdings by instrument and metric; nulls and repeated labels kept."""
+def long_panel(grids: DataFrame, value_rule=token_number) -> DataFrame:
+    """Fund holdings by instrument and metric; nulls and repeated labels kept.
+
+    ``value_rule`` turns cell text into a number: the token rule for published
+    pages, ``plain_decimal`` for stored CSVs whose numbers are already normalized.
+    """
     return data_cells(grids).filter(F.col("row_idx") >= 2).select(
         "dataset",
         "period",
@@ -116,7 +120,7 @@ def long_panel(grids: DataFrame) -> DataFrame:
         F.col("header0").alias("agent"),
         normalize_metric(F.col("header1")).alias("metric"),
         strip_space(F.col("label")).alias("instrument"),
-        token_number(F.col("text")).alias("value"),
+        value_rule(F.col("text")).alias("value"),
     )
 
 

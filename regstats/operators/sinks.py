@@ -44,6 +44,7 @@ def csv_field(c: Column) -> Column:
 def table_csv_text(grids: DataFrame) -> DataFrame:
     """One row per chosen table with its CSV text: the two header rows as written,
     then data rows with the label and numbers in plain decimal form, BOM first.
+    Empty rows are kept, so row positions survive a round trip.
 
     A table is one page's grid, so each ordered group is bounded by one page.
     """
@@ -52,10 +53,8 @@ def table_csv_text(grids: DataFrame) -> DataFrame:
     normalized = rewrite_number_tokens(F.col("text"))
     numeric = normalized.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
     shown = F.when(is_header | (F.col("col_idx") == 0), F.col("text")).when(numeric, normalized)
-    keep = is_header | ~F.col("row_empty")
     rows = (
-        cells.filter(keep)
-        .withColumn("field", csv_field(shown))
+        cells.withColumn("field", csv_field(shown))
         .groupBy("dataset", "period", "table_name", "row_idx")
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("col_idx", "field"))), lambda s: s["field"]), ",").alias("line"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstats.functions.dates import epoch_micros
-from regstats.functions.pyudf import fallback_title, first_h3, slug
-from regstats.sources.pages import HTML_DATASETS, page_grids, table_payloads, with_validity
+from regstats.functions.pyudf import title_fields
+from regstats.sources.pages import HTML_DATASETS, page_grids, spread, table_payloads, with_validity
 
 
 def page_checks(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
@@ -63,20 +63,16 @@ def with_titles(pages: DataFrame) -> DataFrame:
 
     The title is the first <h3> text; without one, 'cuadro_NN' from the link
     position. The table name is the title's slug, or that fallback when the slug
-    is empty.
+    is empty. Both come from one Python pass over the page.
     """
-    fallback = fallback_title(F.col("link_idx"))
-    named = (
-        pages.withColumn("_h3", first_h3(F.col("html")))
-        .withColumn("from_fallback", ~(F.col("_h3").isNotNull() & (F.col("_h3") != "")))
-        .withColumn("title", F.when(F.col("from_fallback"), fallback).otherwise(F.col("_h3")))
-        .drop("_h3")
+    t = title_fields(F.col("html"), F.col("link_idx"))
+    return (
+        pages.withColumn("_t", t)
+        .withColumn("title", F.col("_t.title"))
+        .withColumn("from_fallback", F.col("_t.from_fallback"))
+        .withColumn("table_name", F.col("_t.table_name"))
+        .drop("_t")
     )
-    s = slug(F.col("title"))
-    return named.withColumn("_slug", s).withColumn(
-        "table_name",
-        F.when(F.col("_slug").isNull() | (F.col("_slug") == ""), fallback).otherwise(F.col("_slug")),
-    ).drop("_slug")
 
 
 def named_valid_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
@@ -85,7 +81,7 @@ def named_valid_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     Titles are read where the pages are scanned, before any shuffle.
     """
     checked = page_checks(payloads, datasets).filter(F.col("valid"))
-    return with_titles(checked)
+    return with_titles(spread(checked))
 
 
 def chosen_table_pages(named_first: DataFrame) -> DataFrame:
@@ -124,11 +120,8 @@ def choose_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
 def chosen_pages_with_html(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     """Chosen pages joined back to their decoded text, one row per page."""
     chosen = choose_pages(payloads, datasets)
-    text = table_payloads(payloads, datasets).select("doc_id", "html")
-    return (
-        text.join(chosen, "doc_id")
-        .dropDuplicates(["doc_id"])
-    )
+    text = spread(table_payloads(payloads, datasets).select("doc_id", "html"), "doc_id")
+    return text.join(chosen, "doc_id").dropDuplicates(["doc_id"])
 
 
 GRID_KEEP = ["dataset", "period", "table_name", "doc_id", "link_idx"]

@@ -7,6 +7,7 @@ Spark driver. Only the standard library is used, so executors need nothing extra
 
 from __future__ import annotations
 
+import html as _html
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -38,105 +39,6 @@ def _span(value: str | None, limit: int) -> int:
     return min(max(n, 1), limit)
 
 
-def _is_hidden(attrs) -> bool:
-    for k, v in attrs:
-        if k == "style" and v and _HIDDEN.search(v):
-            return True
-    return False
-
-
-class _GridReader(HTMLParser):
-    """Collects the rows and cells of the first <table> of a page."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.state = "before"  # before -> inside -> done
-        self.depth = 0  # <table> nesting inside the first table
-        self.rows: list[list[tuple[str, int, int]]] = []
-        self.row: list | None = None
-        self.row_hidden = False
-        self.cell: list | None = None  # [pieces, colspan, rowspan, hidden]
-        self.hide_tag: str | None = None
-        self.hide_depth = 0
-
-    def _close_cell(self):
-        if self.cell is not None:
-            pieces, colspan, rowspan, hidden = self.cell
-            if self.row is not None and not hidden:
-                self.row.append((collapse_ws("".join(pieces)), colspan, rowspan))
-            self.cell = None
-
-    def _close_row(self):
-        self._close_cell()
-        if self.row is not None and not self.row_hidden:
-            self.rows.append(self.row)
-        self.row = None
-        self.row_hidden = False
-
-    def handle_starttag(self, tag, attrs):
-        if self.state == "done":
-            return
-        if self.state == "before":
-            if tag == "table":
-                self.state = "inside"
-                self.depth = 1
-            return
-        if self.hide_tag is not None:
-            if tag == self.hide_tag:
-                self.hide_depth += 1
-            return
-        if tag == "table":
-            self.depth += 1
-            return
-        if self.depth > 1:
-            return
-        if tag == "tr":
-            self._close_row()
-            self.row = []
-            self.row_hidden = _is_hidden(attrs)
-        elif tag in ("td", "th"):
-            self._close_cell()
-            if self.row is None:
-                self.row = []
-                self.row_hidden = False
-            a = dict(attrs)
-            self.cell = [
-                [],
-                _span(a.get("colspan"), MAX_COLSPAN),
-                _span(a.get("rowspan"), MAX_ROWSPAN),
-                _is_hidden(attrs),
-            ]
-        elif tag not in VOID_TAGS and _is_hidden(attrs):
-            self.hide_tag = tag
-            self.hide_depth = 1
-
-    def handle_endtag(self, tag):
-        if self.state != "inside":
-            return
-        if self.hide_tag is not None:
-            if tag == self.hide_tag:
-                self.hide_depth -= 1
-                if self.hide_depth == 0:
-                    self.hide_tag = None
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_row()
-                self.state = "done"
-            return
-        if self.depth > 1:
-            return
-        if tag == "tr":
-            self._close_row()
-        elif tag in ("td", "th"):
-            self._close_cell()
-
-    def handle_data(self, data):
-        if self.state == "inside" and self.hide_tag is None and self.cell is not None:
-            self.cell[0].append(data)
-
-
 def expand_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | None]]:
     """Places cells on a grid: spans copy their text, short rows are padded."""
     grid: list[list[str | None]] = []
@@ -176,16 +78,153 @@ def expand_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
     return grid
 
 
+_TABLE_START = re.compile(r"<table[\s>/]", re.IGNORECASE)
+
+# Markup tokens of a table region: comments, tags (quoted attribute values may
+# hold '>'), declarations, text runs, and a lone '<' that starts no tag.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>"
+    r"|([^<]+)"
+    r"|<",
+    re.DOTALL,
+)
+_ATTR = re.compile(r"([A-Za-z_:][-A-Za-z0-9_:.]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_RAW_END = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in ("script", "style")}
+
+
+_NO_ATTRS: dict = {}
+
+
+def _attrs(raw: str) -> dict:
+    """Attributes that matter for the grid; others are not parsed."""
+    low = raw.lower()
+    if "span" not in low and "style" not in low:
+        return _NO_ATTRS
+    out: dict = {}
+    for m in _ATTR.finditer(raw):
+        name = m.group(1).lower()
+        if name not in out:
+            v = next((g for g in (m.group(2), m.group(3), m.group(4)) if g is not None), None)
+            out[name] = _html.unescape(v) if v else v
+    return out
+
+
+def _hidden(a: dict) -> bool:
+    style = a.get("style")
+    return bool(style) and _HIDDEN.search(style) is not None
+
+
+def _table_rows(html: str, start: int) -> list:
+    """Rows of the table opening at ``start``: (text, colspan, rowspan) per visible cell."""
+    rows: list = []
+    row = None
+    row_hidden = False
+    cell = None  # [pieces, colspan, rowspan, hidden]
+    depth = 0
+    hide_tag = None
+    hide_depth = 0
+
+    def close_cell():
+        nonlocal cell
+        if cell is not None:
+            if row is not None and not cell[3]:
+                row.append((collapse_ws(_html.unescape("".join(cell[0]))), cell[1], cell[2]))
+            cell = None
+
+    def close_row():
+        nonlocal row, row_hidden
+        close_cell()
+        if row is not None and not row_hidden:
+            rows.append(row)
+        row = None
+        row_hidden = False
+
+    pos, n = start, len(html)
+    while pos < n:
+        m = _TOKEN.match(html, pos)
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            text = m.group(4)
+            if text is None and m.group(0) == "<":
+                text = "<"
+            if text is not None and hide_tag is None and cell is not None:
+                cell[0].append(text)
+            continue
+        tag = name.lower()
+        if m.group(1) != "/":
+            if tag in _RAW_END:
+                end = _RAW_END[tag].search(html, pos)
+                pos = end.end() if end else n
+                continue
+            if depth == 0:
+                if tag == "table":
+                    depth = 1
+                continue
+            if hide_tag is not None:
+                if tag == hide_tag:
+                    hide_depth += 1
+                continue
+            if tag == "table":
+                depth += 1
+            elif depth > 1:
+                continue
+            elif tag == "tr":
+                close_row()
+                row = []
+                raw = m.group(3)
+                row_hidden = bool(raw) and _hidden(_attrs(raw))
+            elif tag in ("td", "th"):
+                close_cell()
+                if row is None:
+                    row = []
+                    row_hidden = False
+                a = _attrs(m.group(3)) if m.group(3) else _NO_ATTRS
+                if a:
+                    cell = [[], _span(a.get("colspan"), MAX_COLSPAN), _span(a.get("rowspan"), MAX_ROWSPAN), _hidden(a)]
+                else:
+                    cell = [[], 1, 1, False]
+            elif m.group(3) and tag not in VOID_TAGS and not m.group(3).rstrip().endswith("/") and _hidden(_attrs(m.group(3))):
+                hide_tag = tag
+                hide_depth = 1
+        else:
+            if depth == 0:
+                continue
+            if hide_tag is not None:
+                if tag == hide_tag:
+                    hide_depth -= 1
+                    if hide_depth == 0:
+                        hide_tag = None
+                continue
+            if tag == "table":
+                depth -= 1
+                if depth == 0:
+                    close_row()
+                    return rows
+            elif depth > 1:
+                continue
+            elif tag == "tr":
+                close_row()
+            elif tag in ("td", "th"):
+                close_cell()
+    close_row()
+    return rows
+
+
 def first_table_grid(html: str | None) -> list[list[str | None]]:
-    """Grid of the first <table> of a page; empty when there is none."""
+    """Grid of the first <table> of a page; empty when there is none.
+
+    Tokenizing starts at the first '<table' and stops once that table closes, so
+    the page head and any later tables are skipped.
+    """
     if not html:
         return []
-    reader = _GridReader()
-    reader.feed(html)
-    reader.close()
-    if reader.state == "inside":
-        reader._close_row()
-    return expand_grid(reader.rows)
+    m = _TABLE_START.search(html)
+    if m is None:
+        return []
+    return expand_grid(_table_rows(html, m.start()))
 
 
 class _TitleReader(HTMLParser):
@@ -216,11 +255,20 @@ class _TitleReader(HTMLParser):
 
 
 def first_heading_text(html: str | None, tag: str = "h3") -> str | None:
-    """Text of the first ``tag`` element, entities unescaped, spaces collapsed."""
+    """Text of the first ``tag`` element, entities unescaped, spaces collapsed.
+
+    Only the stretch from the first opening tag to the first closing tag is
+    parsed; without a closing tag the rest of the page is.
+    """
     if not html:
         return None
+    start = re.search(rf"<{tag}[\s>/]", html, re.IGNORECASE)
+    if start is None:
+        return None
+    end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, start.end())
+    snippet = html[start.start() : end.end()] if end else html[start.start() :]
     reader = _TitleReader(tag)
-    reader.feed(html)
+    reader.feed(snippet)
     reader.close()
     if not reader.pieces and not reader.done and reader.depth == 0:
         return None

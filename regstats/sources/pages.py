@@ -26,6 +26,23 @@ MIN_PAGE_CHARS = 500
 _FLUSH_ROWS = 20000
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads rows over all task slots when the input has fewer partitions than slots.
+
+    A large archive already scans into many more partitions than slots, so this
+    is a no-op there; a small or unsplittable file would otherwise run the Python
+    stages that follow in one task. Rows are hash-partitioned on ``keys`` (or on
+    ``doc_id`` when present), which avoids the local sort a round-robin split
+    needs and lets a later join or deduplication on the same key skip a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if not keys and "doc_id" in df.columns:
+        keys = ("doc_id",)
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
+
+
 def decoded(payloads: DataFrame) -> DataFrame:
     """Adds ``html`` and ``encoding`` to text responses that carry content.
 
@@ -34,7 +51,7 @@ def decoded(payloads: DataFrame) -> DataFrame:
     """
     text, encoding = decode_content(F.col("content"), F.col("charset"))
     return (
-        payloads.filter(F.col("content").isNotNull() & is_text_type(F.col("content_type")))
+        spread(payloads.filter(F.col("content").isNotNull() & is_text_type(F.col("content_type"))))
         .withColumn("html", clean_mojibake(text))
         .withColumn("encoding", encoding)
     )
@@ -57,7 +74,7 @@ def with_validity(df: DataFrame) -> DataFrame:
 
 def table_payloads(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     """Table-page responses (those with a link position) of the given datasets, decoded."""
-    light = payloads.filter(F.col("link_idx").isNotNull() & F.col("dataset").isin(*datasets))
+    light = spread(payloads.filter(F.col("link_idx").isNotNull() & F.col("dataset").isin(*datasets)))
     text, encoding = decode_content(F.col("content"), F.col("charset"))
     usable = F.col("content").isNotNull() & is_text_type(F.col("content_type"))
     return light.withColumn("html", F.when(usable, clean_mojibake(text))).withColumn(
@@ -70,9 +87,8 @@ def index_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     idx = payloads.filter(
         F.col("link_idx").isNull() & (F.col("status") == 200) & F.col("dataset").isin(*datasets)
     )
-    return decoded(idx).select(
-        "doc_id", "dataset", "period", "url", "fetched_at", "html"
-    ).dropDuplicates(["doc_id"])
+    pages = decoded(idx).select("doc_id", "dataset", "period", "url", "fetched_at", "html")
+    return spread(pages, "doc_id").dropDuplicates(["doc_id"])
 
 
 def _explode_batches(
