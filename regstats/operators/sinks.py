@@ -62,7 +62,6 @@ def table_csv_text(grids: DataFrame) -> DataFrame:
         F.concat(
             F.lit(BOM),
             F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("row_idx", "line"))), lambda s: s["line"]), "\n"),
-            F.lit("\n"),
         ).alias("value")
     )
 
@@ -74,7 +73,6 @@ def write_table_csvs(grids: DataFrame, path: str) -> DataFrame:
         text.repartition("dataset", "period", "table_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "")
         .partitionBy("dataset", "period", "table_name")
         .text(path)
     )

@@ -98,7 +98,12 @@ def candidate_rows(payloads: DataFrame, datasets=PORTFOLIO) -> DataFrame:
 
 
 def choose(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Re-applies both choices to candidate rows; returns (kept candidates, panel rows)."""
+    """Re-applies both choices to candidate rows; returns (kept candidates, panel rows).
+
+    Copies of one payload may arrive in different merges; their rows are equal,
+    so candidates are made unique per page and grid position first.
+    """
+    candidates = candidates.dropDuplicates(["doc_id", "row_idx", "col_idx"])
     pages = candidates.select("dataset", "period", "table_name", *PAGE_META).dropDuplicates(["doc_id"])
     url_best = pages.groupBy("url").agg(
         F.min_by(F.col("doc_id"), F.struct(-epoch_micros(F.col("fetched_at")), F.col("attempt"), F.col("doc_id"))).alias("doc_id")
