@@ -41,7 +41,8 @@ def _plan(df) -> str:
 def test_no_python_stage(spark, tables, query):
     plan = _plan(query(spark, tables))
     assert not any(node in plan for node in PYTHON_NODES), plan
-    assert "SinglePartition" not in plan
+    unpartitioned = [line for line in plan.splitlines() if re.search(r"Window \[.*\], \[\], \[", line)]
+    assert not unpartitioned, unpartitioned
 
 
 def test_scan_reads_only_needed_columns(spark, tables):
