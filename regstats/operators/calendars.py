@@ -234,3 +234,8 @@ FROM (
   FROM payloads
 )
 """
+
+REQUEST_QUARTERS_SQL = f"""
+SELECT request_id, period FROM ({REQUEST_MONTHS_SQL})
+WHERE substr(period, 5, 2) IN ('03', '06', '09', '12')
+"""

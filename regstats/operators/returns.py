@@ -173,3 +173,39 @@ SELECT workbook, fund, CAST(n AS BIGINT) AS months,
   round_even(100 * pos / n * 100, 0) / 100 AS positive_pct
 FROM g
 """
+
+
+def _prepared_cte() -> str:
+    from regstats.sources.sheets import MONTHLY_RETURNS_SQL
+
+    return f"""s AS ({MONTHLY_RETURNS_SQL}),
+p AS (SELECT s.workbook, s.fund, s.month, s.ret_pct / 100.0 AS ret, f.display_name
+      FROM s LEFT JOIN funds f ON f.fund = s.fund)"""
+
+
+PREPARED_RETURNS_SQL = f"""
+WITH {_prepared_cte()}
+SELECT workbook, fund, month, ret, display_name FROM p
+"""
+
+RETURNS_IN_RANGE_SQL = f"""
+WITH {_prepared_cte()}
+SELECT workbook, fund, month, ret FROM p WHERE month BETWEEN DATE '2002-09-01' AND DATE '2025-12-31'
+"""
+
+JUNE_MARKERS_SQL = f"""
+SELECT workbook, fund, month, CAST(year(month) AS VARCHAR) AS label, cum_pct
+FROM ({CUMULATIVE_PCT_SQL})
+WHERE month(month) = 6 AND year(month) % 2 = 1
+"""
+
+PINNED_INDEX_SQL = f"""
+WITH {_returns_cte()},
+i AS (SELECT workbook, fund, month,
+             CASE WHEN ret IS NOT NULL THEN product(1 + ret) OVER {_RUNNING} END AS idx,
+             max(CASE WHEN month = DATE '2002-09-01' THEN 1 ELSE 0 END) OVER (PARTITION BY workbook, fund) AS has_base
+      FROM r)
+SELECT workbook, fund, month,
+       CASE WHEN has_base = 1 THEN CASE WHEN month = DATE '2002-09-01' THEN 1.0 ELSE idx END END AS idx
+FROM i
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regstats.sources.pages import explode_rows
+from regstats.sources.pages import explode_rows, spread
 
 ZIP_DATASETS = ("precios_if", "balance_d1")
 BAD_ZIP = "bad_zip"
@@ -54,13 +54,10 @@ MEMBER_FIELDS = [
 
 def zip_payloads(payloads: DataFrame, datasets=ZIP_DATASETS) -> DataFrame:
     """Landed archives worth opening: status 200 with content, one row per doc_id."""
-    return (
-        payloads.filter(
-            F.col("dataset").isin(*datasets) & (F.col("status") == 200) & F.col("content").isNotNull()
-        )
-        .select("doc_id", "dataset", "period", "fetched_at", "content")
-        .dropDuplicates(["doc_id"])
-    )
+    landed = payloads.filter(
+        F.col("dataset").isin(*datasets) & (F.col("status") == 200) & F.col("content").isNotNull()
+    ).select("doc_id", "dataset", "period", "fetched_at", "content")
+    return spread(landed).dropDuplicates(["doc_id"])
 
 
 def _members(content):

@@ -34,6 +34,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     stages that follow in one task. Rows are hash-partitioned on ``keys`` (or on
     ``doc_id`` when present), which avoids the local sort a round-robin split
     needs and lets a later join or deduplication on the same key skip a shuffle.
+    Call it on a scan with filters and projections only: the partition count
+    is read from the planned scan, which runs no job.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
@@ -88,7 +90,7 @@ def index_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
         F.col("link_idx").isNull() & (F.col("status") == 200) & F.col("dataset").isin(*datasets)
     )
     pages = decoded(idx).select("doc_id", "dataset", "period", "url", "fetched_at", "html")
-    return spread(pages, "doc_id").dropDuplicates(["doc_id"])
+    return pages.dropDuplicates(["doc_id"])
 
 
 def _explode_batches(

@@ -171,3 +171,44 @@ SELECT workbook, fund, row_idx, month,
   CASE WHEN regexp_full_match(trim(t), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(t) AS DOUBLE) END AS ret_pct
 FROM f, LATERAL (VALUES ('A', f1), ('B', f2), ('C', f3), ('D', f4), ('E', f5)) AS v(fund, t)
 """
+
+_ASSET_VALUES_SQL = f"""
+WITH c AS (SELECT * FROM sheet_cells WHERE starts_with(workbook, 'activos_afp_')),
+h AS (SELECT workbook, sheet, min(row_idx) AS header_row FROM c
+      WHERE col_idx = 0 AND contains(text, 'FECHA') GROUP BY workbook, sheet),
+names AS (
+  SELECT c.workbook, c.sheet, c.col_idx,
+         CASE WHEN k = 1 THEN hh ELSE hh || '_' || CAST(k AS VARCHAR) END AS header
+  FROM (SELECT c.*, upper(trim(c.text)) AS hh,
+               row_number() OVER (PARTITION BY c.workbook, c.sheet, upper(trim(c.text)) ORDER BY c.col_idx) AS k
+        FROM c JOIN h ON c.workbook = h.workbook AND c.sheet = h.sheet AND c.row_idx = h.header_row
+        WHERE c.text IS NOT NULL) c
+),
+dates AS (
+  SELECT c.workbook, c.sheet, c.row_idx, CAST(date_trunc('month', {_SHEET_DATE_SQL.format(c="c.text")}) AS DATE) AS month
+  FROM c JOIN h ON c.workbook = h.workbook AND c.sheet = h.sheet
+  WHERE c.col_idx = 0 AND c.row_idx > h.header_row
+)
+SELECT v.workbook, v.sheet, right(v.sheet, 1) AS fund, v.row_idx, d.month, n.header AS column_name,
+  CASE WHEN regexp_full_match(trim(v.text), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(v.text) AS DOUBLE) END AS value
+FROM c v
+JOIN h ON v.workbook = h.workbook AND v.sheet = h.sheet AND v.row_idx > h.header_row
+JOIN dates d ON d.workbook = v.workbook AND d.sheet = v.sheet AND d.row_idx = v.row_idx AND d.month IS NOT NULL
+JOIN names n ON n.workbook = v.workbook AND n.sheet = v.sheet AND n.col_idx = v.col_idx
+WHERE v.col_idx <> 0
+"""
+
+ASSET_ROWS_SQL = f"""
+SELECT workbook, fund, row_idx, month, column_name, value FROM ({_ASSET_VALUES_SQL})
+"""
+
+UNIQUE_HEADERS_SQL = """
+WITH c AS (SELECT * FROM sheet_cells WHERE starts_with(workbook, 'activos_afp_')),
+h AS (SELECT workbook, sheet, min(row_idx) AS header_row FROM c
+      WHERE col_idx = 0 AND contains(text, 'FECHA') GROUP BY workbook, sheet)
+SELECT workbook, sheet, col_idx, CASE WHEN k = 1 THEN hh ELSE hh || '_' || CAST(k AS VARCHAR) END AS header
+FROM (SELECT c.*, upper(trim(c.text)) AS hh,
+             row_number() OVER (PARTITION BY c.workbook, c.sheet, upper(trim(c.text)) ORDER BY c.col_idx) AS k
+      FROM c JOIN h ON c.workbook = h.workbook AND c.sheet = h.sheet AND c.row_idx = h.header_row
+      WHERE c.text IS NOT NULL)
+"""
