@@ -471,3 +471,12 @@ def panel_upsert(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00
     merge_payloads(spark, p.filter(F.col("fetched_at") < cut), root)
     merge_payloads(spark, p.filter(F.col("fetched_at") >= cut), root)
     return read_panel(spark, root)
+
+
+def normalize_html_numbers(spark: SparkSession, d: str) -> DataFrame:
+    """Table pages with number tokens rewritten in text nodes; markup, scripts and styles kept."""
+    from regstats.functions.pyudf import rewrite_page_numbers
+
+    p = _payloads(spark, d).filter(F.col("link_idx").isNotNull())
+    pages = decoded(p).select("doc_id", "html").dropDuplicates(["doc_id"])
+    return pages.select("doc_id", rewrite_page_numbers(F.col("html")).alias("html"))

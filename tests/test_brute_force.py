@@ -195,3 +195,13 @@ def test_count_published(spark, folder):
     got = [tuple(r) for r in Q.count_published(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def test_normalize_html_numbers(spark, folder):
+    from regstats.sources.htmlparse import rewrite_page_numbers
+
+    rows = [r for r in load(folder) if r["link_idx"] is not None]
+    want = {d: (d, rewrite_page_numbers(html)) for d, (html, _) in decoded_pages(rows).items()}
+    got = [tuple(r) for r in Q.normalize_html_numbers(spark, folder).collect()]
+    ok, diff = same_rows(got, list(want.values()))
+    assert ok, diff

@@ -67,3 +67,41 @@ def test_catalog_written_as_json(spark, scratch):
     write_catalog(AU.build_catalog(stored), path)
     text = spark.read.text(os.path.join(path, "dataset=eeff")).first()["value"]
     assert json.loads(text) == ["a", "b"]
+
+
+def test_scan_archive_both_layouts(spark, scratch):
+    from regstats.operators.audit import archive_listing
+    from regstats.sources.listing import scan_archive
+
+    files = {
+        "carteras_agregadas/2024/csv/202401/cuadro_1.csv": b"a",
+        "carteras_agregadas/csv/2024/202402/cuadro_2.csv": b"bb",
+        "eeff/2024/html/202403/CUADRO_3.html": b"ccc",
+        "eeff/notes/readme.txt": b"x",
+    }
+    for rel, data in files.items():
+        full = os.path.join(scratch, "archive", rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as fh:
+            fh.write(data)
+    listed = scan_archive(spark, os.path.join(scratch, "archive"))
+    got = sorted((r["dataset"], r["period"], r["name"], r["ext"], r["length"]) for r in listed.collect())
+    assert got == [
+        ("carteras_agregadas", "202401", "cuadro_1", "csv", 1),
+        ("carteras_agregadas", "202402", "cuadro_2", "csv", 2),
+        ("eeff", "202403", "CUADRO_3", "html", 3),
+    ]
+    layouts = {r["stem"]: r["layout"] for r in archive_listing(listed).collect()}
+    assert layouts == {"cuadro_1": "year_first", "cuadro_2": "kind_first", "CUADRO_3": "year_first"}
+    assert scan_archive(spark, os.path.join(scratch, "missing")).count() == 0
+
+
+def test_panel_csv_round_trip(spark, scratch):
+    from regstats.sources.listing import read_panel_csv
+
+    path = os.path.join(scratch, "panel_csv")
+    rows = [("d", "202001", "t, with comma", 2, 1, "A", "PCT", 'say "x"', 1.5), ("d", "202002", "t", 3, 2, "B", "MMUSD", None, None)]
+    panel = spark.createDataFrame(rows, PANEL_SCHEMA)
+    write_panel(panel, path, fmt="csv")
+    back = read_panel_csv(spark, path).select(*panel.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
