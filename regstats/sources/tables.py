@@ -41,11 +41,21 @@ PAYLOAD_SCHEMA = T.StructType(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for durable intermediate output."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
-    return root
+    """The shared folder named by ``spark.checkpoint.dir`` for durable intermediate output.
+
+    A local session (one machine) without the setting gets a fresh folder of its
+    own; a cluster session must name a shared folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="regstats-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise ValueError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

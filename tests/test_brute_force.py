@@ -205,3 +205,103 @@ def test_normalize_html_numbers(spark, folder):
     got = [tuple(r) for r in Q.normalize_html_numbers(spark, folder).collect()]
     ok, diff = same_rows(got, list(want.values()))
     assert ok, diff
+
+
+def _outcome(r) -> str:
+    s = r["status"]
+    if s is None or (s != 200 and s != 404):
+        return "failed"
+    if s == 404:
+        return "absent"
+    if r["dataset"] == "balance_d1" and "zip" not in (r["content_type"] or "").lower():
+        return "wrong_type"
+    if r["content"] is None:
+        return "failed"
+    return "ok"
+
+
+def _bad_zip(content) -> bool:
+    import io
+    import zipfile
+
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for info in zf.infolist():
+                if not info.is_dir() and not (info.filename.startswith("/") or ".." in info.filename):
+                    zf.read(info)
+        return False
+    except Exception:
+        return True
+
+
+def test_quarantine_report(spark, folder):
+    rows = load(folder)
+    pages = decoded_pages(rows)
+    html_sets = ("carteras_agregadas", "carteras_inversion", "eeff")
+    chosen = {r["doc_id"] for r, _ in chosen_pages(rows, pages, html_sets).values()}
+    latest_export = {}
+    for r in rows:
+        if r["dataset"] == "valores_cuota" and r["status"] == 200:
+            m = re.search(r"[?&]fondo=([^&#]*)", r["url"] or "")
+            k = (r["period"], m.group(1) if m else None)
+            key = (-r["fetched_at"].timestamp(), r["doc_id"])
+            if k not in latest_export or key < latest_export[k][0]:
+                latest_export[k] = (key, r["doc_id"])
+    kept_exports = {d for _, d in latest_export.values()}
+    want = {}
+    for r in rows:
+        if r["dataset"] in html_sets and r["link_idx"] is None:
+            continue
+        o = _outcome(r)
+        reason = None
+        if o != "ok":
+            reason = o
+        elif r["dataset"] in html_sets:
+            if validity(r, pages.get(r["doc_id"], (None, None))[0]) is not None:
+                reason = "invalid_page"
+            elif r["doc_id"] not in chosen:
+                reason = "superseded"
+        elif r["dataset"] in ("precios_if", "balance_d1"):
+            if _bad_zip(r["content"]):
+                reason = "bad_zip"
+        elif r["dataset"] == "valores_cuota" and r["doc_id"] not in kept_exports:
+            reason = "superseded"
+        if reason is not None:
+            want[r["doc_id"]] = (r["doc_id"], r["dataset"], r["period"], reason)
+    got = [tuple(r) for r in Q.quarantine_report(spark, folder).collect()]
+    ok, diff = same_rows(got, list(want.values()))
+    assert ok, diff
+
+
+def test_balance_form_ingest(spark, folder):
+    plan = Q.partition_plan(spark, folder).filter("valid and dataset = 'balance_d1'").select("period").distinct()
+    months = [r[0] for r in plan.collect()]
+    rows = load(folder)
+    latest = {}
+    for r in rows:
+        if r["dataset"] == "balance_d1":
+            key = (-r["fetched_at"].timestamp(), r["doc_id"])
+            if r["period"] not in latest or key < latest[r["period"]][0]:
+                latest[r["period"]] = (key, r)
+    want = []
+    for m in months:
+        if m not in latest:
+            want.append((m, "missing", 0))
+            continue
+        r = latest[m][1]
+        o = _outcome(r)
+        members = 0
+        if r["status"] == 200 and r["content"] is not None and not _bad_zip(r["content"]):
+            import io
+            import zipfile
+
+            with zipfile.ZipFile(io.BytesIO(r["content"])) as zf:
+                members = sum(
+                    1 for i in zf.infolist() if not i.is_dir() and not (i.filename.startswith("/") or ".." in i.filename)
+                )
+        if o == "ok" and _bad_zip(r["content"]):
+            o = "parse_failed"
+        want.append((m, o, members))
+    got = [tuple(r) for r in Q.balance_d1_ingest(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
