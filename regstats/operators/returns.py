@@ -102,6 +102,27 @@ def drawdown_curve(returns: DataFrame) -> DataFrame:
     )
 
 
+def annualized_return(ret: Column, months: Column) -> Column:
+    """Π(1 + r)^(12 / n) − 1 as an aggregate; ``months`` counts null months too."""
+    prod = F.coalesce(F.product(1 + ret), F.lit(1.0))
+    return nan_to_null(F.pow(prod, MONTHS_PER_YEAR / months) - 1)
+
+
+def annualized_volatility(ret: Column) -> Column:
+    """Sample standard deviation of the known months × √12, as an aggregate."""
+    return nan_to_null(F.stddev_samp(ret) * math.sqrt(MONTHS_PER_YEAR))
+
+
+def return_risk_ratio(annual: Column, volatility: Column) -> Column:
+    """Annual return over volatility, with no risk-free rate; null at zero volatility."""
+    return F.when(volatility != 0, annual / volatility)
+
+
+def positive_month_share(ret: Column, months: Column, scale: float = 1.0) -> Column:
+    """Share of months with a positive return (times ``scale``); null months count as not positive."""
+    return scale * F.count_if(ret > 0) / months
+
+
 def risk_summary(returns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
     """Annual return, volatility, return/risk ratio, max drawdown and positive share per series.
 
@@ -112,24 +133,22 @@ def risk_summary(returns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
     curve = F.when(F.col("ret").isNotNull(), F.product(1 + F.col("ret")).over(_running()))
     peak = F.max("_curve").over(_running())
     rows = in_range.withColumn("_curve", curve).withColumn("_dd", F.col("_curve") / peak - 1)
+    n = F.count("*")
     agg = rows.groupBy(*SERIES).agg(
-        F.count("*").alias("months"),
-        F.coalesce(F.product(1 + F.col("ret")), F.lit(1.0)).alias("_prod"),
-        F.stddev_samp("ret").alias("_sd"),
+        n.alias("months"),
+        annualized_return(F.col("ret"), n).alias("_ann"),
+        annualized_volatility(F.col("ret")).alias("_vol"),
         F.min("_dd").alias("_mdd"),
-        F.count_if(F.col("ret") > 0).alias("_pos"),
+        positive_month_share(F.col("ret"), n, 100.0).alias("_pos_pct"),
     )
-    ann = nan_to_null(F.pow(F.col("_prod"), MONTHS_PER_YEAR / F.col("months")) - 1)
-    vol = nan_to_null(F.col("_sd") * math.sqrt(MONTHS_PER_YEAR))
-    ratio = F.when(vol != 0, ann / vol)
     return agg.select(
         *SERIES,
         F.col("months").cast("bigint").alias("months"),
-        round_half_even(100 * ann, 2).alias("ann_return_pct"),
-        round_half_even(100 * vol, 2).alias("volatility_pct"),
-        round_half_even(ratio, 2).alias("ratio"),
+        round_half_even(100 * F.col("_ann"), 2).alias("ann_return_pct"),
+        round_half_even(100 * F.col("_vol"), 2).alias("volatility_pct"),
+        round_half_even(return_risk_ratio(F.col("_ann"), F.col("_vol")), 2).alias("ratio"),
         round_half_even(100 * F.col("_mdd"), 2).alias("max_drawdown_pct"),
-        round_half_even(100 * F.col("_pos") / F.col("months"), 2).alias("positive_pct"),
+        round_half_even(F.col("_pos_pct"), 2).alias("positive_pct"),
     )
 
 
