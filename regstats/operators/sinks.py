@@ -17,9 +17,16 @@ from regstats.sources.archives import unzip_members, zip_payloads
 BOM = "\ufeff"
 
 
+def _balanced(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Groups rows by the partition keys for writing, letting adaptive execution split
+    a key that holds far more rows than the rest (such as the current month) over
+    several tasks and merge small ones."""
+    return df.hint("rebalance", *keys)
+
+
 def _overwrite(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
     w = (
-        df.repartition(*keys)
+        _balanced(df, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -70,7 +77,7 @@ def write_table_csvs(grids: DataFrame, path: str) -> DataFrame:
     """Writes one CSV file per table under dataset=/period=/table_name= folders."""
     text = table_csv_text(grids)
     (
-        text.repartition("dataset", "period", "table_name")
+        _balanced(text, ["dataset", "period", "table_name"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset", "period", "table_name")
@@ -83,7 +90,7 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
     """A long panel partitioned by period; a rerun replaces only its periods."""
     if fmt == "csv":
         (
-            panel.repartition("period")
+            _balanced(panel, ["period"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", True)
@@ -97,8 +104,7 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """One compact JSON list per dataset, as a text file under dataset=<name>."""
     (
-        catalog.select("dataset", F.col("json").alias("value"))
-        .repartition("dataset")
+        _balanced(catalog.select("dataset", F.col("json").alias("value")), ["dataset"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset")

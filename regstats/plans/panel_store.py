@@ -149,8 +149,9 @@ def _read_periods(spark: SparkSession, path: str, schema: T.StructType, periods:
 
 
 def _overwrite_periods(df: DataFrame, path: str) -> None:
+    """Rewrites the periods present in ``df``; a hot period is split over several tasks."""
     (
-        df.repartition("period")
+        df.hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
