@@ -119,11 +119,10 @@ def choose(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
             ).alias("doc_id")
         )
     )
-    panel = (
-        kept.join(winners.select("doc_id"), "doc_id", "left_semi")
-        .filter(F.col("row_idx").isNotNull())
-        .select(*P.PANEL_COLUMNS)
-    )
+    # The winners' marker rows (null grid position) are kept in the stored panel
+    # so every touched period is rewritten even when its tables have no data rows;
+    # ``read_panel`` leaves them out.
+    panel = kept.join(winners.select("doc_id"), "doc_id", "left_semi").select(*P.PANEL_COLUMNS)
     return kept.select(*_CANDIDATE_COLS), panel
 
 
@@ -190,4 +189,5 @@ def merge_payloads(spark: SparkSession, payloads: DataFrame, store_root: str, da
 def read_panel(spark: SparkSession, store_root: str) -> DataFrame:
     """The current panel, in the panel's column order."""
     _, panel_path = store_paths(store_root)
-    return spark.read.schema(PANEL_SCHEMA).parquet(panel_path).select(*P.PANEL_COLUMNS)
+    stored = spark.read.schema(PANEL_SCHEMA).parquet(panel_path)
+    return stored.filter(F.col("row_idx").isNotNull()).select(*P.PANEL_COLUMNS)
