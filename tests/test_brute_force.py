@@ -305,3 +305,56 @@ def test_balance_form_ingest(spark, folder):
     got = [tuple(r) for r in Q.balance_d1_ingest(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def _table_link(ds, href, title, pane):
+    if ds == "carteras_agregadas":
+        return title == "Html" and "genera_xsl_v2.0.php" in href
+    if ds == "carteras_inversion":
+        return title == "Html" and "genera_desagregada_xsl_v2.0.php" in href
+    if ds == "eeff":
+        return (pane or "").startswith("idu_") and "loadCuadroFecuFondo.php" in href and "tipo=html" in href
+    return False
+
+
+def test_ingest_coverage(spark, folder):
+    rows = load(folder)
+    pages = decoded_pages(rows)
+    html_sets = ("carteras_agregadas", "carteras_inversion", "eeff")
+    plan = Q.partition_plan(spark, folder).filter("valid and dataset in ('precios_if', 'balance_d1')")
+    items = {(r["dataset"], r["period"], 0) for r in plan.collect()}
+    seen_index = set()
+    for r in rows:
+        if r["link_idx"] is None and r["status"] == 200 and r["dataset"] in html_sets and r["doc_id"] in pages:
+            if r["doc_id"] in seen_index:
+                continue
+            seen_index.add(r["doc_id"])
+            rank = 0
+            for link in page_links(pages[r["doc_id"]][0], r["url"]):
+                if _table_link(r["dataset"], link[1], link[3], link[4]):
+                    rank += 1
+                    items.add((r["dataset"], r["period"], rank))
+    latest = {}
+    for r in rows:
+        k = (r["dataset"], r["period"], r["link_idx"] or 0)
+        key = (-r["fetched_at"].timestamp(), r["doc_id"])
+        if k not in latest or key < latest[k][0]:
+            latest[k] = (key, r)
+    counts = defaultdict(lambda: defaultdict(int))
+    for k in items:
+        o = "missing"
+        if k in latest:
+            r = latest[k][1]
+            o = _outcome(r)
+            if o == "ok":
+                if r["dataset"] in html_sets and r["link_idx"] is not None:
+                    if validity(r, pages.get(r["doc_id"], (None, None))[0]) is not None:
+                        o = "parse_failed"
+                elif r["dataset"] in ("precios_if", "balance_d1") and _bad_zip(r["content"]):
+                    o = "parse_failed"
+        counts[(k[0], k[1])][o] += 1
+    names = ("ok", "absent", "failed", "wrong_type", "parse_failed", "missing")
+    want = [(ds, p, sum(c.values()), *[c[n] for n in names]) for (ds, p), c in counts.items()]
+    got = [tuple(r) for r in Q.ingest_coverage(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
