@@ -12,6 +12,7 @@ from tests.fixtures import payload, payloads_df, zip_bytes
 
 
 def test_safe_members_and_bad_zip(spark):
+    # invented archives: unsafe member names, an HTML page sent as a ZIP, a truncated ZIP
     rows = [
         payload("z", dataset="precios_if", period="20240102", link_idx=None, content_type="application/zip",
                 content=zip_bytes(["a.txt", "d/b.txt", "../x", "/y", "a..b"])),

@@ -14,6 +14,7 @@ from tests.fixtures import payload, payloads_df, table_page
 
 
 def test_decoding_rules(spark):
+    # invented bytes: the same word in UTF-8 and Latin-1, windows-1252 quotes, mojibake
     rows = [
         payload("u", link_idx=None, content=b"\xc3\x93N"),
         payload("l", link_idx=None, content=b"\xd3N"),
