@@ -358,3 +358,58 @@ def test_ingest_coverage(spark, folder):
     got = [tuple(r) for r in Q.ingest_coverage(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def _cell_rule(text):
+    if text is None:
+        return None
+    t = text.strip().replace(".", "").replace(",", ".")
+    return float(t) if PLAIN.match(t) else None
+
+
+def _chosen_grids(rows, dataset):
+    pages = decoded_pages(rows)
+    for (ds, period, name), (r, _) in chosen_pages(rows, pages, (dataset,)).items():
+        yield period, name, r["doc_id"], first_table_grid(pages[r["doc_id"]][0])
+
+
+def test_manager_panel(spark, folder):
+    want = []
+    for period, name, _, grid in _chosen_grids(load(folder), "carteras_inversion"):
+        if len(grid) < 2:
+            continue
+        for i, row in enumerate(grid[2:], start=2):
+            if all(v is None for v in row):
+                continue
+            for c in range(1, len(row)):
+                value = _cell_rule(row[c])
+                if value is None:
+                    continue
+                joined = f"{grid[0][c] or ''}_{grid[1][c] or ''}"
+                manager, metric = joined.rsplit("_", 1)
+                metric = metric.replace("MMUS$", "MMUSD").replace("%Fondo", "PCT")
+                label = row[0].strip() if row[0] is not None else None
+                want.append((period, name, i, c, manager.strip().upper(), metric, label, value))
+    got = [tuple(r) for r in Q.manager_panel(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
+
+
+def test_positional_panel(spark, folder):
+    agents = ("A", "B", "C", "D", "E", "TOTAL")
+    want = []
+    for period, _, doc_id, grid in _chosen_grids(load(folder), "carteras_agregadas"):
+        kept = [(i, row) for i, row in enumerate(grid) if any(v is not None for v in row)]
+        for new_i, (i, row) in enumerate(kept):
+            if new_i < 2:
+                continue
+            for c in range(1, len(row)):
+                value = _cell_rule(row[c])
+                if value is None:
+                    continue
+                fund = agents[((c - 1) // 2) % len(agents)]
+                metric = "MMUSD" if (c - 1) % 2 == 0 else "PCT"
+                want.append((period, doc_id, i, c, row[0], fund, metric, value))
+    got = [tuple(r) for r in Q.positional_to_long(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
