@@ -413,3 +413,42 @@ def test_positional_panel(spark, folder):
     got = [tuple(r) for r in Q.positional_to_long(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def _index_links(rows, datasets):
+    pages = decoded_pages(rows)
+    seen = set()
+    for r in rows:
+        if (
+            r["link_idx"] is None
+            and r["status"] == 200
+            and r["dataset"] in datasets
+            and r["doc_id"] in pages
+            and r["doc_id"] not in seen
+        ):
+            seen.add(r["doc_id"])
+            yield r, page_links(pages[r["doc_id"]][0], r["url"])
+
+
+def test_first_links(spark, folder):
+    rows = load(folder)
+    funds = [r["fund"] for r in pq.read_table(os.path.join(folder, "funds.parquet")).to_pylist()]
+    html_sets = ("carteras_agregadas", "carteras_inversion", "eeff")
+    by_fund, by_title, by_context = [], [], []
+    for r, links in _index_links(rows, html_sets):
+        titled = [l for l in links if l[3] == "Html"]
+        if titled:
+            by_title.append((r["doc_id"], titled[0][0], titled[0][2]))
+        if r["dataset"] == "carteras_agregadas":
+            ctx = [l for l in titled if "genera_xsl_v2.0.php" in l[1] and l[6] is not None and "Diversificación" in l[6]]
+            if ctx:
+                by_context.append((r["doc_id"], ctx[0][0], ctx[0][2]))
+        if r["dataset"] in ("carteras_agregadas", "carteras_inversion"):
+            for f in funds:
+                m = [l for l in links if l[5] is not None and l[5].lower() == f"fondo {f}".lower() and "genera_xsl" in l[1]]
+                if m:
+                    by_fund.append((r["doc_id"], f, m[0][0], m[0][2]))
+    for query, want in ((Q.first_matching_link, by_fund), (Q.first_table_link, by_title), (Q.first_link_by_context, by_context)):
+        got = [tuple(x) for x in query(spark, folder).collect()]
+        ok, diff = same_rows(got, want)
+        assert ok, f"{query.__name__}: {diff}"
