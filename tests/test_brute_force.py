@@ -452,3 +452,81 @@ def test_first_links(spark, folder):
         got = [tuple(x) for x in query(spark, folder).collect()]
         ok, diff = same_rows(got, want)
         assert ok, f"{query.__name__}: {diff}"
+
+
+def test_script_links(spark, folder):
+    from urllib.parse import urljoin
+
+    pattern = re.compile(r"document\.location\.href\s*=\s*'([^']*\.xls)'")
+    want = []
+    for r, _ in _index_links(load(folder), ("carteras_agregadas", "carteras_inversion", "eeff")):
+        html = decode(r["content"], r["charset"])[0]
+        for pos, m in enumerate(pattern.finditer(html), start=1):
+            target = m.group(1)
+            want.append((r["doc_id"], pos, urljoin(r["url"], target), target.rsplit("/", 1)[-1]))
+    got = [tuple(x) for x in Q.extract_script_links(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
+
+
+def _members(content):
+    import hashlib
+    import io
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        out = []
+        for info in zf.infolist():
+            if info.is_dir() or info.filename.startswith("/") or ".." in info.filename:
+                continue
+            data = zf.read(info)
+            out.append((info.filename, len(data), hashlib.sha256(data).hexdigest()))
+        return out
+
+
+def test_unzip_members(spark, folder):
+    want = {}
+    for r in load(folder):
+        if r["dataset"] in ("precios_if", "balance_d1") and r["status"] == 200 and r["content"] is not None:
+            if r["doc_id"] in want:
+                continue
+            try:
+                want[r["doc_id"]] = [(r["doc_id"], m, n, h, None) for m, n, h in _members(r["content"])]
+            except Exception:
+                want[r["doc_id"]] = [(r["doc_id"], None, None, None, "bad_zip")]
+    got = [tuple(x) for x in Q.unzip_members(spark, folder).collect()]
+    ok, diff = same_rows(got, [row for rows in want.values() for row in rows])
+    assert ok, diff
+
+
+def test_price_archive_ingest(spark, folder):
+    import datetime as dt
+
+    months = ["ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic"]
+    plan = Q.partition_plan(spark, folder).filter("valid and dataset = 'precios_if'").select("period").distinct()
+    days = [r[0] for r in plan.collect()]
+    latest = {}
+    for r in load(folder):
+        if r["dataset"] == "precios_if":
+            key = (-r["fetched_at"].timestamp(), r["doc_id"])
+            if r["period"] not in latest or key < latest[r["period"]][0]:
+                latest[r["period"]] = (key, r)
+    want = []
+    for p in days:
+        d = dt.date(int(p[:4]), int(p[4:6]), int(p[6:]))
+        key = f"{d:%Y}/{months[d.month - 1]}/p{p}.zip"
+        if p not in latest:
+            want.append((d, key, "missing", 0))
+            continue
+        r = latest[p][1]
+        o, members = _outcome(r), 0
+        if r["status"] == 200 and r["content"] is not None:
+            try:
+                members = len(_members(r["content"]))
+            except Exception:
+                if o == "ok":
+                    o = "parse_failed"
+        want.append((d, key, o, members))
+    got = [tuple(x) for x in Q.price_archive_ingest(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
