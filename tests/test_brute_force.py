@@ -530,3 +530,92 @@ def test_price_archive_ingest(spark, folder):
     got = [tuple(x) for x in Q.price_archive_ingest(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def _published(rows):
+    markers = {
+        "carteras_agregadas": lambda h: "genera_xsl_v2.0.php" in h,
+        "carteras_inversion": lambda h: "genera_desagregada_xsl_v2.0.php" in h,
+        "eeff": lambda h: "loadCuadroFecuFondo.php" in h and "tipo=html" in h,
+    }
+    latest = {}
+    for r in rows:
+        if r["link_idx"] is None and r["status"] == 200 and r["dataset"] in markers:
+            key = (-r["fetched_at"].timestamp(), r["doc_id"])
+            k = (r["dataset"], r["period"])
+            if k not in latest or key < latest[k][0]:
+                latest[k] = (key, r)
+    out = {}
+    for (ds, period), (_, r) in latest.items():
+        n = 0
+        if r["content"] is not None and _text_type(r["content_type"]):
+            html = decode(r["content"], r["charset"])[0]
+            n = sum(1 for link in page_links(html, r["url"]) if markers[ds](link[1]))
+        out[(ds, period)] = n
+    return out
+
+
+def test_audit_chain(spark, folder):
+    published = _published(load(folder))
+    stored_names = defaultdict(set)
+    for s in pq.read_table(os.path.join(folder, "stored_files.parquet")).to_pylist():
+        if s["ext"] == "csv":
+            stored_names[(s["dataset"], s["period"])].add(s["name"])
+    audit = []
+    for ds in ("carteras_agregadas", "carteras_inversion", "eeff"):
+        for y in range(2002, 2026):
+            for m in range(1, 13):
+                p = f"{y}{m:02d}"
+                if p > "202512":
+                    continue
+                pub, sto = published.get((ds, p), 0), len(stored_names.get((ds, p), ()))
+                if pub == 0:
+                    status = "EMPTY_SOURCE"
+                elif pub == sto:
+                    status = "OK"
+                elif sto == 0:
+                    status = "MISSING"
+                else:
+                    status = "INCOMPLETE"
+                short = pub - sto if status in ("MISSING", "INCOMPLETE") else None
+                audit.append((ds, p, pub, sto, status, short))
+    got = [tuple(r) for r in Q.integrity_audit(spark, folder).collect()]
+    ok, diff = same_rows(got, audit)
+    assert ok, diff
+
+    totals = defaultdict(lambda: [0, 0])
+    for ds, p, pub, sto, _, _ in audit:
+        for key in ((ds, int(p[:4])), (ds, None)):
+            totals[key][0] += pub
+            totals[key][1] += sto
+    import numpy as np
+
+    want = [(ds, y, a, b, float(np.rint(100 * b / a * 10) / 10) if a else 0.0) for (ds, y), (a, b) in totals.items()]
+    got = [tuple(r) for r in Q.audit_completeness(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
+
+    import json
+
+    catalogs = pq.read_table(os.path.join(folder, "catalogs.parquet")).to_pylist()
+    names = defaultdict(dict)
+    for c in catalogs:
+        try:
+            doc = json.loads(c["content"])
+        except ValueError:
+            continue
+        if isinstance(doc, list):
+            got_names = {x.strip() for x in doc if isinstance(x, str) and x.strip()}
+            names[c["dataset"]].setdefault(c["model_period"], set()).update(got_names)
+    want = []
+    for ds, p, _, _, status, _ in audit:
+        if status != "INCOMPLETE":
+            continue
+        valid = {mp: n for mp, n in names.get(ds, {}).items() if n}
+        if not valid:
+            continue
+        latest = valid[max(valid)]
+        want.extend((ds, p, n) for n in latest - stored_names.get((ds, p), set()))
+    got = [tuple(r) for r in Q.missing_tables(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
