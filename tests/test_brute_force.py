@@ -619,3 +619,38 @@ def test_audit_chain(spark, folder):
     got = [tuple(r) for r in Q.missing_tables(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def test_ingest_html_tables(spark, folder):
+    rows = load(folder)
+    pages = decoded_pages(rows)
+    html_sets = ("carteras_agregadas", "carteras_inversion", "eeff")
+    want = []
+    for (ds, period, name), (r, _) in chosen_pages(rows, pages, html_sets).items():
+        grid = first_table_grid(pages[r["doc_id"]][0])
+        if not grid:
+            want.append((ds, period, name, r["doc_id"], None, None, None, None, None, None, "no_table"))
+            continue
+        first = 2 if len(grid) >= 2 else 1
+        h1 = grid[1] if len(grid) >= 2 else None
+        for i, row in enumerate(grid):
+            if i < first or all(v is None for v in row):
+                continue
+            for c in range(1, len(row)):
+                t = rewrite_number_tokens(row[c])
+                t = t.strip() if t is not None else None
+                value = float(t) if t is not None and PLAIN.match(t) else None
+                want.append((ds, period, name, r["doc_id"], i, c, row[0], grid[0][c], h1[c] if h1 else None, value, None))
+    by_url = defaultdict(list)
+    for r in rows:
+        if r["link_idx"] is not None and r["dataset"] in html_sets:
+            by_url[r["url"]].append(r)
+    for url, fetches in by_url.items():
+        reasons = [(validity(r, pages.get(r["doc_id"], (None, None))[0]), r) for r in fetches]
+        if any(reason is None for reason, _ in reasons):
+            continue
+        reason, r = min(reasons, key=lambda x: (-x[1]["fetched_at"].timestamp(), x[1]["attempt"], x[1]["doc_id"]))
+        want.append((r["dataset"], r["period"], None, r["doc_id"], None, None, None, None, None, None, f"invalid_page:{reason}"))
+    got = [tuple(x) for x in Q.ingest_html_tables(spark, folder).collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
