@@ -654,3 +654,52 @@ def test_ingest_html_tables(spark, folder):
     got = [tuple(x) for x in Q.ingest_html_tables(spark, folder).collect()]
     ok, diff = same_rows(got, want)
     assert ok, diff
+
+
+def test_diversification_panel(spark, folder):
+    rows = load(folder)
+    pages = decoded_pages(rows)
+    latest = {}
+    for r in rows:
+        if r["link_idx"] is None and r["status"] == 200 and r["dataset"] == "carteras_agregadas":
+            key = (-r["fetched_at"].timestamp(), r["doc_id"])
+            if r["period"] not in latest or key < latest[r["period"]][0]:
+                latest[r["period"]] = (key, r)
+    wanted_urls = {}
+    for period, (_, r) in latest.items():
+        if r["doc_id"] not in pages:
+            continue
+        for link in page_links(pages[r["doc_id"]][0], r["url"]):
+            if link[3] == "Html" and "genera_xsl_v2.0.php" in link[1] and link[6] is not None and "Diversificación" in link[6]:
+                wanted_urls[period] = link[2]
+                break
+    best = {}
+    for r in rows:
+        if r["dataset"] != "carteras_agregadas" or r["link_idx"] is None or wanted_urls.get(r["period"]) != r["url"]:
+            continue
+        if validity(r, pages.get(r["doc_id"], (None, None))[0]) is not None:
+            continue
+        key = (-r["fetched_at"].timestamp(), r["attempt"], r["doc_id"])
+        if r["period"] not in best or key < best[r["period"]][0]:
+            best[r["period"]] = (key, r)
+    want = []
+    for period, (_, r) in best.items():
+        grid = first_table_grid(pages[r["doc_id"]][0])
+        if len(grid) < 2:
+            continue
+        for i, row in enumerate(grid[2:], start=2):
+            if all(v is None for v in row):
+                continue
+            for c in range(1, len(row)):
+                value = _cell_rule(row[c])
+                if value is None:
+                    continue
+                metric = grid[1][c].replace("MMUS$", "MMUSD").replace("%Fondo", "PCT") if grid[1][c] is not None else None
+                column = "_".join(x for x in (grid[0][c], metric) if x is not None)
+                want.append((period, i, row[0].strip() if row[0] is not None else None, column, value))
+    wide = Q.diversification_panel(spark, folder)
+    value_cols = [c for c in wide.columns if c not in ("period", "row_idx", "instrument")]
+    long = wide.unpivot(["period", "row_idx", "instrument"], value_cols, "column", "value")
+    got = [tuple(x) for x in long.filter("value is not null").collect()]
+    ok, diff = same_rows(got, want)
+    assert ok, diff
