@@ -134,9 +134,14 @@ def latest_index_pages(payloads: DataFrame) -> DataFrame:
 
 
 def count_published(payloads: DataFrame) -> DataFrame:
-    """Table links each month's latest index page announces, duplicates counted."""
+    """Table links each month's latest index page announces, duplicates counted.
+
+    Only the latest page of each month is read for links, so refetched index
+    pages of a busy month cost no parsing.
+    """
     chosen = latest_index_pages(payloads)
-    links = extract_links(payloads)
+    pages = index_pages(payloads).join(chosen.select("doc_id"), "doc_id", "left_semi")
+    links = page_links(pages, ["doc_id", "dataset"])
     counts = links.groupBy("doc_id").agg(
         F.count_if(marker_match(F.col("dataset"), F.col("href"))).alias("published")
     )
