@@ -10,7 +10,7 @@ from regstats.functions.numbers import locale_number, strip_space
 from regstats.operators import links as L
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
-from regstats.sources.pages import HTML_DATASETS, page_grids, table_payloads
+from regstats.sources.pages import HTML_DATASETS, index_pages, page_grids, page_links, table_payloads
 
 
 def diversification_panel(payloads: DataFrame, phrase: str = L.DEFAULT_PHRASE) -> DataFrame:
@@ -18,9 +18,10 @@ def diversification_panel(payloads: DataFrame, phrase: str = L.DEFAULT_PHRASE) -
     text, read with the whole-cell number rule and kept wide (one column per agent
     and metric), stacked across months."""
     agg = ("carteras_agregadas",)
-    links = L.extract_links(payloads)
-    picked = L.first_link_by_context(links, phrase)
     latest = L.latest_index_pages(payloads).filter(F.col("dataset") == agg[0])
+    index = index_pages(payloads, agg).join(latest.select("doc_id"), "doc_id", "left_semi")
+    links = page_links(index, ["doc_id", "dataset", "period", "fetched_at"])
+    picked = L.first_link_by_context(links, phrase)
     wanted = latest.join(picked, "doc_id").select("period", F.col("abs_url").alias("url"))
     checked = TB.page_checks(payloads, agg).select(
         "doc_id", "dataset", "period", "url", "link_idx", "attempt", "fetched_at", "valid"
