@@ -6,10 +6,21 @@ match or piece, in which texts are given by their digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstats.llm import language_id, repeats, simhash
+from regstats.llm import (
+    language_id,
+    licenses,
+    packing,
+    personal_data,
+    repeats,
+    sentencepiece_codec,
+    simhash,
+    vector_search,
+)
 from regstats.sources.tables import read_table
 
 
@@ -37,3 +48,54 @@ def near_duplicate_documents(spark: SparkSession, d: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_pieces(spark: SparkSession, d: str) -> DataFrame:
+    """SentencePiece ids of every document under merge-dropout, and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, d, "documents").select("doc_id", "text")
+    encoded = sentencepiece_codec.encode_pieces(docs, model)
+    decoded = sentencepiece_codec.decode_pieces(encoded, model)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def nearest_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, d, "embeddings").select("vec_id", "embedding")
+    found = vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_personal_data(spark: SparkSession, d: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, d, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Where every piece of every document went in the packed training sequences."""
+    pieces = packing.pack(read_table(spark, d, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def document_licences(spark: SparkSession, d: str) -> DataFrame:
+    """Licences that every document names, with their places."""
+    return licenses.scan_licences(read_table(spark, d, "documents").select("doc_id", "text")).select("doc_id", "licences")
