@@ -7,8 +7,10 @@ merges leave smaller pieces, and every segmentation decodes to the same text. Wi
 dropout the ids are those of the SentencePiece library.
 
 No piece reaches across the start of a word, so texts are cut into words with their
-leading spaces, and each task keeps the pieces of those it has met. A text gets one of
-``VARIANTS`` variants by its id: texts with the same word mostly get different pieces.
+leading spaces, and each Python worker keeps the pieces of those it has met. New words of
+up to ``SHORT`` characters are merged side by side, a step of each agenda at a time;
+longer ones have an agenda of their own. A text gets one of ``VARIANTS`` variants by its
+id: texts with the same word mostly get different pieces.
 
 Characters outside the vocabulary become byte pieces. So does the sign U+2581, which
 stands for a space inside pieces; texts that hold it therefore also decode to themselves.
@@ -20,7 +22,9 @@ a null id is encoded as variant 0; repeated rows get equal ids.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +40,10 @@ VARIANTS = 4
 KNOWN_SEGMENTS = 600_000
 _SPACE = "▁"
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
+#: Longest segment that is merged side by side with others.
+SHORT = 40
 _WORD_64 = (1 << 64) - 1
+_PLACE, _LENGTH, _DRAW = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
 
 
 class PieceCodec:
@@ -56,21 +63,105 @@ class PieceCodec:
             b"" if special[i] else bytes([int(p[3:5], 16)]) if byte[i] else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
         self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[tuple[int, str], list[int]] = {}
+        self.known: list[dict[str, list[int]]] = [{} for _ in range(VARIANTS)]
+
+        # For merging side by side. A character without a piece has the number size + code point.
+        self.size = len(pieces)
+        self.of_char = np.arange(0x110000, dtype=np.int64) + self.size
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.of_char[ord(piece)] = i
+        self.of_char[ord(" ")], self.of_char[ord(_SPACE)] = self.of_char[ord(_SPACE)], self.size + ord(_SPACE)
+        halves = [(self.ids[p[:k]], self.ids[p[k:]], i) for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids]
+        table = np.array(halves or [(0, 0, 0)], np.int64)
+        pairs = table[:, 0] * self.size + table[:, 1]
+        order = np.argsort(pairs)
+        self.pairs, self.joined = pairs[order], table[order, 2]
+        self.score_of = np.array([model.get_score(i) for i in range(self.size)], np.float32)
 
     def encode(self, text: str, variant: int = 0) -> list[int]:
-        if not text:
-            return []
-        known, out = self.known, []
-        for segment in _SEGMENT.findall(" " + text):
-            ids = known.get((variant, segment))
-            if ids is None:
-                if len(known) >= KNOWN_SEGMENTS:
-                    known.clear()
-                ids = known[variant, segment] = self._merge(segment, variant)
-            out += ids
+        return self.encode_all([text], [variant % VARIANTS])[0]
+
+    def encode_all(self, texts: list[str], variants: list[int]) -> list[list[int]]:
+        """Piece ids of every text."""
+        if sum(map(len, self.known)) >= KNOWN_SEGMENTS:
+            for known in self.known:
+                known.clear()
+        cut = [_SEGMENT.findall(" " + text) if text else [] for text in texts]
+        met = [set() for _ in self.known]
+        for v, segments in zip(variants, cut):
+            met[v].update(segments)
+        new = [(v, s) for v, segments in enumerate(met) for s in segments.difference(self.known[v])]
+        new.sort(key=lambda x: len(x[1]))
+        short = sum(len(s) <= SHORT for _, s in new)
+        for at in range(0, short, 3000):  # few enough to stay in the processor's cache
+            part = new[at : min(at + 3000, short)]
+            for (v, s), ids in zip(part, self._merge_side_by_side(part)):
+                self.known[v][s] = ids
+        for v, s in new[short:]:
+            self.known[v][s] = self._merge(s, v)
+        return [list(chain.from_iterable(map(self.known[v].__getitem__, segments))) for v, segments in zip(variants, cut)]
+
+    def _key(self, segment: str, variant: int) -> int:
+        return xxh3_64_intdigest(segment.encode("utf-8", "surrogatepass"), (self.seed * VARIANTS + variant) & _WORD_64)
+
+    def _candidates(self, left, right, place, length, key):
+        """The piece that two neighbours would make, and its score; none if skipped or unknown."""
+        pair = np.where((left < self.size) & (right < self.size), left * self.size + right, -1)
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        found = self.pairs[at] == pair
+        if self.limit:
+            draw = (key ^ (place.astype(np.uint64) * np.uint64(_PLACE) + length.astype(np.uint64) * np.uint64(_LENGTH))) * np.uint64(_DRAW)
+            found &= (draw >> np.uint64(32)) >= np.uint64(self.limit)
+        piece = self.joined[at]
+        return piece, np.where(found, self.score_of[piece], -np.inf).astype(np.float32)
+
+    def _merge_side_by_side(self, segments: list[tuple[int, str]]) -> list[list[int]]:
+        """Pieces of short segments: in each round, every segment takes its best merge."""
+        sizes = np.array([len(s) for _, s in segments])
+        n, width = len(segments), int(sizes.max())
+        codes = np.array([s for _, s in segments], f"<U{width}").view(np.uint32).reshape(n, width)
+        columns = np.arange(width + 1)
+        piece = np.column_stack([np.where(columns[:-1] < sizes[:, None], self.of_char[codes], -1), np.full(n, -1)])
+        begin = np.minimum(np.append(columns, width + 1), sizes[:, None])  # where each symbol begins; the end at last
+        key = np.array([self._key(s, v) for v, s in segments] if self.limit else [0] * n, np.uint64)
+        joined, score = self._candidates(piece[:, :-1], piece[:, 1:], begin[:, :-2], begin[:, 2:] - begin[:, :-2], key[:, None])
+        score[piece[:, 1:] < 0] = -np.inf
+        done = np.full((n, width + 1), -1)
+        rows = np.arange(n)
+        while len(rows):
+            best = score.argmax(axis=1)
+            each = np.arange(len(rows))
+            live = score[each, best] > -np.inf
+            if not live.all():
+                done[rows[~live]] = piece[~live]
+                rows, piece, begin, joined, score, key, best = (x[live] for x in (rows, piece, begin, joined, score, key, best))
+                each = each[: len(rows)]
+                if not len(rows):
+                    break
+            piece[each, best] = joined[each, best]
+            moved = columns + (columns > best[:, None])
+            last = np.minimum(moved, width)
+            piece = np.where(moved > width, -1, np.take_along_axis(piece, last, 1))
+            begin = np.take_along_axis(begin, np.column_stack([moved, np.full(len(rows), width + 1)]), 1)
+            inner = np.minimum(moved[:, :-1], width - 1)
+            score = np.where(moved[:, :-1] > width - 1, -np.inf, np.take_along_axis(score, inner, 1)).astype(np.float32)
+            joined = np.take_along_axis(joined, inner, 1)
+            for side in (0, -1):  # the new piece with its right and its left neighbour
+                at = np.maximum(best + side, 0)
+                a, b = piece[each, at], piece[each, at + 1]
+                new, value = self._candidates(a, b, begin[each, at], begin[each, np.minimum(at + 2, width + 1)] - begin[each, at], key)
+                joined[each, at], score[each, at] = new, np.where(b < 0, -np.inf, value)
+        held = done >= 0
+        flat, ends = done[held].tolist(), np.cumsum(held.sum(axis=1)).tolist()
+        out = [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        for i in np.flatnonzero((done >= self.size).any(axis=1)).tolist():
+            out[i] = [x for p in out[i] for x in ([p] if p < self.size else self._byte_ids(chr(p - self.size)))]
         return out
 
+    def _byte_ids(self, char: str) -> list[int]:
+        return [self.bytes[b] for b in char.encode()]
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -78,7 +169,7 @@ class PieceCodec:
         """Pieces of one segment: merges in the order of the agenda, some skipped."""
         symbols = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in segment]
         n, scores, limit = len(symbols), self.scores, self.limit
-        key = xxh3_64_intdigest(segment.encode("utf-8", "surrogatepass"), (self.seed * VARIANTS + variant) & _WORD_64) if limit else 0
+        key = self._key(segment, variant) if limit else 0
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(-scores[p], i, p) for i in range(n - 1) if (p := symbols[i] + symbols[i + 1]) in scores]
         heapify(agenda)
@@ -88,7 +179,7 @@ class PieceCodec:
             if j >= n or symbols[i] is None or symbols[i] + symbols[j] != piece:
                 continue  # one side has changed since
             if limit:
-                draw = (key ^ (i * 0x9E3779B97F4A7C15 + len(piece) * 0xC2B2AE3D27D4EB4F)) * 0x165667B19E3779F9 & _WORD_64
+                draw = (key ^ (i * _PLACE + len(piece) * _LENGTH)) * _DRAW & _WORD_64
                 if draw >> 32 < limit:
                     continue
             symbols[i], symbols[j] = piece, None
@@ -107,22 +198,28 @@ class PieceCodec:
             if piece in ids:
                 out.append(ids[piece])
             else:
-                out += [self.bytes[b] for b in piece.lstrip("\0").encode() or b"\0"]
+                out += self._byte_ids(piece if len(piece) == 1 else piece[1:])
         return out
 
 
+#: One codec for each vocabulary and setting in a Python worker, kept from task to task.
+@lru_cache(maxsize=2)
+def _codec(model_file: str, dropout: float = 0.0, seed: int = 0) -> PieceCodec:
+    return PieceCodec(model_file, dropout, seed)
+
+
 def encode_pieces(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of each text's pieces."""
 
     def convert():
-        codec = PieceCodec(model_file, dropout, seed)
+        codec = _codec(model_file, dropout, seed)
 
         def one(column: pa.Array) -> pa.Array:
-            variants, texts = column.field(0).to_pylist(), column.field(1).to_pylist()
-            ids = [None if t is None else np.array(codec.encode(t, v), np.int32) for v, t in zip(variants, texts)]
-            return pa.array(ids, pa.list_(pa.int32()))
+            texts = column.field(1).to_pylist()
+            ids = codec.encode_all([t or "" for t in texts], column.field(0).to_pylist())
+            return pa.array([None if t is None else np.array(i, np.int32) for t, i in zip(texts, ids)], pa.list_(pa.int32()))
 
         return one
 
@@ -135,7 +232,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     """``encoded`` with ``text_col``, the text that each row's piece ids stand for."""
 
     def convert():
-        codec = PieceCodec(model_file)
+        codec = _codec(model_file)
 
         def one(column: pa.Array) -> pa.Array:
             return pa.array([None if ids is None else codec.decode(ids) for ids in column.to_pylist()], pa.string())

@@ -42,6 +42,12 @@ def test_dropout_varies_and_decodes(model):
     assert all(codecs[2].decode(ids) == text for ids, text in zip(first, texts))
 
 
+def test_one_agenda_or_many_give_the_same_pieces(model):
+    codec = S.PieceCodec(model, 0.2, 5)
+    segments = [(v, s) for t in random_texts()[:100] for s in S._SEGMENT.findall(" " + t) for v in (0, 3) if len(s) <= S.SHORT]
+    assert codec._merge_side_by_side(segments) == [codec._merge(s, v) for v, s in segments]
+
+
 def test_columns_and_odd_rows(spark, model):
     rows = [(1, None, 1), (2, "", 2), (None, "some words", 3), (4, "some words", 4), (4, "some words", 4)]
     encoded = S.encode_pieces(spark.createDataFrame(rows, "doc_id long, text string, decoded int"), model)
