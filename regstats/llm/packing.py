@@ -7,8 +7,8 @@ closest first. A document that does not fit is cut, and its rest opens the next
 sequence, so every sequence but a task's last is full. The last one is cut into sequences
 whose lengths are powers of two, which need no padding.
 
-Words are looked up in a table of known words, which is kept between batches and emptied
-at ``KNOWN_WORDS``; the tokenizer only sees words that are new to it. That gives the same
+Words are looked up in a table of known words, which is kept from task to task and
+emptied at ``KNOWN_WORDS``; the tokenizer only sees words that are new to it. That gives the same
 ids as encoding whole texts, as its tokens never reach across white space.
 
 Defined results: a null text is empty and is packed as its end mark alone; repeated rows
@@ -18,6 +18,9 @@ are packed each on its own; an empty table gives no pieces; other columns are ig
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,21 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 4096
 SHARD_TOKENS = 1_500_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 QUERY_TERMS = 24
 _K1, _B = 1.2, 0.75
 
 
+def _byte_signs() -> dict[int, str]:
+    """The sign that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_SIGNS = _byte_signs()
+
+
 class WordEncoder:
     """Token ids of texts, by way of a table of the words met so far."""
 
@@ -39,31 +52,56 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",")}
         self.forget()
 
     def forget(self) -> None:
         self.codes: dict[str, int] = {"": 0}
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(KNOWN_WORDS, np.int64)
+        self.ends = np.zeros(1 << 16, np.int64)
+
+    def _letters(self, word: str) -> list[int] | None:
+        """Ids of a word that is one run of letters, straight from the merges; else None.
+
+        Normalising such a word only lowers its case, and it is never split.
+        """
+        low = word.lower()
+        if not low.isalpha() or len(low) != len(word) or "\u03a3" in word or not is_normalized("NFC", word):
+            return None
+        if not low.isascii():
+            low = low.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return [t.id for t in self.tokenizer.model.tokenize(low)]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        found: list[list[int] | None] = []
+        for word in words:
+            ids = self._letters(word)
+            if ids is None and word[-1:] in (".", ","):
+                ids = self._letters(word[:-1])
+                ids = ids and ids + self.marks[word[-1]]
+            found.append(ids)
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
+        for i, e in zip(rest, encoded):
+            found[i] = e.ids
+        return found
 
     def words(self, text: str) -> np.ndarray:
         """A number for each word; the same word has the same number until :meth:`forget`."""
         words = text.replace("\n", " ").split(" ")
         codes = self.codes
-        new = list({w for w in words if w not in codes})
-        for at in range(0, len(new), 10_000):
-            found = self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)
-            for word, encoded in zip(new[at : at + 10_000], found):
-                code = len(codes)
-                if code == len(self.ends):
-                    self.ends = np.append(self.ends, np.zeros(code, np.int64))
-                start = self.ends[code - 1]
-                end = start + len(encoded.ids)
-                while end > len(self.ids):
-                    self.ids = np.append(self.ids, np.zeros(len(self.ids), np.uint32))
-                self.ids[start:end] = encoded.ids
-                self.ends[code] = end
-                codes[word] = code
+        new = [w for w in dict.fromkeys(words) if w not in codes]
+        if new:
+            found = self._encode(new)
+            first, start = len(codes), self.ends[len(codes) - 1]
+            ends = start + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            while first + len(new) > len(self.ends):
+                self.ends = np.append(self.ends, np.zeros(len(self.ends), np.int64))
+            while ends[-1] > len(self.ids):
+                self.ids = np.append(self.ids, np.zeros(len(self.ids), np.uint32))
+            self.ends[first : first + len(new)] = ends
+            self.ids[start : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - start)
+            codes.update(zip(new, range(first, first + len(new))))
         return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
 
     def tokens(self, words: np.ndarray) -> np.ndarray:
@@ -73,6 +111,12 @@ class WordEncoder:
         return self.ids[offsets + np.arange(len(offsets))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a Python worker, with the words that its earlier tasks have met."""
+    return WordEncoder(tokenizer_file)
+
+
 class LexicalIndex:
     """BM25 postings of a shard; a search returns unused documents, closest first."""
 
@@ -167,7 +211,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         sequences = Sequences(TaskContext.get().partitionId() << 40)
         shard, size = [], 0
         for batch in batches:
@@ -183,7 +227,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
                         shard, size = [], 0
                         yield sequences.batch()
                         if len(encoder.codes) > KNOWN_WORDS:
-                            encoder.forget()
+                            encoder.forget()  # only between shards, as their words are told by number
         if shard:
             _pack_shard(shard, sequences)
         sequences.close()

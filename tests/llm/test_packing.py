@@ -45,6 +45,15 @@ def test_every_id_lies_in_one_piece(spark, vocabulary):
         assert end & (end - 1) == 0 and end <= packing.SEQUENCE  # a power of two: no padding
 
 
+def test_single_words_are_encoded_as_by_the_tokenizer(vocabulary):
+    from tokenizers import Tokenizer
+
+    words = ["Étion,", "İstanbul", "ΣΑΣ", "e\u0301a", "ção.", "日本語", "it's", "ǅ", "x.", ".", "über", "Straße,", "a1b", "ªº", "ﬁn", "<|endoftext|>"]
+    tokenizer, encoder = Tokenizer.from_file(vocabulary), packing.WordEncoder(vocabulary)
+    for word in words:
+        assert encoder.tokens(encoder.words(word)).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_related_documents_share_sequences(spark, vocabulary):
     rows = [(i, " ".join(f"subject{i % 4}x{(i * k) % 50}" for k in range(1, 120))) for i in range(80)]
     pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), vocabulary).collect()
