@@ -37,7 +37,7 @@ from regstats.llm.arrow_columns import with_arrow_column
 
 VARIANTS = 4
 #: Segments that a task keeps before it starts anew.
-KNOWN_SEGMENTS = 600_000
+KNOWN_SEGMENTS = 250_000
 _SPACE = "▁"
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 #: Longest segment that is merged side by side with others.
