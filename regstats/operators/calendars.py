@@ -176,7 +176,7 @@ def partition_plan(requests: DataFrame) -> DataFrame:
 def period_flags(periods: DataFrame, as_of: str = "202512") -> DataFrame:
     """Well-formed months, quarter closes and not-future flags of landed periods."""
     p = F.col("period")
-    six = F.coalesce(p.rlike("^[0-9]{6}$"), F.lit(False))
+    six = F.coalesce(p.rlike(r"^[0-9]{6}\z"), F.lit(False))
     valid = six & F.coalesce(F.substring(p, 5, 2).isin(*[f"{m:02d}" for m in range(1, 13)]), F.lit(False))
     quarter = valid & F.substring(p, 5, 2).isin(*[f"{m:02d}" for m in QUARTER_MONTHS])
     return periods.select("dataset", "period").distinct().select(

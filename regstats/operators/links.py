@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from regstats.functions.dates import epoch_micros
 from regstats.functions.pyudf import resolve_url
-from regstats.operators.joins import bounded_broadcast
 from regstats.sources.pages import index_pages, page_links
 
 # Substrings that mark a dataset's table links (case-sensitive).
@@ -103,7 +102,7 @@ def first_matching_link(links: DataFrame, funds: DataFrame) -> DataFrame:
         & F.col("row_label").isNotNull()
     ).withColumn("label_key", F.lower(F.col("row_label")))
     f = funds.select("fund", F.lower(F.concat(F.lit("Fondo "), F.col("fund"))).alias("label_key"))
-    joined = cand.join(bounded_broadcast(f), "label_key")
+    joined = cand.join(f, "label_key")
     return _first_by_pos(joined, ["doc_id", "fund"])
 
 

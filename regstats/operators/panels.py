@@ -17,6 +17,7 @@ from regstats.functions.numbers import (
     strip_space,
     token_number,
 )
+from regstats.sources.tables import ensure_checkpoint_dir
 
 # Legacy positional naming: agents in column order, two metrics per agent.
 DEFAULT_AGENTS = ("A", "B", "C", "D", "E", "TOTAL")
@@ -197,18 +198,38 @@ def positional_to_long(grids: DataFrame, agents=DEFAULT_AGENTS) -> DataFrame:
     )
 
 
+def _unique_names(names: list[str], taken: tuple[str, ...]) -> list[str]:
+    """Names told apart regardless of case: a repeated one gets the next free number."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in used:
+            n += 1
+            unique = f"{name}_{n}"
+        used.add(unique.lower())
+        out.append(unique)
+    return out
+
+
 def wide_panel(panel: DataFrame, id_cols=("period", "table_name", "row_idx", "instrument")) -> DataFrame:
     """Long panel to one wide row per table row, one column per agent and metric.
 
-    The column set comes from the data; pivot values are listed first so Spark
-    does not need a second pass to find them.
+    Columns with the same headers in one table stay apart as X, X_2, X_3. The pages are
+    read once: the panel is checkpointed before its column names, which table headers
+    bound, are listed.
     """
-    keyed = panel.withColumn("column", F.concat_ws("_", "agent", "metric"))
+    ensure_checkpoint_dir(panel.sparkSession)
+    name = F.concat_ws("_", "agent", "metric")
+    same = Window.partitionBy(*id_cols, "column").orderBy("col_idx")
+    keyed = panel.withColumn("column", name).withColumn("repeat", F.row_number().over(same))
+    keyed = keyed.withColumn("column", F.when(F.col("repeat") == 1, F.col("column")).otherwise(F.concat_ws("_", "column", "repeat")))
+    keyed = keyed.select(*id_cols, "column", "value").checkpoint()
     names = [r[0] for r in keyed.select("column").distinct().orderBy("column").collect()]
-    return keyed.groupBy(*id_cols).pivot("column", names).agg(F.first("value"))
+    wide = keyed.groupBy(*id_cols).pivot("column", names).agg(F.first("value"))
+    return wide.toDF(*id_cols, *_unique_names(names, id_cols))
 
 
 def unpivot_wide(wide: DataFrame, id_cols=("period", "instrument")) -> DataFrame:
     """Wide panel back to long (label and period as identifiers, nulls kept)."""
-    value_cols = [c for c in wide.columns if c not in id_cols]
-    return wide.unpivot(list(id_cols), value_cols, "column", "value")
+    values = [F.col(f"`{c.replace('`', '``')}`") for c in wide.columns if c not in id_cols]
+    return wide.unpivot(list(id_cols), values, "column", "value")

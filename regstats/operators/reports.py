@@ -33,6 +33,7 @@ def diversification_panel(payloads: DataFrame, phrase: str = L.DEFAULT_PHRASE) -
     long = P.data_cells(grids).filter(F.col("row_idx") >= 2).select(
         "period",
         "row_idx",
+        "col_idx",
         strip_space(F.col("label")).alias("instrument"),
         F.col("header0").alias("agent"),
         P.normalize_metric(F.col("header1")).alias("metric"),

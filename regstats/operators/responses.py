@@ -85,9 +85,9 @@ def expected_items(payloads: DataFrame, requests: DataFrame) -> DataFrame:
         .filter(F.col("valid") & F.col("dataset").isin(*ZIP_DATASETS))
         .select("dataset", "period", F.lit(0).alias("link_key"))
     )
-    tables = select_table_links(extract_links(payloads)).select(
-        "dataset", "period", F.col("rank").alias("link_key")
-    )
+    # A link repeated on a page is one table, at the place of its first occurrence.
+    links = select_table_links(extract_links(payloads))
+    tables = links.groupBy("doc_id", "dataset", "period", "abs_url").agg(F.min("rank").alias("link_key")).drop("doc_id", "abs_url")
     return plan.unionByName(tables).distinct()
 
 
@@ -135,7 +135,7 @@ def balance_d1_ingest(payloads: DataFrame, requests: DataFrame) -> DataFrame:
 def unit_value_archive(payloads: DataFrame) -> DataFrame:
     """Latest unit-value export per year and fund, named as stored."""
     p = payloads.filter((F.col("dataset") == "valores_cuota") & (F.col("status") == 200)).withColumn(
-        "fund", F.expr("parse_url(url, 'QUERY', 'fondo')")
+        "fund", F.expr("try_parse_url(url, 'QUERY', 'fondo')")
     )
     best = F.min_by(
         F.struct("doc_id", F.octet_length("content").alias("bytes")),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstats.functions.numbers import nan_to_null
-from regstats.operators.joins import bounded_broadcast
 
 SERIES = ["workbook", "fund"]
 DEFAULT_LO = dt.date(2002, 9, 1)
@@ -34,7 +33,7 @@ def _running(order: str = "month"):
 
 def prepare_returns(returns_pct: DataFrame, funds: DataFrame) -> DataFrame:
     """Percent to fraction, with the fund's display name (null when unknown)."""
-    names = bounded_broadcast(funds.select("fund", "display_name"))
+    names = funds.select("fund", "display_name")
     return returns_pct.join(names, "fund", "left").select(
         "workbook", "fund", "month", (F.col("ret_pct") / 100).alias("ret"), "display_name"
     )

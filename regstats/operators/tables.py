@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstats.functions.dates import epoch_micros
-from regstats.functions.pyudf import title_fields
+from regstats.functions.pyudf import fallback_title, heading, table_name
 from regstats.sources.pages import HTML_DATASETS, page_grids, table_payloads, with_validity
 
 
@@ -63,15 +63,15 @@ def with_titles(pages: DataFrame) -> DataFrame:
 
     The title is the first <h3> text; without one, 'cuadro_NN' from the link
     position. The table name is the title's slug, or that fallback when the slug
-    is empty. Both come from one Python pass over the page.
+    is empty.
     """
-    t = title_fields(F.col("html"), F.col("link_idx"))
+    fallback = fallback_title(F.col("link_idx"))
     return (
-        pages.withColumn("_t", t)
-        .withColumn("title", F.col("_t.title"))
-        .withColumn("from_fallback", F.col("_t.from_fallback"))
-        .withColumn("table_name", F.col("_t.table_name"))
-        .drop("_t")
+        pages.withColumn("_h", heading(F.col("html")))
+        .withColumn("title", F.coalesce("_h.title", fallback))
+        .withColumn("from_fallback", F.col("_h.title").isNull())
+        .withColumn("table_name", F.coalesce(table_name(F.col("_h.plain")), fallback))
+        .drop("_h")
     )
 
 

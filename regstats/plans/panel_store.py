@@ -126,14 +126,11 @@ def choose(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.select(*_CANDIDATE_COLS), panel
 
 
-MAX_TOUCHED_PERIODS = 100_000
-
-
 def _read_periods(spark: SparkSession, path: str, schema: T.StructType, periods: DataFrame) -> DataFrame:
     """Stored rows of the touched periods only.
 
-    Up to ``MAX_TOUCHED_PERIODS`` periods are listed as literals so the scan
-    prunes partitions; beyond that a semi-join on ``period`` selects them.
+    Periods are months, so the list is short; as literals it lets the scan skip the
+    other partitions.
     """
     try:
         stored = spark.read.schema(schema).parquet(path)
@@ -141,10 +138,7 @@ def _read_periods(spark: SparkSession, path: str, schema: T.StructType, periods:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
-    listed = periods.limit(MAX_TOUCHED_PERIODS + 1).collect()
-    if len(listed) <= MAX_TOUCHED_PERIODS:
-        return stored.filter(F.col("period").isin(*[r[0] for r in listed]))
-    return stored.join(periods, "period", "left_semi")
+    return stored.filter(F.col("period").isin(*[r[0] for r in periods.collect()]))
 
 
 def _overwrite_periods(df: DataFrame, path: str) -> None:

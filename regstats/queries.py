@@ -18,17 +18,31 @@ from regstats.operators import panels as P
 from regstats.operators import reports as RP
 from regstats.operators import responses as RS
 from regstats.operators import returns as R
+from regstats.operators import sinks as SK
 from regstats.operators import tables as TB
 from regstats.sources import sheets as S
 from regstats.sources.archives import unzip_members as _unzip, zip_payloads
 from regstats.sources.pages import decoded
-from regstats.sources.tables import read_table
+from regstats.sources.tables import ensure_checkpoint_dir, read_table, scratch_folder
 
 
 def _payloads(spark, d):
     return read_table(spark, d, "payloads")
 
 
+def _stored_panel(spark, panel, name, to):
+    """The panel written by period (to a fresh folder unless one is named) and read back."""
+    path = to or scratch_folder(spark, name)
+    SK.write_panel(panel, path)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
+
+
+def _once(spark, rows):
+    """Rows that are both written and returned, computed once."""
+    ensure_checkpoint_dir(spark)
+    return rows.checkpoint()
+
+
 # ---- pages -----------------------------------------------------------------
 
 
@@ -119,19 +133,22 @@ def drop_empty_rows(spark: SparkSession, d: str) -> DataFrame:
     return P.drop_empty_rows(_grids(spark, d)).select("doc_id", "row_idx", "new_row_idx", "col_idx", "text")
 
 
-def portfolio_panel(spark: SparkSession, d: str) -> DataFrame:
+def portfolio_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Aggregate-portfolio tables of every month as one long panel."""
-    return P.long_panel(_grids(spark, d, ("carteras_agregadas",))).select(*P.PANEL_COLUMNS)
+    panel = P.long_panel(_grids(spark, d, ("carteras_agregadas",))).select(*P.PANEL_COLUMNS)
+    return _stored_panel(spark, panel, "portfolio_panel", to)
 
 
-def statement_panel(spark: SparkSession, d: str) -> DataFrame:
+def statement_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Quarterly financial-statement tables as one long panel by fund and heading."""
-    return P.long_panel(_grids(spark, d, ("eeff",))).select(*P.PANEL_COLUMNS)
+    panel = P.long_panel(_grids(spark, d, ("eeff",))).select(*P.PANEL_COLUMNS)
+    return _stored_panel(spark, panel, "statement_panel", to)
 
 
-def manager_panel(spark: SparkSession, d: str) -> DataFrame:
+def manager_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Detailed-portfolio tables as a long panel by manager, metric and instrument."""
-    return P.manager_panel(_grids(spark, d, ("carteras_inversion",)))
+    panel = P.manager_panel(_grids(spark, d, ("carteras_inversion",)))
+    return _stored_panel(spark, panel, "manager_panel", to)
 
 
 def name_columns_by_position(spark: SparkSession, d: str) -> DataFrame:
@@ -394,8 +411,9 @@ def classify_responses(spark: SparkSession, d: str) -> DataFrame:
     return RS.classify_responses(_payloads(spark, d))
 
 
-def unzip_members(spark: SparkSession, d: str) -> DataFrame:
-    """Safe members of every landed ZIP, or a bad_zip row."""
+def unzip_members(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Safe members of every landed ZIP, kept with their bytes, or a bad_zip row."""
+    SK.write_archive_members(_payloads(spark, d), to or scratch_folder(spark, "members"))
     return _unzip(zip_payloads(_payloads(spark, d)), keep=("doc_id",))
 
 
@@ -404,29 +422,37 @@ def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
     return RS.ingest_coverage(_payloads(spark, d), _requests(spark, d))
 
 
-def price_archive_ingest(spark: SparkSession, d: str) -> DataFrame:
+def price_archive_ingest(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Per requested weekday: price-file key, outcome and extracted members."""
-    return RS.price_archive_ingest(_payloads(spark, d), _requests(spark, d))
+    landed = _payloads(spark, d).where(F.col("dataset") == "precios_if")
+    SK.write_archive_members(landed, to or scratch_folder(spark, "price_archive_ingest"))
+    return RS.price_archive_ingest(landed, _requests(spark, d))
 
 
-def balance_d1_ingest(spark: SparkSession, d: str) -> DataFrame:
+def balance_d1_ingest(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Per requested balance-form month: outcome and extracted members."""
-    return RS.balance_d1_ingest(_payloads(spark, d), _requests(spark, d))
+    landed = _payloads(spark, d).where(F.col("dataset") == "balance_d1")
+    SK.write_archive_members(landed, to or scratch_folder(spark, "balance_d1_ingest"))
+    return RS.balance_d1_ingest(landed, _requests(spark, d))
 
 
-def unit_value_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Latest yearly unit-value export per fund."""
-    return RS.unit_value_archive(_payloads(spark, d))
+def unit_value_archive(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Latest yearly unit-value export per fund, its bytes kept unchanged."""
+    chosen = _once(spark, RS.unit_value_archive(_payloads(spark, d)))
+    SK.write_unit_values(_payloads(spark, d), chosen, to or scratch_folder(spark, "unit_values"))
+    return chosen
 
 
-def quarantine_report(spark: SparkSession, d: str) -> DataFrame:
-    """Responses that yield no table or archive, with the first reason."""
-    return RS.quarantine_report(_payloads(spark, d))
+def quarantine_report(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Responses that yield no table or archive, with the first reason; they are stored apart."""
+    report = _once(spark, RS.quarantine_report(_payloads(spark, d)))
+    SK.write_quarantine(_payloads(spark, d), report, to or scratch_folder(spark, "quarantine"))
+    return report
 
 
-def write_raw_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Size and SHA-256 of every landed payload kept in the raw archive."""
-    return RS.raw_archive_rows(_payloads(spark, d))
+def write_raw_archive(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Keeps every landed payload's bytes by dataset and period; returns their size and SHA-256."""
+    return SK.write_raw_archive(_payloads(spark, d), to or scratch_folder(spark, "raw_archive"))
 
 
 # ---- combined panels and files ---------------------------------------------

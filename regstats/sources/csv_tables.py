@@ -22,7 +22,7 @@ def csv_grid_records(content):
         text = content.decode("utf-8-sig")
         rows = [[(v if v != "" else None) for v in r] for r in csv.reader(io.StringIO(text))]
     except Exception as exc:  # an unreadable file must not stop the others
-        return [(None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:300])]
+        return [(None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
     rows = [r for r in rows if r]
     if not rows:
         return [(None, None, None, None, None, None, 0, None, "empty")]

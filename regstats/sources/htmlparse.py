@@ -12,13 +12,17 @@ import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+from regstats.functions.numbers import NUMBER_TOKEN
+
 # HTML elements that never have an end tag.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-# Upper limits on spans, as in the HTML table model.
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
+# Attributes of a tag: a quote opens a value only after '=', and may then hold '>'.
+_IN_TAG = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
+# Parts of a page that hold no elements: comments, scripts and styles.
+NO_ELEMENTS = r"<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+_NO_ELEMENTS = re.compile(NO_ELEMENTS.replace(r"\z", r"\Z"), re.IGNORECASE | re.DOTALL)
 
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -31,12 +35,11 @@ def collapse_ws(text: str | None) -> str | None:
     return out or None
 
 
-def _span(value: str | None, limit: int) -> int:
+def _span(value: str | None) -> int:
     try:
-        n = int((value or "1").strip())
+        return max(int((value or "1").strip()), 1)
     except ValueError:
         return 1
-    return min(max(n, 1), limit)
 
 
 def expand_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | None]]:
@@ -78,13 +81,13 @@ def expand_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
     return grid
 
 
-_TABLE_START = re.compile(r"<table[\s>/]", re.IGNORECASE)
+_TABLE_TAG = re.compile(_NO_ELEMENTS.pattern + rf"|<(/?)table(?=[\s>/])({_IN_TAG})>", re.IGNORECASE | re.DOTALL)
 
 # Markup tokens of a table region: comments, tags (quoted attribute values may
 # hold '>'), declarations, text runs, and a lone '<' that starts no tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(/?)([A-Za-z][A-Za-z0-9:-]*)({_IN_TAG})>"
     r"|<[!?][^>]*>"
     r"|([^<]+)"
     r"|<",
@@ -167,7 +170,9 @@ def _table_rows(html: str, start: int) -> list:
                 if tag == hide_tag:
                     hide_depth += 1
                 continue
-            if tag == "table":
+            if tag == "br" and cell is not None:
+                cell[0].append(" ")
+            elif tag == "table":
                 depth += 1
             elif depth > 1:
                 continue
@@ -183,7 +188,7 @@ def _table_rows(html: str, start: int) -> list:
                     row_hidden = False
                 a = _attrs(m.group(3)) if m.group(3) else _NO_ATTRS
                 if a:
-                    cell = [[], _span(a.get("colspan"), MAX_COLSPAN), _span(a.get("rowspan"), MAX_ROWSPAN), _hidden(a)]
+                    cell = [[], _span(a.get("colspan")), _span(a.get("rowspan")), _hidden(a)]
                 else:
                     cell = [[], 1, 1, False]
             elif m.group(3) and tag not in VOID_TAGS and not m.group(3).rstrip().endswith("/") and _hidden(_attrs(m.group(3))):
@@ -213,18 +218,28 @@ def _table_rows(html: str, start: int) -> list:
     return rows
 
 
+def _first_visible_table(html: str) -> int | None:
+    """Where the first table opens that is no comment, script or hidden table."""
+    hidden = 0  # depth inside a hidden table
+    for m in _TABLE_TAG.finditer(html):
+        if m.group(2) is None:
+            continue
+        if m.group(2):
+            hidden = max(hidden - 1, 0)
+        elif hidden or _hidden(_attrs(m.group(3))):
+            hidden += 1
+        else:
+            return m.start()
+    return None
+
+
 def first_table_grid(html: str | None) -> list[list[str | None]]:
-    """Grid of the first <table> of a page; empty when there is none.
+    """Grid of the first visible <table> of a page; empty when there is none.
 
-    Tokenizing starts at the first '<table' and stops once that table closes, so
-    the page head and any later tables are skipped.
+    Reading stops once that table closes, so later tables are skipped.
     """
-    if not html:
-        return []
-    m = _TABLE_START.search(html)
-    if m is None:
-        return []
-    return expand_grid(_table_rows(html, m.start()))
+    start = _first_visible_table(html) if html else None
+    return [] if start is None else expand_grid(_table_rows(html, start))
 
 
 class _TitleReader(HTMLParser):
@@ -255,13 +270,14 @@ class _TitleReader(HTMLParser):
 
 
 def first_heading_text(html: str | None, tag: str = "h3") -> str | None:
-    """Text of the first ``tag`` element, entities unescaped, spaces collapsed.
+    """Text of the first ``tag`` element, entities unescaped, its pieces joined by one space.
 
     Only the stretch from the first opening tag to the first closing tag is
     parsed; without a closing tag the rest of the page is.
     """
     if not html:
         return None
+    html = _NO_ELEMENTS.sub("", html)
     start = re.search(rf"<{tag}[\s>/]", html, re.IGNORECASE)
     if start is None:
         return None
@@ -272,7 +288,7 @@ def first_heading_text(html: str | None, tag: str = "h3") -> str | None:
     reader.close()
     if not reader.pieces and not reader.done and reader.depth == 0:
         return None
-    return collapse_ws("".join(reader.pieces))
+    return collapse_ws(" ".join(reader.pieces))
 
 
 class _LinkReader(HTMLParser):
@@ -416,15 +432,12 @@ def page_links(html: str | None, base_url: str | None) -> list[tuple]:
 # script and style blocks, tags and character references.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<script\b[^>]*>.*?(?:</script\s*>|\Z)"
-    r"|<style\b[^>]*>.*?(?:</style\s*>|\Z)"
-    r"|<[!?/]?[A-Za-z][^>]*>?"
+    r"|<(script|style)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?/]?[A-Za-z]{_IN_TAG}>?"
     r"|&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);?",
     re.IGNORECASE | re.DOTALL,
 )
 
-# Chilean number tokens: thousands dots and a decimal comma (ASCII digits).
-NUMBER_TOKEN = r"\b[0-9]{1,3}(?:\.[0-9]{3})*(?:,[0-9]+)?\b|\b[0-9]+(?:,[0-9]+)\b|\b[0-9]+\b"
 _NUMBER = re.compile(NUMBER_TOKEN)
 
 

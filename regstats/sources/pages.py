@@ -166,7 +166,7 @@ def grid_records(html):
     try:
         grid = first_table_grid(html)
     except Exception as exc:  # a malformed page must not stop the others
-        return [(None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:300])]
+        return [(None, None, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
     n = len(grid)
     if n == 0:
         return [(None, None, None, None, None, None, 0, None, "no_table")]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from regstats.functions.dates import month_start, sheet_date
 from regstats.functions.numbers import SIGNED_DECIMAL, plain_decimal, strip_space
-from regstats.operators.joins import bounded_broadcast
 
 RETURN_WORKBOOK_PREFIX = "rent_real_"
 ASSET_WORKBOOK_PREFIX = "activos_afp_"
@@ -82,7 +81,7 @@ def asset_header_rows(cells: DataFrame) -> DataFrame:
 
 def dedupe_headers(cells: DataFrame) -> DataFrame:
     """Header cells of each asset sheet: trimmed, upper-cased, repeats as X_2, X_3."""
-    heads = bounded_broadcast(asset_header_rows(cells))
+    heads = asset_header_rows(cells)
     h = (
         cells.join(heads, ["workbook", "sheet"])
         .filter((F.col("row_idx") == F.col("header_row")) & F.col("text").isNotNull())
@@ -104,9 +103,8 @@ def asset_values(cells: DataFrame) -> DataFrame:
     Keeps ``sheet`` so that callers can tell apart two sheets of the same fund.
     """
     cells = cells.filter(F.col("workbook").startswith(ASSET_WORKBOOK_PREFIX))
-    # One row per sheet: broadcast when the sheet count is bounded, so a very
-    # large sheet is not sent to one task by a join on (workbook, sheet).
-    heads = bounded_broadcast(asset_header_rows(cells))
+    # One row per sheet; adaptive execution broadcasts it when small and splits large sheets otherwise.
+    heads = asset_header_rows(cells)
     names = dedupe_headers(cells).filter(F.col("col_idx") != 0)
     body = cells.join(heads, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row"))
     dates = (

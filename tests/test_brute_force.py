@@ -2,22 +2,23 @@
 
 The brute-force side walks the rows one by one with dictionaries: decoding,
 validity, the two page choices, table names, grids and panel rows. It shares only
-the per-page readers (grid, heading, slug, number-token rule) with the library,
+the per-page readers (grid, heading, number-token rule) with the library,
 so it checks the Spark side's decoding, choices, joins, filters and typing.
 """
 
 from __future__ import annotations
 
+import html as html_lib
 import os
 import re
+import unicodedata
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from regstats import queries as Q
-from regstats.functions.pyudf import page_title_fields
-from regstats.sources.htmlparse import first_table_grid, rewrite_number_tokens, page_links
+from regstats.sources.htmlparse import first_heading_text, first_table_grid, rewrite_number_tokens, page_links
 from tests.compare import same_rows
 
 PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
@@ -78,6 +79,17 @@ def validity(r, html):
     return None
 
 
+def plain_table_name(title, link_idx):
+    """The naming rule, character by character."""
+    name = ""
+    for char in unicodedata.normalize("NFKD", html_lib.unescape(title or "").strip()):
+        if char == "_" or (char.isascii() and char.isspace()):
+            name += "" if name.endswith("_") else "_"
+        elif char == "-" or (char.isascii() and char.isalnum()):
+            name += char.lower()
+    return name[:180].strip("_") or f"cuadro_{link_idx:02d}"
+
+
 def chosen_pages(rows, pages, datasets):
     best_by_url = {}
     for r in rows:
@@ -94,7 +106,7 @@ def chosen_pages(rows, pages, datasets):
     links = defaultdict(set)
     for _, r in best_by_url.values():
         html = pages[r["doc_id"]][0]
-        _, _, name = page_title_fields(html, r["link_idx"])
+        name = plain_table_name(first_heading_text(html, "h3"), r["link_idx"])
         k = (r["dataset"], r["period"], name)
         links[k].add(r["link_idx"])
         key = (-r["link_idx"], -r["fetched_at"].timestamp(), r["doc_id"])
@@ -329,11 +341,11 @@ def test_ingest_coverage(spark, folder):
             if r["doc_id"] in seen_index:
                 continue
             seen_index.add(r["doc_id"])
-            rank = 0
+            rank, place = 0, {}
             for link in page_links(pages[r["doc_id"]][0], r["url"]):
                 if _table_link(r["dataset"], link[1], link[3], link[4]):
                     rank += 1
-                    items.add((r["dataset"], r["period"], rank))
+                    items.add((r["dataset"], r["period"], place.setdefault(link[2], rank)))
     latest = {}
     for r in rows:
         k = (r["dataset"], r["period"], r["link_idx"] or 0)

@@ -79,3 +79,28 @@ def test_links_with_context():
 def test_page_number_rewrite_leaves_markup():
     html = '<td class="n" data-x="1.234">1.234,5</td><script>var a="2.500,1";</script>&#160;3.000'
     assert rewrite_page_numbers(html) == '<td class="n" data-x="1.234">1234.5</td><script>var a="2.500,1";</script>&#160;3000'
+
+
+def test_first_table_is_the_first_visible_one():
+    shown = "<table><tr><td>shown</td></tr></table>"
+    for before in (
+        "<!-- <table><tr><td>comment</td></tr></table> -->",
+        "<script>var t = '<table><tr><td>x</td></tr></table>'</script>",
+        "<table style='display:none'><tr><td><table><tr><td>in</td></tr></table></td></tr></table>",
+    ):
+        assert first_table_grid(before + shown) == [["shown"]]
+
+
+def test_stray_quotes_line_breaks_and_wide_spans():
+    assert first_table_grid('<table><tr><td title=5">a</td><td title="x > 1">b</td></tr></table>') == [["a", "b"]]
+    assert first_table_grid("<table><tr><td>Fondo<br>A</td></tr></table>") == [["Fondo A"]]
+    assert first_table_grid("<table><tr><td colspan=1500>w</td></tr></table>") == [["w"] * 1500]
+
+
+def test_headings_outside_comments_with_pieces_apart():
+    assert first_heading_text("<!-- <h3>old</h3> --><H3>Cuadro<br>N&ordm; 1</H3>", "h3") == "Cuadro Nº 1"
+
+
+def test_numbers_in_attributes_stay():
+    page = '<td title="x > 1.234,5">1.234,5</td>'
+    assert rewrite_page_numbers(page) == '<td title="x > 1.234,5">1234.5</td>'

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from regstats.functions.pyudf import slugify
+from regstats.functions.pyudf import plain_letters, table_name
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
 from regstats.sources.pages import decoded
@@ -56,14 +56,11 @@ def test_exact_length_limit(spark):
     assert v == {"a": False, "b": True}
 
 
-def test_slugs():
-    assert slugify("Inversi&oacute;n  N° 2 - Total") == "inversion_n_2_-_total"
-    assert slugify("Cuadro Nº 1: Cartera agregada") == "cuadro_no_1_cartera_agregada"
-    assert slugify("***") == ""
-    long = slugify("a" * 300)
-    assert len(long) == 180
-    once = slugify("  Título: ÑANDÚ  ")
-    assert slugify(once) == once
+def test_table_names(spark):
+    titles = ["Inversi&oacute;n  N° 2 - Total", "Cuadro Nº 1: Cartera agregada", "***", "a" * 300, "  Título: ÑANDÚ  ", "titulo_nandu", "__a _ b__"]
+    plain = spark.createDataFrame([(i, plain_letters(t)) for i, t in enumerate(titles)], "i int, plain string")
+    names = [r["name"] for r in plain.select("i", table_name(F.col("plain")).alias("name")).orderBy("i").collect()]
+    assert names == ["inversion_n_2_-_total", "cuadro_no_1_cartera_agregada", None, "a" * 180, "titulo_nandu", "titulo_nandu", "a_b"]
 
 
 def test_title_fallback_and_collisions(spark):

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from regstats import queries as Q
+from regstats.operators.tables import chosen_grids
+from regstats.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -52,7 +54,7 @@ def test_scan_reads_only_needed_columns(spark, tables):
 
 
 def test_dataset_filter_reaches_the_scan(spark, tables):
-    plan = _plan(Q.statement_panel(spark, tables))
+    plan = _plan(chosen_grids(read_table(spark, tables, "payloads"), ("eeff",)))
     assert "EqualTo(dataset,eeff)" in plan or "In(dataset, [eeff])" in plan, plan
 
 
