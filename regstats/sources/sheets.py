@@ -7,7 +7,7 @@ one column per manager and the published all-manager total 'SISTEMA'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstats.functions.dates import month_start, sheet_date
@@ -66,78 +66,80 @@ def read_return_sheet(cells: DataFrame, funds=FUNDS) -> DataFrame:
     )
 
 
-def asset_header_rows(cells: DataFrame) -> DataFrame:
-    """Per asset sheet, the lowest row whose column 0 contains upper-case 'FECHA'."""
+def _asset_rows(cells: DataFrame) -> DataFrame:
+    """One row per row of an asset sheet: its column-0 text and its cells in column order."""
     return (
-        cells.filter(
-            F.col("workbook").startswith(ASSET_WORKBOOK_PREFIX)
-            & (F.col("col_idx") == 0)
-            & F.col("text").contains(HEADER_MARK)
+        cells.filter(F.col("workbook").startswith(ASSET_WORKBOOK_PREFIX))
+        .groupBy("workbook", "sheet", "row_idx")
+        .agg(
+            F.max(F.when(F.col("col_idx") == 0, F.col("text"))).alias("label"),
+            F.array_sort(F.collect_list(F.struct("col_idx", "text"))).alias("cells"),
         )
+    )
+
+
+def _asset_headers(rows: DataFrame) -> DataFrame:
+    """Per asset sheet, its header row and ``headers``, a unique name for each header cell.
+
+    The header row is the lowest whose column 0 contains upper-case 'FECHA'.
+    """
+    heads = (
+        rows.filter(F.col("label").contains(HEADER_MARK))
         .groupBy("workbook", "sheet")
-        .agg(F.min("row_idx").alias("header_row"))
+        .agg(F.min("row_idx").alias("header_row"), F.min_by("cells", "row_idx").alias("cells"))
+    )
+    named = F.transform(
+        F.filter("cells", lambda c: c["text"].isNotNull()),
+        lambda c: F.struct(c["col_idx"].alias("col_idx"), F.upper(strip_space(c["text"])).alias("header")),
+    )
+
+    def unique(c, i):
+        k = F.size(F.filter(F.slice("named", F.lit(1), i + 1), lambda x: x["header"] == c["header"]))
+        name = F.when(k == 1, c["header"]).otherwise(F.concat(c["header"], F.lit("_"), k.cast("string")))
+        return F.struct(c["col_idx"].alias("col_idx"), name.alias("header"))
+
+    return heads.select("workbook", "sheet", "header_row", named.alias("named")).select(
+        "workbook", "sheet", "header_row", F.transform("named", unique).alias("headers")
     )
 
 
 def dedupe_headers(cells: DataFrame) -> DataFrame:
     """Header cells of each asset sheet: trimmed, upper-cased, repeats as X_2, X_3."""
-    heads = asset_header_rows(cells)
-    h = (
-        cells.join(heads, ["workbook", "sheet"])
-        .filter((F.col("row_idx") == F.col("header_row")) & F.col("text").isNotNull())
-        .withColumn("h", F.upper(strip_space(F.col("text"))))
-    )
-    w = Window.partitionBy("workbook", "sheet", "h").orderBy("col_idx")
-    k = F.row_number().over(w)
-    return h.select(
-        "workbook",
-        "sheet",
-        "col_idx",
-        F.when(k == 1, F.col("h")).otherwise(F.concat(F.col("h"), F.lit("_"), k.cast("string"))).alias("header"),
-    )
+    return _asset_headers(_asset_rows(cells)).select("workbook", "sheet", F.inline("headers"))
 
 
 def asset_values(cells: DataFrame) -> DataFrame:
-    """Typed asset rows below each header: one row per dated row and named column.
+    """Dated rows below each header, with ``values``: the name and number of each named column.
 
     Keeps ``sheet`` so that callers can tell apart two sheets of the same fund.
     """
-    cells = cells.filter(F.col("workbook").startswith(ASSET_WORKBOOK_PREFIX))
-    # One row per sheet; adaptive execution broadcasts it when small and splits large sheets otherwise.
-    heads = asset_header_rows(cells)
-    names = dedupe_headers(cells).filter(F.col("col_idx") != 0)
-    body = cells.join(heads, ["workbook", "sheet"]).filter(F.col("row_idx") > F.col("header_row"))
-    dates = (
-        body.filter(F.col("col_idx") == 0)
-        .select("workbook", "sheet", "row_idx", month_start(sheet_date(F.col("text"))).alias("month"))
-        .filter(F.col("month").isNotNull())
+    rows = _asset_rows(cells)
+    # Names by column index, null where a column has none; column 0 holds the dates.
+    last = F.array_max(F.transform("headers", lambda h: h["col_idx"]))
+    names = F.transform(
+        F.sequence(F.lit(0), last),
+        lambda i: F.when(i > 0, F.get(F.filter("headers", lambda h: h["col_idx"] == i), F.lit(0))["header"]),
+    )
+    heads = _asset_headers(rows).select("workbook", "sheet", "header_row", names.alias("names"))
+    values = F.transform(
+        F.filter("cells", lambda c: F.get("names", c["col_idx"]).isNotNull()),
+        lambda c: F.struct(
+            F.get("names", c["col_idx"]).alias("column_name"), plain_decimal(c["text"], SIGNED_DECIMAL).alias("value")
+        ),
     )
-    vals = body.filter(F.col("col_idx") != 0).select("workbook", "sheet", "row_idx", "col_idx", "text")
     return (
-        vals.join(dates, ["workbook", "sheet", "row_idx"])
-        .join(names, ["workbook", "sheet", "col_idx"])
-        .select(
-            "workbook",
-            "sheet",
-            F.substring(F.col("sheet"), -1, 1).alias("fund"),
-            "row_idx",
-            "month",
-            F.col("header").alias("column_name"),
-            plain_decimal(F.col("text"), SIGNED_DECIMAL).alias("value"),
-        )
+        rows.withColumn("month", month_start(sheet_date(F.col("label"))))
+        .filter(F.col("month").isNotNull())
+        .join(heads, ["workbook", "sheet"])
+        .filter(F.col("row_idx") > F.col("header_row"))
+        .select("workbook", "sheet", F.substring("sheet", -1, 1).alias("fund"), "row_idx", "month", values.alias("values"))
+        .filter(F.size("values") > 0)
     )
 
 
 def read_asset_sheets(cells: DataFrame) -> DataFrame:
-    return asset_values(cells).select("workbook", "fund", "row_idx", "month", "column_name", "value")
-
-
-def first_rows(values: DataFrame) -> DataFrame:
-    """Only the first row (lowest row, then sheet) of each (workbook, fund, month)."""
-    first = values.groupBy("workbook", "fund", "month").agg(
-        F.min(F.struct("row_idx", "sheet")).alias("r")
-    ).select("workbook", "fund", "month", F.col("r.row_idx").alias("row_idx"), F.col("r.sheet").alias("sheet"))
-    return values.join(first, ["workbook", "fund", "month", "row_idx", "sheet"])
+    """One row per dated row and named column of each asset sheet."""
+    return asset_values(cells).select("workbook", "fund", "row_idx", "month", F.inline("values"))
 
 
 # Reference SQL (DuckDB) for the date rule and the return sheet reader.

@@ -53,6 +53,12 @@ def test_scan_reads_only_needed_columns(spark, tables):
     assert schemas and all("content" not in s for s in schemas), schemas
 
 
+def test_asset_report_reads_the_cells_twice_at_most(spark, tables):
+    plan = _plan(Q.asset_report(spark, tables))
+    scans = re.findall(r"FileScan parquet .*sheet_cells", plan)
+    assert 1 <= len(scans) <= 2, plan
+
+
 def test_dataset_filter_reaches_the_scan(spark, tables):
     plan = _plan(chosen_grids(read_table(spark, tables, "payloads"), ("eeff",)))
     assert "EqualTo(dataset,eeff)" in plan or "In(dataset, [eeff])" in plan, plan
