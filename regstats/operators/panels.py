@@ -233,3 +233,27 @@ def unpivot_wide(wide: DataFrame, id_cols=("period", "instrument")) -> DataFrame
     """Wide panel back to long (label and period as identifiers, nulls kept)."""
     values = [F.col(f"`{c.replace('`', '``')}`") for c in wide.columns if c not in id_cols]
     return wide.unpivot(list(id_cols), values, "column", "value")
+
+
+def holdings_growth(panel: DataFrame) -> DataFrame:
+    """A long panel with each cell's value twelve months earlier and the growth since, in percent.
+
+    Cells match by table name, instrument, agent and metric. Repeats match in order: the
+    second row of an instrument with the second one of the earlier table, and likewise
+    for columns. A period that is no month has no earlier value.
+    """
+    row = Window.partitionBy("dataset", "period", "table_name", "instrument").orderBy("row_idx")
+    col = Window.partitionBy("dataset", "period", "table_name", "agent", "metric").orderBy("col_idx")
+    is_month = F.col("period").rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
+    placed = panel.withColumns({"row_no": F.dense_rank().over(row), "col_no": F.dense_rank().over(col)})
+    # A year on from YYYYMM is the number plus 100.
+    now = placed.withColumn("month", F.when(is_month, F.col("period").cast("int")))
+    keys = ["dataset", "table_name", "instrument", "agent", "metric", "row_no", "col_no"]
+    earlier = placed.filter(is_month).select(
+        (F.col("period").cast("int") + 100).alias("_month"), *[F.col(k).alias(f"_{k}") for k in keys], F.col("value").alias("prior")
+    )
+    same = F.col("month") == F.col("_month")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    growth = F.when(F.col("prior") > 0, 100 * (F.col("value") / F.col("prior") - 1))
+    return now.join(earlier, same, "left").select(*panel.columns, "prior", growth.alias("growth_pct"))

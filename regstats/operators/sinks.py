@@ -6,13 +6,13 @@ overwrite, so rerunning a slice of periods rewrites exactly those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstats.functions.numbers import rewrite_number_tokens
 from regstats.operators.panels import grid_cells
-from regstats.operators.responses import raw_archive_rows
-from regstats.sources.archives import unzip_members, zip_payloads
+from regstats.operators.responses import classify_responses, raw_archive_rows
+from regstats.sources.archives import latest_archive_members, unzip_members, zip_payloads
 
 BOM = "\ufeff"
 
@@ -101,6 +101,32 @@ def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
         _overwrite(panel, path, ["period"])
 
 
+#: Columns of an exported fund panel, by the names that its readers expect.
+EXPORT_COLUMNS = {"period": "PERIODO", "instrument": "TipoInstrumento", "fund": "fondo", "metric": "metrica", "value": "valor"}
+#: Stands for null when an export is read, so that an empty text in quotes stays a text.
+_NO_FIELD = "\u0000"
+
+
+def export_fund_panel(panel: DataFrame, path: str) -> None:
+    """A fund panel as CSV files by month, for tools that read files; a rerun replaces only its months."""
+    columns = [F.col(own).alias(exported) for own, exported in EXPORT_COLUMNS.items()]
+    (
+        _balanced(panel.select(F.col("period").alias("month"), *columns), ["month"])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
+
+
+def read_fund_panel(spark: SparkSession, path: str) -> DataFrame:
+    """An exported fund panel with its own column names, every text as it was."""
+    schema = ", ".join(f"{name} {'double' if name == 'valor' else 'string'}" for name in EXPORT_COLUMNS.values())
+    stored = spark.read.schema(f"{schema}, month string").options(header=True, escape='"', multiLine=True, nullValue=_NO_FIELD).csv(path)
+    return stored.select(*[F.col(exported).alias(own) for own, exported in EXPORT_COLUMNS.items()])
+
+
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """One compact JSON list per dataset, as a text file under dataset=<name>."""
     (
@@ -112,6 +138,29 @@ def write_catalog(catalog: DataFrame, path: str) -> None:
     )
 
 
+def read_written_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogs that :func:`write_catalog` wrote: dataset, names in file order and the text."""
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.regexp_extract("_metadata.file_path", "/dataset=([^/]*)/", 1).alias("dataset"),
+        F.regexp_replace("value", "\n$", "").alias("json"),
+    ).select("dataset", F.from_json("json", "array<string>").alias("names"), "json")
+
+
+def write_latest_members(payloads: DataFrame, path: str) -> DataFrame:
+    """Stores the members of each day's or month's latest readable archive, bytes unchanged.
+
+    Returns what is stored under ``path``, with sizes and digests. A rerun replaces all
+    members of exactly the datasets and periods it covers.
+    """
+    usable = classify_responses(payloads).filter(F.col("outcome") == "ok").select("doc_id")
+    members = latest_archive_members(zip_payloads(payloads).join(usable, "doc_id", "left_semi"))
+    _overwrite(members, path, ["dataset", "period"])
+    return payloads.sparkSession.read.schema(members.schema).parquet(path).select(
+        "dataset", "period", "member", "doc_id", F.octet_length("data").cast("long").alias("size"), F.sha2("data", 256).alias("sha256")
+    )
+
+
 def write_archive_members(payloads: DataFrame, path: str) -> DataFrame:
     """Safe ZIP members with their bytes, stored beside their dataset and period."""
     archives = zip_payloads(payloads)

@@ -161,6 +161,18 @@ def positional_to_long(spark: SparkSession, d: str) -> DataFrame:
     return P.positional_to_long(_grids(spark, d, ("carteras_agregadas",)))
 
 
+def write_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """The fund holdings panel exported as CSV by month, as read back from the files."""
+    path = to or scratch_folder(spark, "fund_panel_csv")
+    SK.export_fund_panel(positional_to_long(spark, d), path)
+    return SK.read_fund_panel(spark, path)
+
+
+def holdings_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Aggregate-portfolio holdings with their value a year earlier and the growth since."""
+    return P.holdings_growth(P.long_panel(_grids(spark, d, ("carteras_agregadas",))).select(*P.PANEL_COLUMNS))
+
+
 # ---- links -----------------------------------------------------------------
 
 
@@ -398,9 +410,18 @@ def missing_tables(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: s
     return AU.missing_tables(integrity_audit(spark, d, years, as_of), names, _stored(spark, d))
 
 
-def build_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD) -> DataFrame:
-    """Sorted non-empty stored CSV names of one month per dataset, with JSON text."""
-    return AU.build_catalog(_stored(spark, d), model_period)
+def build_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD, to: str | None = None) -> DataFrame:
+    """Sorted non-empty stored CSV names of one month per dataset, also written as JSON files."""
+    catalog = _once(spark, AU.build_catalog(_stored(spark, d), model_period))
+    SK.write_catalog(catalog, to or scratch_folder(spark, "catalog"))
+    return catalog
+
+
+def write_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD, to: str | None = None) -> DataFrame:
+    """The JSON file of each dataset's catalog, as read back after writing."""
+    path = to or scratch_folder(spark, "catalog")
+    SK.write_catalog(AU.build_catalog(_stored(spark, d), model_period), path)
+    return SK.read_written_catalog(spark, path)
 
 
 # ---- responses and archives ------------------------------------------------
@@ -417,6 +438,11 @@ def unzip_members(spark: SparkSession, d: str, to: str | None = None) -> DataFra
     return _unzip(zip_payloads(_payloads(spark, d)), keep=("doc_id",))
 
 
+def archive_members_written(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Members of the latest readable ZIP of each dataset and period, as read back from their store."""
+    return SK.write_latest_members(_payloads(spark, d), to or scratch_folder(spark, "latest_members"))
+
+
 def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Expected items per dataset and period by outcome."""
     return RS.ingest_coverage(_payloads(spark, d), _requests(spark, d))

@@ -68,6 +68,11 @@ def _members_with_bytes(content):
     return zip_member_records(content, True)
 
 
+def _last_members_with_bytes(content):
+    """As ``_members_with_bytes``, with the last member of each name only."""
+    return list({record[0]: record for record in zip_member_records(content, True)}.values())
+
+
 def unzip_members(archives: DataFrame, keep=("doc_id",), with_bytes: bool = False) -> DataFrame:
     """One row per safe member of each archive (``keep`` columns copied)."""
     fields = list(MEMBER_FIELDS)
@@ -75,3 +80,21 @@ def unzip_members(archives: DataFrame, keep=("doc_id",), with_bytes: bool = Fals
         fields.append(T.StructField("data", T.BinaryType()))
         return explode_rows(archives, _members_with_bytes, ["content"], list(keep), fields)
     return explode_rows(archives, _members, ["content"], list(keep), fields)
+
+
+def latest_archive_members(archives: DataFrame) -> DataFrame:
+    """Members, with their bytes, of the last fetched readable archive of each dataset and period.
+
+    Ties go to the smallest ``doc_id``; of members with one name, the archive's last counts.
+    """
+    readable = unzip_members(archives, keep=("doc_id", "dataset", "period", "fetched_at")).filter(F.col("error").isNull())
+    latest = (
+        readable.groupBy("dataset", "period", "fetched_at")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("dataset", "period")
+        .agg(F.max_by("doc_id", "fetched_at").alias("doc_id"))
+    )
+    chosen = archives.join(latest.select("doc_id"), "doc_id", "left_semi")
+    fields = [*MEMBER_FIELDS, T.StructField("data", T.BinaryType())]
+    members = explode_rows(chosen, _last_members_with_bytes, ["content"], ["doc_id", "dataset", "period"], fields)
+    return members.select("dataset", "period", "member", "doc_id", "data")

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import os
+import warnings
+import zipfile
 
 from pyspark.sql import functions as F
 
 from regstats.operators import audit as AU
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
-from regstats.operators.sinks import table_csv_text, write_catalog, write_panel, write_table_csvs
+from regstats.operators.sinks import (
+    export_fund_panel,
+    read_fund_panel,
+    read_written_catalog,
+    table_csv_text,
+    write_catalog,
+    write_latest_members,
+    write_panel,
+    write_table_csvs,
+)
 from regstats.sources.csv_tables import read_table_csvs
 from regstats.functions.numbers import plain_decimal
 from tests.fixtures import payload, payloads_df, table_page
@@ -105,3 +117,68 @@ def test_panel_csv_round_trip(spark, scratch):
     write_panel(panel, path, fmt="csv")
     back = read_panel_csv(spark, path).select(*panel.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_fund_panel_export_keeps_every_text(spark, scratch):
+    path = os.path.join(scratch, "export")
+    schema = "period string, instrument string, fund string, metric string, value double"
+    odd = [' a, "b"\nc ', "", None, "ñ", "ñ"]
+    rows = [("202401", text, "A", "PCT", 0.1 + i) for i, text in enumerate(odd)] + [("202402", "x", "B", "MMUSD", 12345678.9)]
+    export_fund_panel(spark.createDataFrame(rows, schema), path)
+    assert sorted(map(tuple, read_fund_panel(spark, path).collect()), key=str) == sorted(rows, key=str)
+    export_fund_panel(spark.createDataFrame([("202402", "y", "B", "PCT", 1.0)], schema), path)
+    assert read_fund_panel(spark, path).filter("period = '202402'").collect() == [("202402", "y", "B", "PCT", 1.0)]
+    assert read_fund_panel(spark, path).count() == 6
+
+
+def test_catalog_files_read_back(spark, scratch):
+    path = os.path.join(scratch, "catalog_files")
+    write_catalog(spark.createDataFrame([("eeff", '["a","ñ"]')], "dataset string, json string"), path)
+    assert read_written_catalog(spark, path).collect() == [("eeff", ["a", "ñ"], '["a","ñ"]')]
+    none = os.path.join(scratch, "no_catalog_files")
+    write_catalog(spark.createDataFrame([], "dataset string, json string"), none)
+    assert read_written_catalog(spark, none).collect() == []
+
+
+def _zip(*members) -> bytes:
+    out = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(out, "w") as archive:
+        warnings.simplefilter("ignore")  # a repeated name is meant
+        for name, data in members:
+            archive.writestr(name, data)
+    return out.getvalue()
+
+
+def test_latest_readable_archive_is_stored(spark, scratch):
+    def row(doc_id, hour, content, period="20240102"):
+        return payload(
+            doc_id, dataset="precios_if", period=period, link_idx=None, content=content,
+            content_type="application/zip", fetched_at=dt.datetime(2024, 1, 2, hour),
+        )
+
+    path = os.path.join(scratch, "members")
+    landed = [
+        row("a", 1, _zip(("old.txt", b"1"))),
+        row("b", 2, _zip(("new.txt", b"first"), ("new.txt", b"last"), ("../out", b"x"))),
+        row("c", 3, b"PK not an archive"),  # made up: cut off while fetching
+        row("d", 1, _zip(("other.txt", b"")), "20240103"),
+    ]
+    got = {(r["period"], r["member"], r["doc_id"], r["size"]) for r in write_latest_members(payloads_df(spark, landed), path).collect()}
+    assert got == {("20240102", "new.txt", "b", 4), ("20240103", "other.txt", "d", 0)}
+    again = write_latest_members(payloads_df(spark, [row("e", 5, _zip(("x", b"12")))]), path)
+    assert {(r["period"], r["member"], r["size"]) for r in again.collect()} == {("20240102", "x", 2), ("20240103", "other.txt", 0)}
+
+
+def test_holdings_growth_matches_repeats_in_order(spark):
+    rows = [
+        ("d", "202312", "t", 2, 1, "A", "PCT", "x", 10.0),
+        ("d", "202312", "t", 5, 1, "A", "PCT", "x", 0.0),
+        ("d", "202412", "t", 3, 1, "A", "PCT", "x", 15.0),
+        ("d", "202412", "t", 4, 1, "A", "PCT", "x", 1.0),
+        ("d", "202412", "t", 4, 2, None, "PCT", "x", 1.0),
+        ("d", "2024", "t", 4, 1, "A", "PCT", "x", 1.0),
+    ]
+    found = P.holdings_growth(spark.createDataFrame(rows, PANEL_SCHEMA)).collect()
+    got = {(r["period"], r["row_idx"], r["col_idx"]): (r["prior"], r["growth_pct"]) for r in found}
+    assert len(found) == 6 and got[("202412", 3, 1)] == (10.0, 50.0) and got[("202412", 4, 1)] == (0.0, None)
+    assert got[("202412", 4, 2)] == got[("2024", 4, 1)] == got[("202312", 2, 1)] == (None, None)
