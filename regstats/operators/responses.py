@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regstats.functions.dates import epoch_micros
+from regstats.functions.text import clean_mojibake, decode_content
 from regstats.operators import tables as TB
 from regstats.operators.calendars import partition_plan, weekday_key
-from regstats.operators.links import extract_links, select_table_links
+from regstats.operators.links import extract_links, latest_index_pages, select_table_links
 from regstats.sources.archives import BAD_ZIP, ZIP_DATASETS, unzip_members, zip_payloads
 from regstats.sources.pages import HTML_DATASETS
 
@@ -151,6 +152,42 @@ def unit_value_archive(payloads: DataFrame) -> DataFrame:
     )
 
 
+def refetch_list(payloads: DataFrame) -> DataFrame:
+    """Published tables without a usable page, with their address and what the last fetch gave.
+
+    A month's tables are the links of its latest index page; an address that stands there
+    twice is one table, at its first position.
+    """
+    index = payloads.join(latest_index_pages(payloads).select("doc_id"), "doc_id", "left_semi")
+    published = (
+        select_table_links(extract_links(index))
+        .groupBy("dataset", "period", F.col("abs_url").alias("url"))
+        .agg(F.min("rank").alias("position"))
+    )
+    checked = TB.page_checks(payloads)
+    place = ["dataset", "period", "position"]
+    done = TB.first_valid_attempt(checked).select("dataset", "period", F.col("link_idx").alias("position"))
+    result = outcome(F.col("dataset"), F.col("status"), F.col("content_type"), F.col("content"))
+    failure = F.when(result != "ok", result).otherwise(F.col("reason"))
+    tried = checked.groupBy("dataset", "period", F.col("link_idx").alias("position")).agg(
+        F.count_distinct("doc_id").alias("attempts"),
+        F.min_by(F.struct(failure.alias("reason")), F.struct(-epoch_micros(F.col("fetched_at")), F.col("doc_id"))).alias("last"),
+    )
+    return published.join(done, place, "left_anti").join(tried, place, "left").select(
+        *place,
+        "url",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.when(F.col("attempts").isNull(), F.lit("missing")).otherwise(F.col("last.reason")).alias("reason"),
+    )
+
+
+def unit_value_texts(payloads: DataFrame) -> DataFrame:
+    """The decoded text of the latest unit-value export of each year and fund."""
+    text, _encoding = decode_content(F.col("content"), F.col("charset"))
+    texts = payloads.filter(F.col("dataset") == "valores_cuota").dropDuplicates(["doc_id"]).select("doc_id", clean_mojibake(text).alias("text"))
+    return unit_value_archive(payloads).select("year", "fund", "doc_id").join(texts, "doc_id").select("year", "fund", "text")
+
+
 def quarantine_report(payloads: DataFrame) -> DataFrame:
     """Every non-index response that yields no table or archive, with the first reason."""
     cls = classify_responses(payloads)

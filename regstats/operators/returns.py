@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regstats.functions.numbers import nan_to_null
+from regstats.functions.dates import month_start, sheet_date
+from regstats.functions.numbers import locale_number, nan_to_null, strip_space
 
 SERIES = ["workbook", "fund"]
 DEFAULT_LO = dt.date(2002, 9, 1)
@@ -151,6 +152,42 @@ def risk_summary(returns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
     )
 
 
+UNIT_VALUE = " Valor Cuota"
+
+
+def unit_value_returns(exports: DataFrame) -> DataFrame:
+    """Monthly return of each fund and manager from yearly exports (``year``, ``fund``, ``text``).
+
+    A month counts with its last day that has a unit value. Lines without a date of the
+    export's year are skipped; of lines with one date, the last counts.
+    """
+    lines = exports.withColumn("lines", F.split("text", "\r?\n")).select(
+        "year", "fund", F.split(F.col("lines")[0], ";").alias("names"), F.posexplode("lines").alias("line_no", "line")
+    )
+    fields = F.split("line", ";")
+    day = F.when(fields[0].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), sheet_date(fields[0]))
+    days = (
+        lines.withColumn("day", day)
+        .filter(F.year("day") == F.col("year").try_cast("int"))
+        .groupBy("fund", "day")
+        .agg(F.max_by(F.struct("names", fields.alias("fields")), "line_no").alias("x"))
+    )
+    cells = days.select("fund", "day", F.inline(F.arrays_zip(F.col("x.names").alias("name"), F.col("x.fields").alias("field"))))
+    values = cells.filter(F.col("name").endswith(UNIT_VALUE)).select(
+        "fund", strip_space(F.replace("name", F.lit(UNIT_VALUE), F.lit(""))).alias("manager"), "day", locale_number(F.col("field")).alias("unit_value")
+    )
+    months = (
+        values.filter(F.col("unit_value").isNotNull())
+        .groupBy("fund", "manager", month_start(F.col("day")).alias("month"))
+        .agg(F.max("day").alias("day"), F.max_by("unit_value", "day").alias("unit_value"))
+    )
+    series = Window.partitionBy("fund", "manager").orderBy("month")
+    before = F.when(F.lag("month").over(series) == F.add_months("month", -1), F.lag("unit_value").over(series))
+    return months.withColumn("before", before).select(
+        "fund", "manager", "month", "day", "unit_value", F.when(F.col("before") > 0, 100 * (F.col("unit_value") / F.col("before") - 1)).alias("return_pct")
+    )
+
+
 # Reference SQL (DuckDB) for the compounding jobs over the default date range.
 def _returns_cte() -> str:
     from regstats.sources.sheets import MONTHLY_RETURNS_SQL

@@ -469,6 +469,16 @@ def unit_value_archive(spark: SparkSession, d: str, to: str | None = None) -> Da
     return chosen
 
 
+def unit_value_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly return of every fund and manager from the daily unit values."""
+    return R.unit_value_returns(RS.unit_value_texts(_payloads(spark, d)))
+
+
+def refetch_list(spark: SparkSession, d: str) -> DataFrame:
+    """Published tables that have no usable page yet, to be fetched again."""
+    return RS.refetch_list(_payloads(spark, d))
+
+
 def quarantine_report(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Responses that yield no table or archive, with the first reason; they are stored apart."""
     report = _once(spark, RS.quarantine_report(_payloads(spark, d)))

@@ -81,3 +81,23 @@ def test_return_sheet_reader(spark):
     assert got[("A", dt.date(2002, 9, 1))] == (4, 1.5)
     assert got[("B", dt.date(2002, 9, 1))] == (4, None)
     assert got[("A", dt.date(2002, 10, 1))] == (5, None)
+
+
+def test_unit_value_returns_by_month(spark):
+    def export(year, *lines):
+        return (year, "A", "\n".join(["Fecha;Uno Valor Cuota;Uno Valor Patrimonio;Dos Valor Cuota", *lines]))
+
+    rows = [
+        export("2023", "2023-12-30;1.000,00;5;7", "2023-12-31;;5;8", "2024-01-01;9;9;9", "no date;1;1;1", ""),
+        export("2024", "2024-01-31;1.100,00;5;-", "2024-01-31;1.200,00;5;", "2024-02-30;1;1;1", "2024-03-01;1.300,00;5;10"),
+        ("2022", "B", None),
+    ]
+    found = R.unit_value_returns(spark.createDataFrame(rows, "year string, fund string, text string")).collect()
+    got = {(r["manager"], str(r["month"])): (str(r["day"]), r["unit_value"], r["return_pct"]) for r in found}
+    assert got == {
+        ("Uno", "2023-12-01"): ("2023-12-30", 1000.0, None),
+        ("Uno", "2024-01-01"): ("2024-01-31", 1200.0, pytest.approx(20.0)),
+        ("Uno", "2024-03-01"): ("2024-03-01", 1300.0, None),
+        ("Dos", "2023-12-01"): ("2023-12-31", 8.0, None),
+        ("Dos", "2024-03-01"): ("2024-03-01", 10.0, None),
+    }
