@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from regstats.operators import responses as RS
+from regstats.operators.responses import refetch_list
 from regstats.operators.sinks import write_raw_archive
 from regstats.sources.archives import unzip_members, zip_payloads
-from tests.fixtures import payload, payloads_df, zip_bytes
+from tests.fixtures import payload, payloads_df, table_page, zip_bytes
 
 
 def test_safe_members_and_bad_zip(spark):
@@ -49,3 +51,17 @@ def test_raw_archive_rerun_replaces_only_its_periods(spark, scratch):
     assert rows[0]["sha256"] == hashlib.sha256(b"three").hexdigest()
     stored = {(r["doc_id"], bytes(r["content"])) for r in spark.read.parquet(path).collect()}
     assert stored == {("c", b"three"), ("b", b"two")}
+
+
+def test_refetch_list_names_tables_without_a_usable_page(spark):
+    links = "".join(f'<a title="Html" href="/x/genera_xsl_v2.0.php?p={n}">{n}</a>' for n in (1, 2, 2, 3))
+    early, late = dt.datetime(2020, 2, 1), dt.datetime(2020, 2, 2)
+    rows = [
+        payload("index", link_idx=None, url="https://site.example/index", content=links.encode()),
+        payload("good", link_idx=1, content=table_page()),
+        payload("down", link_idx=2, status=500, fetched_at=early),
+        payload("gone", link_idx=2, status=404, fetched_at=late),
+        payload("gone", link_idx=2, status=404, fetched_at=late),
+    ]
+    got = {(r["position"], r["url"][-3:], r["attempts"], r["reason"]) for r in refetch_list(payloads_df(spark, rows)).collect()}
+    assert got == {(2, "p=2", 2, "absent"), (4, "p=3", 0, "missing")}
