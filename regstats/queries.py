@@ -22,6 +22,7 @@ from regstats.operators import sinks as SK
 from regstats.operators import tables as TB
 from regstats.sources import sheets as S
 from regstats.sources.archives import unzip_members as _unzip, zip_payloads
+from regstats.sources.csv_tables import read_panel_files
 from regstats.sources.pages import decoded
 from regstats.sources.tables import ensure_checkpoint_dir, read_table, scratch_folder
 
@@ -168,6 +169,14 @@ def write_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame
     return SK.read_fund_panel(spark, path)
 
 
+def read_long_csv(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Stored panel files combined into one panel, written as a table; files that are no panel are listed beside it."""
+    path = to or scratch_folder(spark, "combined_panel")
+    rows = read_panel_files(read_table(spark, d, "panel_files"))
+    rows.withColumn("skipped", F.col("record").isNull()).write.partitionBy("skipped").parquet(path)
+    return spark.read.schema(f"{', '.join(f'{n} {t}' for n, t in rows.dtypes)}, skipped boolean").parquet(path).where("NOT skipped").drop("skipped")
+
+
 def holdings_growth(spark: SparkSession, d: str) -> DataFrame:
     """Aggregate-portfolio holdings with their value a year earlier and the growth since."""
     return P.holdings_growth(P.long_panel(_grids(spark, d, ("carteras_agregadas",))).select(*P.PANEL_COLUMNS))

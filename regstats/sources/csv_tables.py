@@ -12,8 +12,9 @@ import io
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from regstats.sources.pages import GRID_FIELDS, explode_rows
+from regstats.sources.pages import GRID_FIELDS, explode_rows, spread
 
 
 def csv_grid_records(content):
@@ -56,3 +57,37 @@ def read_table_csvs(spark: SparkSession, root: str, glob: str = "*.txt") -> Data
         .withColumn("doc_id", F.col("path"))
     )
     return explode_rows(files, csv_grid_records, ["content"], ["dataset", "period", "table_name", "doc_id"], GRID_FIELDS)
+
+
+#: Columns of stored panel files, by lower-case header, and their names here.
+PANEL_FILE_COLUMNS = {
+    "periodo": "period", "fondo": "fund", "afp": "manager", "metrica": "metric", "tipoinstrumento": "instrument", "valor": "value",
+}
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def panel_file_records(content):
+    """``(record, period, fund, ..., value)`` of each record after the header, all as text.
+
+    A file without a value column gives one row with null ``record``.
+    """
+    csv.field_size_limit(1 << 31)
+    text = bytes(content or b"").decode("utf-8-sig", "replace")
+    records = (r for r in csv.reader(io.StringIO(text, newline="")) if r)
+    header = [name.strip().lower() for name in next(records, [])]
+    if "valor" not in header:
+        return [(None,) * (1 + len(PANEL_FILE_COLUMNS))]
+    at = [header.index(name) if name in header else len(header) for name in PANEL_FILE_COLUMNS]
+    return [(n, *((r[i] or None) if i < min(len(r), len(header)) else None for i in at)) for n, r in enumerate(records, 1)]
+
+
+def read_panel_files(files: DataFrame) -> DataFrame:
+    """Stored long-panel files (``path``, ``content``) as one panel, a row for each record.
+
+    Columns are found by name in any order and case. A file that is no panel gives one row
+    with null ``record``, so that callers can report it.
+    """
+    fields = [T.StructField("record", T.IntegerType()), *(T.StructField(c, T.StringType()) for c in PANEL_FILE_COLUMNS.values())]
+    rows = explode_rows(spread(files.select("path", "content")), panel_file_records, ["content"], ["path"], fields)
+    number = F.when(F.col("value").rlike(_NUMBER), F.col("value").try_cast("double"))
+    return rows.select("path", "record", "period", "fund", "manager", "metric", "instrument", number.alias("value"))

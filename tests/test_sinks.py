@@ -25,7 +25,7 @@ from regstats.operators.sinks import (
     write_panel,
     write_table_csvs,
 )
-from regstats.sources.csv_tables import read_table_csvs
+from regstats.sources.csv_tables import read_panel_files, read_table_csvs
 from regstats.functions.numbers import plain_decimal
 from tests.fixtures import payload, payloads_df, table_page
 
@@ -182,3 +182,21 @@ def test_holdings_growth_matches_repeats_in_order(spark):
     got = {(r["period"], r["row_idx"], r["col_idx"]): (r["prior"], r["growth_pct"]) for r in found}
     assert len(found) == 6 and got[("202412", 3, 1)] == (10.0, 50.0) and got[("202412", 4, 1)] == (0.0, None)
     assert got[("202412", 4, 2)] == got[("2024", 4, 1)] == got[("202312", 2, 1)] == (None, None)
+
+
+def test_stored_panel_files_are_combined(spark):
+    files = [
+        ("a", '\ufeffvalor,PERIODO,TipoInstrumento\r\n1.2e-05,202401,"x, ""y""\nz"\r\n\r\n"1,5",202401,\r\n'.encode()),
+        ("b", b"PERIODO,FONDO,AFP,METRICA,TipoInstrumento,valor\n202402,A,UNO,PCT, t ,7\n202402,A"),
+        ("empty", b""),
+        ("page", b"<html>made up: a saved error page</html>"),
+    ]
+    got = sorted(map(tuple, read_panel_files(spark.createDataFrame(files, "path string, content binary")).collect()), key=str)
+    assert got == [
+        ("a", 1, "202401", None, None, None, 'x, "y"\nz', 1.2e-05),
+        ("a", 2, "202401", None, None, None, None, None),
+        ("b", 1, "202402", "A", "UNO", "PCT", " t ", 7.0),
+        ("b", 2, "202402", "A", None, None, None, None),
+        ("empty", *[None] * 7),
+        ("page", *[None] * 7),
+    ]
