@@ -7,7 +7,7 @@ repeat covers goes; the first occurrence stays. Windows are judged on the input.
 :mod:`regstats.llm.recompression` gives each window an anchor and a key that are equal
 wherever the window's words are equal. Windows with one anchor in one place travel as
 one row to the task that owns the anchor, which tells first occurrences from repeats
-by the keys. Only the marks of repeats travel back to the texts.
+by the keys: 64 bits besides the anchor, as one anchor may have millions of windows. Only the marks of repeats travel back to the texts.
 
 Defined results: a null text stays null and has no words; a row with a null id is
 returned as it is and takes no part; rows that repeat an id count as one text and come
@@ -49,9 +49,9 @@ def _blocks(ids, texts):
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Binary values that hold ``counts[i]`` 32-bit keys each."""
-    offsets = np.concatenate(([0], np.cumsum(counts * 4))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(keys.astype(np.uint32))])
+    """Binary values that hold ``counts[i]`` 64-bit keys each."""
+    offsets = np.concatenate(([0], np.cumsum(counts * 8))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
 
 
 def _anchor_rows(width: int):
@@ -87,7 +87,7 @@ def _anchor_rows(width: int):
                         pa.array(ids[new]),
                         pa.array(start[new].astype(np.int32)),
                         pa.array(np.where(known, count, 0).astype(np.int32)),
-                        _packed((key >> np.uint64(32))[np.repeat(~known, count)], np.where(known, 0, count)),
+                        _packed(key[np.repeat(~known, count)], np.where(known, 0, count)),
                     ],
                     ["anchor", "id", "start", "repeats", "keys"],
                 )
@@ -103,9 +103,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchor, ids, start, repeats = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
         keys = batch.column(4)
-        ends = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset : keys.offset + len(keys) + 1] // 4
+        ends = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset : keys.offset + len(keys) + 1] // 8
         count = np.diff(ends)
-        key = np.frombuffer(keys.buffers()[2] or b"", np.uint32)[ends[0] : ends[-1]]
+        key = np.frombuffer(keys.buffers()[2] or b"", np.uint64)[ends[0] : ends[-1]]
         row = np.repeat(np.arange(len(count)), count)
         place = start[row] + np.arange(len(row)) - np.repeat(ends[:-1] - ends[0], count)
         _, first, which = np.unique(mix(anchor[row].view(np.uint64)) + key, return_index=True, return_inverse=True)

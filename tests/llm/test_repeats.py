@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from regstats.llm import recompression, repeats
 
@@ -95,3 +96,11 @@ def test_white_space_between_kept_words_stays(spark):
     got = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got[2] == "kept\n\nalso\tkept \n"
     assert hashlib.sha256(got[1].encode()).digest() == hashlib.sha256(passage.encode()).digest()
+
+
+def test_different_windows_around_a_frequent_line_stay(spark):
+    """Hundreds of thousands of windows share one anchor; all of them differ."""
+    line = F.lit(" ".join(f"line{i}" for i in range(18)))
+    own = [F.concat(F.lit(f"{side}"), F.col("id")) for side in "abcdefgh"]
+    docs = spark.range(0, 60_000, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *own[:4], line, *own[4:]).alias("text"))
+    assert repeats.remove_repeats(docs).where("n_removed > 0").count() == 0
