@@ -9,6 +9,11 @@ wherever the window's words are equal. Windows with one anchor in one place trav
 one row to the task that owns the anchor, which tells first occurrences from repeats
 by the keys: 64 bits besides the anchor, as one anchor may have millions of windows. Only the marks of repeats travel back to the texts.
 
+An anchor with very many windows would outgrow its task. Such anchors are looked for in a
+share of the texts first; their windows travel one by one, each to the task that owns
+its anchor and key, and only the first of equal windows in a block of texts does. Which
+anchors are found decides where windows meet, not which of them are repeats.
+
 Defined results: a null text stays null and has no words; a row with a null id is
 returned as it is and takes no part; rows that repeat an id count as one text and come
 back alike; texts shorter than the window never change; an empty table gives an empty
@@ -31,6 +36,11 @@ from regstats.llm.recompression import mix, window_names
 
 #: Words that are named at once; bounds a task's memory, apart from a single longer text.
 BLOCK_WORDS = 300_000
+#: Different windows of one anchor, about, from which they travel one by one.
+HOT_WINDOWS = 20_000
+#: One of so many texts is read to find these anchors, and every text of more characters than ``LONG_TEXT``.
+HOT_SHARE = 64
+LONG_TEXT = 1_000_000
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
@@ -54,43 +64,73 @@ def _packed(keys: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
 
 
-def _anchor_rows(width: int):
-    """Texts to one row for each anchor in place: its windows' start, number and keys."""
+def _named_blocks(batches: Iterator[pa.RecordBatch], width: int):
+    """Id, start, anchor, place of the anchor and key of all windows, block by block, and which start earlier in it."""
+    for batch in batches:
+        for block in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            block = sorted((x for x in block if len(x[1]) >= width), key=lambda x: x[0])
+            if not block:
+                continue
+            sizes = np.array([len(words) for _, words in block])
+            begins = np.cumsum(sizes) - sizes
+            hashed = np.fromiter((xxh3_64_intdigest(w) for _, words in block for w in words), np.uint64, sizes.sum())
+            windows = sizes - width + 1
+            text = np.repeat(np.arange(len(block)), windows)
+            start = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+            anchor, place, key, _ = window_names(hashed, begins[text] + start, width)
+            ids = np.array([doc_id for doc_id, _ in block], np.int64)[text]
+            _, first, which = np.unique(mix(anchor) + key, return_index=True, return_inverse=True)
+            first = first[which]
+            yield text, ids, start, anchor, place, key, (ids[first] != ids) | (start[first] != start)
+
+
+def _anchor_counts(width: int):
+    """Texts to the number of different windows that each anchor has in a block."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, anchor, _, _, repeat in _named_blocks(batches, width):
+            found, n = np.unique(anchor[~repeat], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    return counts
+
+
+def _hot_anchors(texts: DataFrame, width: int) -> np.ndarray:
+    """Anchors with about ``HOT_WINDOWS`` different windows or more, sorted."""
+    long = F.char_length("text") > LONG_TEXT
+    some = texts.where((F.pmod(F.xxhash64("id"), F.lit(HOT_SHARE)) == 0) | long)
+    counts = some.mapInArrow(_anchor_counts(width), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * HOT_SHARE >= HOT_WINDOWS).select("anchor").collect()
+    return np.sort(np.array([r["anchor"] for r in found], np.int64).view(np.uint64))
+
+
+def _anchor_rows(width: int, hot: np.ndarray):
+    """Texts to one row for each anchor in place: its windows' start, number and keys.
+
+    Windows of the ``hot`` anchors have a row each, under a name made of anchor and key.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                block = sorted((x for x in block if len(x[1]) >= width), key=lambda x: x[0])
-                if not block:
-                    continue
-                sizes = np.array([len(words) for _, words in block])
-                begins = np.cumsum(sizes) - sizes
-                hashed = np.fromiter((xxh3_64_intdigest(w) for _, words in block for w in words), np.uint64, sizes.sum())
-                windows = sizes - width + 1
-                text = np.repeat(np.arange(len(block)), windows)
-                start = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-                anchor, place, key, _ = window_names(hashed, begins[text] + start, width)
-                ids = np.array([doc_id for doc_id, _ in block], np.int64)[text]
-
-                # Rows whose windows all start earlier in this block need no comparison elsewhere.
-                _, first, which = np.unique(mix(anchor) + key, return_index=True, return_inverse=True)
-                first = first[which]
-                repeat = (ids[first] != ids) | (start[first] != start)
-                new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (place[1:] != place[:-1]))))
-                count = np.diff(np.append(new, len(text)))
-                known = np.logical_and.reduceat(repeat, new)
-                # Spread evenly: their anchors may be very frequent.
-                spread = mix(ids[new].astype(np.uint64) ^ mix(start[new].astype(np.uint64)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.where(known, spread, anchor[new]).view(np.int64)),
-                        pa.array(ids[new]),
-                        pa.array(start[new].astype(np.int32)),
-                        pa.array(np.where(known, count, 0).astype(np.int32)),
-                        _packed(key[np.repeat(~known, count)], np.where(known, 0, count)),
-                    ],
-                    ["anchor", "id", "start", "repeats", "keys"],
-                )
+        for text, ids, start, anchor, place, key, repeat in _named_blocks(batches, width):
+            alone = np.isin(anchor, hot)
+            anchor = np.where(alone, mix(anchor ^ mix(key)), anchor)
+            # Neighbours that start earlier in this block share a row: it needs no comparison elsewhere.
+            apart = alone[1:] & ~(repeat[1:] & repeat[:-1])
+            new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (place[1:] != place[:-1]) | apart)))
+            count = np.diff(np.append(new, len(text)))
+            known = np.logical_and.reduceat(repeat, new)
+            # Spread evenly: their anchors may be very frequent.
+            spread = mix(ids[new].astype(np.uint64) ^ mix(start[new].astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.where(known, spread, anchor[new]).view(np.int64)),
+                    pa.array(ids[new]),
+                    pa.array(start[new].astype(np.int32)),
+                    pa.array(np.where(known, count, 0).astype(np.int32)),
+                    _packed(key[np.repeat(~known, count)], np.where(known, 0, count)),
+                ],
+                ["anchor", "id", "start", "repeats", "keys"],
+            )
 
     return rows
 
@@ -163,9 +203,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not 8 <= width <= 60:
         raise ValueError("width must be from 8 to 60 words")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = texts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
     spans = (
-        texts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
-        .mapInArrow(_anchor_rows(width), "anchor long, id long, start int, repeats int, keys binary")
+        texts.mapInArrow(_anchor_rows(width, _hot_anchors(texts, width)), "anchor long, id long, start int, repeats int, keys binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "start")
         .mapInArrow(_repeats, "id long, first int, last int")

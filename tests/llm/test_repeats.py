@@ -104,3 +104,20 @@ def test_different_windows_around_a_frequent_line_stay(spark):
     own = [F.concat(F.lit(f"{side}"), F.col("id")) for side in "abcdefgh"]
     docs = spark.range(0, 60_000, 1, 8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *own[:4], line, *own[4:]).alias("text"))
     assert repeats.remove_repeats(docs).where("n_removed > 0").count() == 0
+
+
+def test_windows_of_a_frequent_anchor_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_SHARE", 1)
+    monkeypatch.setattr(repeats, "HOT_WINDOWS", 30)
+    line = " ".join(f"line{i}" for i in range(18))
+    docs = [(i, f"a{i} b{i} {line} c{i} d{i}") for i in range(300)]
+    texts = spark.createDataFrame(docs, "id long, text string")
+    hot = repeats._hot_anchors(texts, 20)
+    assert len(hot)
+    rows = texts.mapInArrow(repeats._anchor_rows(20, hot), "anchor long, id long, start int, repeats int, keys binary")
+    assert rows.groupBy("anchor").count().agg(F.max("count")).first()[0] < 30
+
+    docs = made_up_texts() + [(1000 + i, text) for i, text in docs] + [(2000 + i, text) for i, text in docs[:9]]
+    expected = plain_removal(docs)
+    found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in found} == {i: x[:2] for i, x in expected.items()}
