@@ -27,10 +27,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps one row of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by a key of their own. A row without an id is kept if its group has
+    no row with one; of rows that repeat an id and a text, one is kept.
+    """
+    path = f"{scratch_folder(spark, 'rows')}/keyed"
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)  # the key must not change between reads
+    keyed = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(keyed, "row").select(F.col("id").alias("row"), "component")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = keyed.select("row", "doc_id").join(groups, "row").groupBy("component").agg(F.min(order).alias("first"))
+    return keyed.join(kept.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
