@@ -7,9 +7,9 @@ tuple. Texts that share words in another order therefore differ, unlike with pla
 MinHash. The likeness of two fingerprints is the share of bins with equal tuples among
 those that are not empty in both.
 
-Runs with equal words have equal hashes and are ordered by occurrence, so the smallest of
-a bin are the first occurrences of its smallest hash; a position in the low bits of the
-hash keeps both orders in one number and one sort.
+The hash of a run covers its words and how often they stood before in the text, so a
+text that repeats itself differs from a shorter one that does. A position in the low bits of
+the hash sorts runs with equal words by occurrence, to number them, and keeps text order.
 
 Defined results: null counts as empty; a text with fewer than ``WORDS`` words is one run;
 a text without words has an empty fingerprint, fully like another empty one and unlike
@@ -35,10 +35,27 @@ def order_minhash(text: Column) -> Column:
     """Array of ``BINS`` 32-bit tuple hashes (null where no run fell)."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")
 
-    def numbered(pairs: Column) -> Column:
-        return F.transform(
-            pairs, lambda h, i: F.shiftrightunsigned(h, 1).bitwiseAND(F.lit(_HASH)).bitwiseOR(i.cast("long"))
-        )
+    def number(h: Column, i: Column) -> Column:
+        return F.shiftrightunsigned(h, 1).bitwiseAND(F.lit(_HASH)).bitwiseOR(i.cast("long"))
+
+    def told_apart(ordered: Column) -> Column:
+        """Runs whose words stood before get a hash of words and occurrence."""
+
+        def opens(r: Column, i: Column) -> Column:
+            before = F.get(ordered, i - 1)
+            return F.when(before.isNull() | (before.bitwiseAND(F.lit(_HASH)) != r.bitwiseAND(F.lit(_HASH))), i)
+
+        def renamed(starts: Column) -> Column:
+            ends = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(ordered)))
+            before = F.flatten(F.zip_with(starts, ends, lambda a, b: F.sequence(F.lit(0), b - a - 1)))
+            runs = F.zip_with(
+                ordered,
+                before,
+                lambda r, n: F.when(n == 0, r).otherwise(number(F.xxhash64(r.bitwiseAND(F.lit(_HASH)), n), r.bitwiseAND(F.lit(_PLACE)))),
+            )
+            return F.when(F.size(starts) == F.size(ordered), ordered).otherwise(F.array_sort(runs))
+
+        return _once(F.filter(F.transform(ordered, opens), lambda i: i.isNotNull()), renamed)
 
     def runs(w: Column) -> Column:
         shifted = [F.slice(w, k + 1, F.size(w)).alias(f"w{k}") for k in range(WORDS)]
@@ -63,7 +80,7 @@ def order_minhash(text: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), one)
 
-    return _once(_once(_once(words, runs), lambda p: F.array_sort(numbered(p))), lambda o: _once(smallest(o), signature))
+    return _once(_once(_once(_once(words, runs), lambda p: F.array_sort(F.transform(p, number))), told_apart), lambda o: _once(smallest(o), signature))
 
 
 def _once(value: Column, use) -> Column:

@@ -45,3 +45,8 @@ def test_odd_texts(spark):
     near = compare(spark, [(None, ""), (None, "a"), ("a", "a"), ("a", " a\n"), ("a", "b"), ("a b", "b a"), ("x " * 5000, "x " * 5000)])
     assert [n for n, _ in near] == [1.0, 0.0, 1.0, 1.0, 0.0, 0.0, 1.0]
     assert near[0][1] and not near[1][1] and near[6][1]
+
+
+def test_repetitions_count(spark):
+    near = compare(spark, [("x y z " * 3, "x y z " * 1000), ("x y z " * 900, "x y z " * 1000), ("x y z " * 9, "x y z " * 9)])
+    assert near[0][0] < 0.2 and 0.5 < near[1][0] < 1 and near[2] == (1.0, True)
