@@ -6,4 +6,11 @@ parse, type, reshape, compound and audit that archive as DataFrame plans, so the
 same code runs on one laptop core or a large cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["queries"]
+
+# Functions that run on executors carry this package with them, so it need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from regstats.functions import pyudf
 from regstats.functions.text import clean_mojibake, decode_content, is_text_type
 from regstats.sources.htmlparse import first_table_grid
 from regstats.sources.htmlparse import page_links as _page_links
@@ -136,8 +135,6 @@ def explode_rows(
     arrow_schema = to_arrow_schema(schema)
     out_names = [f.name for f in out_fields]
     cols = list(dict.fromkeys(keep + args))
-    pyudf.ship_package()
-
     def run(batches):
         return _explode_batches(batches, fn, args, keep, out_names, arrow_schema)
 
