@@ -7,11 +7,13 @@ match or piece, in which texts are given by their digests.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstats.llm import (
+    hard_negatives,
     language_id,
     licenses,
     packing,
@@ -19,6 +21,8 @@ from regstats.llm import (
     repeats,
     sentencepiece_codec,
     simhash,
+    token_counts,
+    vector_codes,
     vector_search,
 )
 from regstats.sources.tables import read_table
@@ -99,3 +103,32 @@ def packed_documents(spark: SparkSession, d: str) -> DataFrame:
 def document_licences(spark: SparkSession, d: str) -> DataFrame:
     """Licences that every document names, with their places."""
     return licenses.scan_licences(read_table(spark, d, "documents").select("doc_id", "text")).select("doc_id", "licences")
+
+
+def hard_negative_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Hard negatives for each positive of every hundredth vector; every seventh vector is first moved to the next label."""
+    vectors = read_table(spark, d, "embeddings").select("vec_id", "embedding", "label")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("id") % 100 == 0)
+
+
+def document_token_counts(spark: SparkSession, d: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a training window."""
+    found = token_counts.count_tokens(read_table(spark, d, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+#: A table of up to this many labels is sent to every task.
+BROADCAST_LABELS = 100_000
+
+
+def compressed_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Code and error of every vector, the summed error of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(read_table(spark, d, "embeddings").select("vec_id", "embedding", "label"))
+    totals = coded.groupBy(F.col("label").alias("l")).agg(F.sum("error").alias("label_error"))
+    if totals.count() <= BROADCAST_LABELS:
+        totals = F.broadcast(totals)
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("l"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
