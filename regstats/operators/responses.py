@@ -10,8 +10,9 @@ from regstats.functions.text import clean_mojibake, decode_content
 from regstats.operators import tables as TB
 from regstats.operators.calendars import partition_plan, weekday_key
 from regstats.operators.links import extract_links, latest_index_pages, select_table_links
-from regstats.sources.archives import BAD_ZIP, ZIP_DATASETS, unzip_members, zip_payloads
+from regstats.sources.archives import BAD_ZIP, ZIP_DATASETS, extract_archives, unzip_members, zip_payloads
 from regstats.sources.pages import HTML_DATASETS
+from regstats.sources.tables import computed_once
 
 OUTCOMES = ("ok", "absent", "failed", "wrong_type", "parse_failed", "missing")
 
@@ -55,11 +56,6 @@ def bad_zip_docs(payloads: DataFrame) -> DataFrame:
     return members.filter(F.col("error") == BAD_ZIP).select("doc_id").distinct()
 
 
-def member_counts(payloads: DataFrame) -> DataFrame:
-    members = unzip_members(zip_payloads(payloads), keep=("doc_id",))
-    return members.groupBy("doc_id").agg(F.count("member").alias("members"))
-
-
 def with_parse_outcome(items: DataFrame, payloads: DataFrame) -> DataFrame:
     """Items with their latest payload's outcome; 'missing' without one, 'parse_failed'
     when the payload is ok but its archive or page is unusable."""
@@ -109,28 +105,45 @@ def _requested_periods(requests: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def price_archive_ingest(payloads: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per requested weekday: price-file key, outcome of its latest response and member count."""
-    days = _requested_periods(requests, "precios_if")
-    items = with_parse_outcome(days, payloads)
-    counts = member_counts(payloads)
+def _archive_ingest(payloads: DataFrame, requests: DataFrame, dataset: str, root: str, zip_path: Column, folder: Column) -> DataFrame:
+    """Requested periods with the outcome of their latest response, its archive stored and unpacked below ``root``.
+
+    The latest response is chosen before any archive is opened, and each is opened once.
+    Outcomes are counted in the log.
+    """
+    landed = payloads.where(F.col("dataset") == dataset)
+    latest = latest_payloads(landed).where("link_key = 0").select("period", "doc_id", "outcome")
+    wanted = _requested_periods(requests, dataset).select("period").join(latest, "period", "left")
+    contents = landed.where((F.col("status") == 200) & F.col("content").isNotNull()).dropDuplicates(["doc_id"]).select("doc_id", "content")
+    chosen = contents.join(wanted.where("doc_id IS NOT NULL"), "doc_id")
+    is_ok = F.col("outcome") == "ok"  # an archive sent as another type is looked into, but not kept
+    members = extract_archives(chosen, root, F.when(is_ok, folder), F.when(is_ok, zip_path))
+    opened = members.groupBy("doc_id").agg(F.count("member").alias("members"), F.bool_or(F.col("error") == BAD_ZIP).alias("bad"))
+    outcome_now = F.when(F.col("outcome").isNull(), "missing").when((F.col("outcome") == "ok") & F.col("bad"), "parse_failed").otherwise(F.col("outcome"))
+    result = wanted.join(opened, "doc_id", "left").select("period", outcome_now.alias("outcome"), F.coalesce("members", F.lit(0)).cast("bigint").alias("members"))
+    return computed_once(result, dataset, **{o: F.count_if(F.col("outcome") == o) for o in OUTCOMES})
+
+
+def price_archive_ingest(payloads: DataFrame, requests: DataFrame, root: str) -> DataFrame:
+    """Per requested weekday: price-file key, outcome of its latest response and member count.
+
+    Archives are kept as ``YYYY/MM/zip/pYYYYMMDD.zip``, and their members in ``YYYY/MM/txt/YYYYMMDD``.
+    """
+    month = F.concat_ws("/", F.substring("period", 1, 4), F.substring("period", 5, 2))
+    path = F.concat(month, F.lit("/zip/p"), "period", F.lit(".zip"))
+    days = _archive_ingest(payloads, requests, "precios_if", root, path, F.concat(month, F.lit("/txt/"), "period"))
     day = F.to_date(F.col("period"), "yyyyMMdd")
-    return items.join(counts, "doc_id", "left").select(
-        day.alias("day"),
-        weekday_key(day).alias("key"),
-        "outcome",
-        F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
-    )
+    return days.select(day.alias("day"), weekday_key(day).alias("key"), "outcome", "members")
 
 
-def balance_d1_ingest(payloads: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per requested balance-form month: outcome of its latest response and member count."""
-    months = _requested_periods(requests, "balance_d1")
-    items = with_parse_outcome(months, payloads)
-    counts = member_counts(payloads)
-    return items.join(counts, "doc_id", "left").select(
-        "period", "outcome", F.coalesce("members", F.lit(0)).cast("bigint").alias("members")
-    )
+def balance_d1_ingest(payloads: DataFrame, requests: DataFrame, root: str) -> DataFrame:
+    """Per requested balance-form month: outcome of its latest response and member count.
+
+    Archives are kept as ``YYYY/zip/YYYYMM.zip``, and their members in ``YYYY/csv/YYYYMM``.
+    """
+    year = F.substring("period", 1, 4)
+    path = F.concat(year, F.lit("/zip/"), "period", F.lit(".zip"))
+    return _archive_ingest(payloads, requests, "balance_d1", root, path, F.concat(year, F.lit("/csv/"), "period"))
 
 
 def unit_value_archive(payloads: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """Writers: raw archive, table CSVs, panels, catalogs, archive members and exports.
 
 Every writer partitions by the keys a rerun replaces and uses dynamic partition
-overwrite, so rerunning a slice of periods rewrites exactly those partitions.
+overwrite, so rerunning a slice of periods rewrites exactly those partitions. Spark
+leaves a partition alone that gets no rows. Writers that are told which periods a run
+covers empty those as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regstats.functions.numbers import rewrite_number_tokens
 from regstats.operators.panels import grid_cells
 from regstats.operators.responses import classify_responses, raw_archive_rows
-from regstats.sources.archives import latest_archive_members, unzip_members, zip_payloads
+from regstats.sources.archives import latest_archive_members, zip_payloads
 
 BOM = "\ufeff"
 
@@ -24,14 +29,50 @@ def _balanced(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
-def _overwrite(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
-    w = (
-        _balanced(df, keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-    )
-    getattr(w, fmt)(path)
+def _write_partitions(df: DataFrame, path: str, keys: list[str], fmt: str, **options) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options).partitionBy(*keys).format(fmt).save(path)
+
+
+def _overwrite(df: DataFrame, path: str, keys: list[str]) -> None:
+    _write_partitions(_balanced(df, keys), path, keys, "parquet")
+
+
+def _partition(value: str | None) -> str:
+    """A partition value as Spark writes it into a path."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"[\x00-\x1f\"#%'*/:=?\\\x7f{\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def write_covered(marked: DataFrame, path: str, keys: list[str], fmt: str = "parquet", **options) -> None:
+    """Writes the rows whose ``_row`` is true, and replaces the partitions of all rows.
+
+    The other rows only say that the run covers their partition. Which partitions are
+    covered, and which get rows, is noted during the write; a stored partition that is
+    covered and gets none is emptied.
+    """
+    spark, seen, key = marked.sparkSession, Observation(), F.struct(*keys)
+    # One row of no partition: Spark drops the notes of a plan that turns out to have no rows.
+    some = marked.unionByName(spark.range(1).select(F.lit(None).cast("boolean").alias("_row")), True)
+    covered = F.collect_set(F.when(F.col("_row").isNotNull(), key)).alias("covered")
+    noted = _balanced(some, keys).observe(seen, covered, F.collect_set(F.when(F.col("_row"), key)).alias("written"))
+    _write_partitions(noted.where("_row").drop("_row"), path, keys, fmt, **options)
+    sets = seen.get
+    for values in {tuple(r) for r in sets["covered"]} - {tuple(r) for r in sets["written"]}:
+        place = "/".join([path, *(f"{k}={_partition(v)}" for k, v in zip(keys, values))])
+        try:
+            spark.read.format("binaryFile").load(place)
+        except AnalysisException:  # nothing is stored there
+            continue
+        spark.createDataFrame([], marked.drop("_row", *keys).schema).write.mode("overwrite").options(**options).format(fmt).save(place)
+
+
+def _marked(rows: DataFrame, covered: DataFrame | None, key: str = "period") -> DataFrame:
+    """``rows``, and one more for each period of the run."""
+    marked = rows.withColumn("_row", F.lit(True))
+    if covered is None:
+        return marked
+    return marked.unionByName(covered.select(F.col("period").alias(key)).distinct().withColumn("_row", F.lit(False)), True)
 
 
 def write_raw_archive(payloads: DataFrame, path: str) -> DataFrame:
@@ -86,19 +127,12 @@ def write_table_csvs(grids: DataFrame, path: str) -> DataFrame:
     return text
 
 
-def write_panel(panel: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """A long panel partitioned by period; a rerun replaces only its periods."""
-    if fmt == "csv":
-        (
-            _balanced(panel, ["period"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("header", True)
-            .partitionBy("period")
-            .csv(path)
-        )
-    else:
-        _overwrite(panel, path, ["period"])
+def write_panel(panel: DataFrame, path: str, fmt: str = "parquet", covered: DataFrame | None = None) -> None:
+    """A long panel partitioned by period; a rerun replaces only its periods.
+
+    ``covered`` lists the periods of the run; those without rows are emptied.
+    """
+    write_covered(_marked(panel, covered), path, ["period"], fmt, **({"header": True} if fmt == "csv" else {}))
 
 
 #: Columns of an exported fund panel, by the names that its readers expect.
@@ -107,16 +141,16 @@ EXPORT_COLUMNS = {"period": "PERIODO", "instrument": "TipoInstrumento", "fund":
 _NO_FIELD = "\u0000"
 
 
-def export_fund_panel(panel: DataFrame, path: str) -> None:
-    """A fund panel as CSV files by month, for tools that read files; a rerun replaces only its months."""
+def export_fund_panel(panel: DataFrame, path: str, covered: DataFrame | None = None) -> None:
+    """A fund panel as CSV files by month, for tools that read files; a rerun replaces only its months.
+
+    ``covered`` lists the periods of the run; the files of those without rows are emptied.
+    """
     columns = [F.col(own).alias(exported) for own, exported in EXPORT_COLUMNS.items()]
-    (
-        _balanced(panel.select(F.col("period").alias("month"), *columns), ["month"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
+    rows = panel.select(F.col("period").alias("month"), *columns)
+    write_covered(
+        _marked(rows, covered, "month"), path, ["month"], "csv",
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
 
 
@@ -151,23 +185,19 @@ def write_latest_members(payloads: DataFrame, path: str) -> DataFrame:
     """Stores the members of each day's or month's latest readable archive, bytes unchanged.
 
     Returns what is stored under ``path``, with sizes and digests. A rerun replaces all
-    members of exactly the datasets and periods it covers.
+    members of exactly the datasets and periods it covers, also where the latest archive has none.
     """
     usable = classify_responses(payloads).filter(F.col("outcome") == "ok").select("doc_id")
     members = latest_archive_members(zip_payloads(payloads).join(usable, "doc_id", "left_semi"))
-    _overwrite(members, path, ["dataset", "period"])
-    return payloads.sparkSession.read.schema(members.schema).parquet(path).select(
-        "dataset", "period", "member", "doc_id", F.octet_length("data").cast("long").alias("size"), F.sha2("data", 256).alias("sha256")
-    )
+    write_covered(members.withColumn("_row", F.col("member").isNotNull()), path, ["dataset", "period"])
+    return payloads.sparkSession.read.schema(members.schema).parquet(path)
 
 
-def write_archive_members(payloads: DataFrame, path: str) -> DataFrame:
-    """Safe ZIP members with their bytes, stored beside their dataset and period."""
-    archives = zip_payloads(payloads)
-    members = unzip_members(archives, keep=("doc_id", "dataset", "period"), with_bytes=True)
-    good = members.filter(F.col("error").isNull())
-    _overwrite(good, path, ["dataset", "period"])
-    return members.drop("data")
+def member_digests(members: DataFrame) -> DataFrame:
+    """Stored members with their size and SHA-256."""
+    return members.select(
+        "dataset", "period", "member", "doc_id", F.octet_length("data").cast("long").alias("size"), F.sha2("data", 256).alias("sha256")
+    )
 
 
 def write_unit_values(payloads: DataFrame, chosen: DataFrame, path: str) -> None:

@@ -21,29 +21,23 @@ from regstats.operators import returns as R
 from regstats.operators import sinks as SK
 from regstats.operators import tables as TB
 from regstats.sources import sheets as S
-from regstats.sources.archives import unzip_members as _unzip, zip_payloads
+from regstats.sources.archives import extract_archives, zip_payloads
 from regstats.sources.csv_tables import read_panel_files
 from regstats.sources.pages import decoded
-from regstats.sources.tables import ensure_checkpoint_dir, read_table, scratch_folder
+from regstats.sources.tables import computed_once, read_table, scratch_folder
 
 
 def _payloads(spark, d):
     return read_table(spark, d, "payloads")
 
 
-def _stored_panel(spark, panel, name, to):
+def _stored_panel(spark, panel, name, to, covered=None):
     """The panel written by period (to a fresh folder unless one is named) and read back."""
     path = to or scratch_folder(spark, name)
-    SK.write_panel(panel, path)
+    SK.write_panel(panel, path, covered=covered)
     return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
 
 
-def _once(spark, rows):
-    """Rows that are both written and returned, computed once."""
-    ensure_checkpoint_dir(spark)
-    return rows.checkpoint()
-
-
 # ---- pages -----------------------------------------------------------------
 
 
@@ -165,7 +159,8 @@ def positional_to_long(spark: SparkSession, d: str) -> DataFrame:
 def write_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """The fund holdings panel exported as CSV by month, as read back from the files."""
     path = to or scratch_folder(spark, "fund_panel_csv")
-    SK.export_fund_panel(positional_to_long(spark, d), path)
+    months = _payloads(spark, d).where("dataset = 'carteras_agregadas'").select("period")
+    SK.export_fund_panel(positional_to_long(spark, d), path, months)
     return SK.read_fund_panel(spark, path)
 
 
@@ -421,7 +416,7 @@ def missing_tables(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: s
 
 def build_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD, to: str | None = None) -> DataFrame:
     """Sorted non-empty stored CSV names of one month per dataset, also written as JSON files."""
-    catalog = _once(spark, AU.build_catalog(_stored(spark, d), model_period))
+    catalog = computed_once(AU.build_catalog(_stored(spark, d), model_period))
     SK.write_catalog(catalog, to or scratch_folder(spark, "catalog"))
     return catalog
 
@@ -442,14 +437,15 @@ def classify_responses(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unzip_members(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
-    """Safe members of every landed ZIP, kept with their bytes, or a bad_zip row."""
-    SK.write_archive_members(_payloads(spark, d), to or scratch_folder(spark, "members"))
-    return _unzip(zip_payloads(_payloads(spark, d)), keep=("doc_id",))
+    """Safe members of every landed ZIP, written as files, or a bad_zip row."""
+    archives = zip_payloads(_payloads(spark, d))
+    folder = F.concat_ws("/", "dataset", "period", F.url_encode("doc_id"))
+    return computed_once(extract_archives(archives, to or scratch_folder(spark, "members"), folder))
 
 
 def archive_members_written(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Members of the latest readable ZIP of each dataset and period, as read back from their store."""
-    return SK.write_latest_members(_payloads(spark, d), to or scratch_folder(spark, "latest_members"))
+    return SK.member_digests(SK.write_latest_members(_payloads(spark, d), to or scratch_folder(spark, "latest_members")))
 
 
 def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
@@ -458,22 +454,18 @@ def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def price_archive_ingest(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
-    """Per requested weekday: price-file key, outcome and extracted members."""
-    landed = _payloads(spark, d).where(F.col("dataset") == "precios_if")
-    SK.write_archive_members(landed, to or scratch_folder(spark, "price_archive_ingest"))
-    return RS.price_archive_ingest(landed, _requests(spark, d))
+    """Per requested weekday: price-file key, outcome and extracted members; archives and members are stored as files."""
+    return RS.price_archive_ingest(_payloads(spark, d), _requests(spark, d), to or scratch_folder(spark, "price_archive_ingest"))
 
 
 def balance_d1_ingest(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
-    """Per requested balance-form month: outcome and extracted members."""
-    landed = _payloads(spark, d).where(F.col("dataset") == "balance_d1")
-    SK.write_archive_members(landed, to or scratch_folder(spark, "balance_d1_ingest"))
-    return RS.balance_d1_ingest(landed, _requests(spark, d))
+    """Per requested balance-form month: outcome and extracted members; archives and members are stored as files."""
+    return RS.balance_d1_ingest(_payloads(spark, d), _requests(spark, d), to or scratch_folder(spark, "balance_d1_ingest"))
 
 
 def unit_value_archive(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Latest yearly unit-value export per fund, its bytes kept unchanged."""
-    chosen = _once(spark, RS.unit_value_archive(_payloads(spark, d)))
+    chosen = computed_once(RS.unit_value_archive(_payloads(spark, d)))
     SK.write_unit_values(_payloads(spark, d), chosen, to or scratch_folder(spark, "unit_values"))
     return chosen
 
@@ -490,7 +482,7 @@ def refetch_list(spark: SparkSession, d: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Responses that yield no table or archive, with the first reason; they are stored apart."""
-    report = _once(spark, RS.quarantine_report(_payloads(spark, d)))
+    report = computed_once(RS.quarantine_report(_payloads(spark, d)))
     SK.write_quarantine(_payloads(spark, d), report, to or scratch_folder(spark, "quarantine"))
     return report
 

@@ -6,10 +6,13 @@ import hashlib
 import io
 import zipfile
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regstats.functions.dates import epoch_micros
+from regstats.sources.files import FileWriter, file_name
 from regstats.sources.pages import explode_rows, spread
 
 ZIP_DATASETS = ("precios_if", "balance_d1")
@@ -64,37 +67,64 @@ def _members(content):
     return zip_member_records(content, False)
 
 
-def _members_with_bytes(content):
-    return zip_member_records(content, True)
+def unzip_members(archives: DataFrame, keep=("doc_id",)) -> DataFrame:
+    """One row per safe member of each archive (``keep`` columns copied)."""
+    return explode_rows(archives, _members, ["content"], list(keep), MEMBER_FIELDS)
 
 
-def _last_members_with_bytes(content):
-    """As ``_members_with_bytes``, with the last member of each name only."""
-    return list({record[0]: record for record in zip_member_records(content, True)}.values())
+def extract_archives(archives: DataFrame, root: str, member_folder: Column, zip_path: Column | None = None) -> DataFrame:
+    """Opens each archive once: its safe members become files, and rows of ``doc_id``, name, size, digest and error.
 
+    Members go into ``member_folder`` and the archive itself to ``zip_path``, both below
+    ``root``; where these are null nothing is written. A member whose name stands twice is written
+    as its last occurrence.
+    """
+    writer = FileWriter(root)
 
-def unzip_members(archives: DataFrame, keep=("doc_id",), with_bytes: bool = False) -> DataFrame:
-    """One row per safe member of each archive (``keep`` columns copied)."""
-    fields = list(MEMBER_FIELDS)
-    if with_bytes:
-        fields.append(T.StructField("data", T.BinaryType()))
-        return explode_rows(archives, _members_with_bytes, ["content"], list(keep), fields)
-    return explode_rows(archives, _members, ["content"], list(keep), fields)
+    def extract(content, folder, path):
+        if path is not None:
+            writer.write(path, content)
+        records = zip_member_records(content, True)
+        for name, data in {r[0]: r[-1] for r in records if folder is not None and r[0] is not None}.items():
+            writer.write(f"{folder}/{file_name(name)}", data)
+        return [r[:-1] for r in records]
+
+    placed = archives.select("doc_id", "content", member_folder.alias("_folder"), (F.lit(None) if zip_path is None else zip_path).cast("string").alias("_path"))
+    return explode_rows(placed, extract, ["content", "_folder", "_path"], ["doc_id"], MEMBER_FIELDS)
+
+
+@F.pandas_udf(T.BooleanType())
+def _is_readable(contents: pd.Series) -> pd.Series:
+    return contents.map(lambda c: all(error is None for _, _, _, error in zip_member_records(c))).astype("boolean")
+
+
+def latest_archives(archives: DataFrame) -> DataFrame:
+    """The last fetched readable archive of each dataset and period (ties: smallest ``doc_id``).
+
+    Only periods with several archives need a look into them. An archive that stands alone
+    is returned unread, and may be unreadable.
+    """
+    period = ["dataset", "period"]
+    fetched = archives.select("doc_id", *period, "fetched_at")
+    several = fetched.groupBy(*period).count().where("count > 1").select(*period)
+    readable = archives.join(several, period, "left_semi").where(_is_readable("content")).select(*fetched.columns)
+    order = F.struct(-epoch_micros(F.col("fetched_at")), "doc_id")
+    chosen = readable.groupBy(*period).agg(F.min_by("doc_id", order).alias("doc_id")).select("doc_id")
+    alone = fetched.join(several, period, "left_anti").select("doc_id")
+    return archives.join(chosen.unionByName(alone), "doc_id", "left_semi")
+
+
+def _last_members(content):
+    """Members with their bytes, the last of each name; one record without a name for an archive that has none."""
+    records = {record[0]: record for record in zip_member_records(content, True)}
+    return list(records.values()) or [(None,) * 5]
 
 
 def latest_archive_members(archives: DataFrame) -> DataFrame:
     """Members, with their bytes, of the last fetched readable archive of each dataset and period.
 
-    Ties go to the smallest ``doc_id``; of members with one name, the archive's last counts.
+    An archive without members gives one row without a name: its period has nothing else.
     """
-    readable = unzip_members(archives, keep=("doc_id", "dataset", "period", "fetched_at")).filter(F.col("error").isNull())
-    latest = (
-        readable.groupBy("dataset", "period", "fetched_at")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("dataset", "period")
-        .agg(F.max_by("doc_id", "fetched_at").alias("doc_id"))
-    )
-    chosen = archives.join(latest.select("doc_id"), "doc_id", "left_semi")
     fields = [*MEMBER_FIELDS, T.StructField("data", T.BinaryType())]
-    members = explode_rows(chosen, _last_members_with_bytes, ["content"], ["doc_id", "dataset", "period"], fields)
-    return members.select("dataset", "period", "member", "doc_id", "data")
+    members = explode_rows(latest_archives(archives), _last_members, ["content"], ["doc_id", "dataset", "period"], fields)
+    return members.where("error IS NULL").select("dataset", "period", "member", "doc_id", "data")

@@ -1,8 +1,4 @@
-"""A stored archive folder listed as a table of files, and stored panels read back.
-
-The listing reads file metadata only (``binaryFile`` skips the bytes when the
-content column is not selected), so listing a large archive moves no file data.
-"""
+"""A stored archive folder listed as a table of files, and stored panels read back."""
 
 from __future__ import annotations
 
@@ -10,29 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regstats.sources.files import list_files
+
 # Both layouts in use: <dataset>/YYYY/<kind>/YYYYMM/<name>.<ext> and <dataset>/<kind>/YYYY/YYYYMM/<name>.<ext>.
-_YEAR_FIRST = r"/([^/]+)/[0-9]{4}/(csv|html)/([0-9]{6})/([^/]+)$"
-_KIND_FIRST = r"/([^/]+)/(csv|html)/[0-9]{4}/([0-9]{6})/([^/]+)$"
+_YEAR_FIRST = r"/([^/]+)/[0-9]{4}/(csv|html)/([0-9]{6})/([^/]+)\z"
+_KIND_FIRST = r"/([^/]+)/(csv|html)/[0-9]{4}/([0-9]{6})/([^/]+)\z"
 
 
-def scan_archive(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Files under ``root`` as rows of (path, dataset, period, name, ext, length, modified_at).
+def scan_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Files under ``root`` as rows of (path, dataset, kind, period, name, ext, length, modified_at).
 
-    The name is the file stem and the period its parent folder. Files outside
-    both layouts are left out; a missing folder gives an empty table. Zero-byte
-    files are not returned by the file source, so listings that must count them
-    come from a stored listing table instead.
+    The name is the file stem and the period its parent folder. Empty files count. Files
+    outside both layouts are left out; a missing folder gives an empty table.
     """
-    schema = "path string, dataset string, period string, name string, ext string, length bigint, modified_at timestamp"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    try:
-        files = reader.load(root).select("path", "length", F.col("modificationTime").alias("modified_at"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    files = list_files(spark, root)
     year_first = F.col("path").rlike(_YEAR_FIRST)
 
     def part(i: int):
@@ -44,11 +31,20 @@ def scan_archive(spark: SparkSession, root: str, glob: str | None = None) -> Dat
     return files.filter(year_first | F.col("path").rlike(_KIND_FIRST)).select(
         "path",
         part(1).alias("dataset"),
+        part(2).alias("kind"),
         part(3).alias("period"),
-        F.regexp_extract(file_name, r"^(.*)\.[^.]*$", 1).alias("name"),
-        F.lower(F.regexp_extract(file_name, r"\.([^.]*)$", 1)).alias("ext"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("modified_at").cast("timestamp").alias("modified_at"),
+        F.regexp_extract(file_name, r"^(.*)\.[^.]*\z", 1).alias("name"),
+        F.lower(F.regexp_extract(file_name, r"\.([^.]*)\z", 1)).alias("ext"),
+        "length",
+        "modified_at",
+    )
+
+
+def stored_table_names(files: DataFrame) -> DataFrame:
+    """Stored CSV tables of each dataset and month: how many files hold a name, and how many of them are empty."""
+    tables = files.where((F.col("kind") == "csv") & (F.col("ext") == "csv"))
+    return tables.groupBy("dataset", "period", "name").agg(
+        F.count("*").alias("files"), F.count_if(F.col("length") == 0).alias("empty_files")
     )
 
 

@@ -10,6 +10,7 @@ from regstats.operators import responses as RS
 from regstats.operators.responses import refetch_list
 from regstats.operators.sinks import write_raw_archive
 from regstats.sources.archives import unzip_members, zip_payloads
+from regstats.sources.files import list_files
 from tests.fixtures import payload, payloads_df, table_page, zip_bytes
 
 
@@ -65,3 +66,26 @@ def test_refetch_list_names_tables_without_a_usable_page(spark):
     ]
     got = {(r["position"], r["url"][-3:], r["attempts"], r["reason"]) for r in refetch_list(payloads_df(spark, rows)).collect()}
     assert got == {(2, "p=2", 2, "absent"), (4, "p=3", 0, "missing")}
+
+
+def test_archives_and_members_are_stored_as_files(spark, scratch, caplog):
+    def price(doc_id, period, content, **more):
+        return payload(doc_id, dataset="precios_if", period=period, link_idx=None, content_type="application/zip", content=content, **more)
+
+    rows = [
+        price("old", "20240102", zip_bytes(["a.txt", "old.txt"])),
+        price("new", "20240102", zip_bytes(["a.txt", "d/b.txt", "../x"]), fetched_at=dt.datetime(2024, 2, 2)),
+        price("bad", "20240103", b"made up: no archive"),
+        price("none", "20240104", None, status=404),
+    ]
+    requests = spark.createDataFrame([(1, "precios_if", "2024", None, None, None)], "request_id long, dataset string, lo string, hi string, fund string, requested_at timestamp")
+    root = os.path.join(scratch, "prices")
+    with caplog.at_level("INFO", "regstats"):
+        got = {r["day"]: (r["outcome"], r["members"]) for r in RS.price_archive_ingest(payloads_df(spark, rows), requests, root).collect()}
+    days = [dt.date(2024, 1, n) for n in (2, 3, 4, 5)]
+    assert [got[d] for d in days] == [("ok", 2), ("parse_failed", 0), ("absent", 0), ("missing", 0)]
+    assert len(got) == 262 and "1 ok, 1 absent, 0 failed, 0 wrong_type, 1 parse_failed, 259 missing" in caplog.text
+    stored = {r["path"][len(root) + 1 :]: r["length"] for r in list_files(spark, root).collect()}
+    assert set(stored) == {"2024/01/zip/p20240102.zip", "2024/01/zip/p20240103.zip", "2024/01/txt/20240102/a.txt", "2024/01/txt/20240102/d%2Fb.txt"}
+    with open(os.path.join(root, "2024/01/zip/p20240102.zip"), "rb") as file:
+        assert file.read() == rows[1][-1]

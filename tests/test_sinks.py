@@ -17,6 +17,7 @@ from regstats.operators import panels as P
 from regstats.operators import tables as TB
 from regstats.operators.sinks import (
     export_fund_panel,
+    member_digests,
     read_fund_panel,
     read_written_catalog,
     table_csv_text,
@@ -163,12 +164,35 @@ def test_latest_readable_archive_is_stored(spark, scratch):
         row("c", 3, b"PK not an archive"),  # made up: cut off while fetching
         row("d", 1, _zip(("other.txt", b"")), "20240103"),
     ]
-    got = {(r["period"], r["member"], r["doc_id"], r["size"]) for r in write_latest_members(payloads_df(spark, landed), path).collect()}
+    got = {(r["period"], r["member"], r["doc_id"], r["size"]) for r in member_digests(write_latest_members(payloads_df(spark, landed), path)).collect()}
     assert got == {("20240102", "new.txt", "b", 4), ("20240103", "other.txt", "d", 0)}
-    again = write_latest_members(payloads_df(spark, [row("e", 5, _zip(("x", b"12")))]), path)
+    again = member_digests(write_latest_members(payloads_df(spark, [row("e", 5, _zip(("x", b"12")))]), path))
     assert {(r["period"], r["member"], r["size"]) for r in again.collect()} == {("20240102", "x", 2), ("20240103", "other.txt", 0)}
 
 
+def test_latest_archive_without_members_clears_its_period(spark, scratch):
+    def stored(*rows):
+        landed = [payload(i, dataset="balance_d1", period=p, link_idx=None, content=c, content_type="application/zip", fetched_at=dt.datetime(2024, 1, h)) for i, p, h, c in rows]
+        return {(r["period"], r["member"]) for r in write_latest_members(payloads_df(spark, landed), os.path.join(scratch, "m")).collect()}
+
+    full, empty = _zip(("a.csv", b"1")), _zip()
+    assert stored(("a", "202401", 1, full), ("b", "202401", 2, empty), ("c", "202402", 1, full), ("d", "202403", 1, full)) == {("202402", "a.csv"), ("202403", "a.csv")}
+    assert stored(("e", "202402", 3, empty), ("f", "202403", 3, b"made up: no archive")) == {("202403", "a.csv")}
+
+
+def test_covered_month_without_rows_is_emptied(spark, scratch):
+    path, schema = os.path.join(scratch, "months"), "period string, instrument string, fund string, metric string, value double"
+    rows = [(month, "x", "A", "PCT", 1.0) for month in ("202401", "202402", "2024/3")]
+    export_fund_panel(spark.createDataFrame(rows, schema), path)
+    covered = spark.createDataFrame([("202401",), ("2024/3",), ("202404",)], "period string")
+    export_fund_panel(spark.createDataFrame(rows[:1], schema), path, covered)
+    assert {r["period"] for r in read_fund_panel(spark, path).collect()} == {"202401", "202402"}
+    panel = os.path.join(scratch, "panel")
+    for months in (rows, []):
+        write_panel(spark.createDataFrame(months, schema), panel, covered=covered)
+    assert [r["period"] for r in spark.read.schema(schema).parquet(panel).collect()] == ["202402"]
+
+
 def test_holdings_growth_matches_repeats_in_order(spark):
     rows = [
         ("d", "202312", "t", 2, 1, "A", "PCT", "x", 10.0),
