@@ -90,19 +90,22 @@ def first_link_by_context(links: DataFrame, phrase: str = DEFAULT_PHRASE) -> Dat
     return _first_by_pos(m, ["doc_id"])
 
 
-def first_matching_link(links: DataFrame, funds: DataFrame) -> DataFrame:
-    """Per portfolio index page and fund, the first export link in that fund's table row.
+def fund_row_labels(funds: DataFrame) -> DataFrame:
+    """``fund`` and ``label``: how a fund's row is labelled on an index page."""
+    return funds.select("fund", F.concat(F.lit("Fondo "), "fund").alias("label"))
 
-    The row label is matched to 'Fondo <fund>' case-insensitively through an
-    equi-join on the lower-cased label, so no page is paired with every fund.
+
+def first_matching_link(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per portfolio index page and fund, the first export link in the table row with the fund's label.
+
+    Labels match in any case, through an equi-join, so no page is paired with every fund.
     """
     cand = links.filter(
         F.col("dataset").isin("carteras_agregadas", "carteras_inversion")
         & F.col("href").contains(EXPORT_MARKER)
         & F.col("row_label").isNotNull()
     ).withColumn("label_key", F.lower(F.col("row_label")))
-    f = funds.select("fund", F.lower(F.concat(F.lit("Fondo "), F.col("fund"))).alias("label_key"))
-    joined = cand.join(f, "label_key")
+    joined = cand.join(labels.select("fund", F.lower("label").alias("label_key")), "label_key")
     return _first_by_pos(joined, ["doc_id", "fund"])
 
 

@@ -50,12 +50,15 @@ def html_to_cells(grids: DataFrame) -> DataFrame:
     return grid_cells(grids).select("doc_id", "row_idx", "col_idx", "text")
 
 
-def data_cells(grids: DataFrame) -> DataFrame:
-    """Value cells below the header rows, in non-empty rows, with label and headers."""
+def is_data_cell() -> Column:
+    """Whether a grid position is a value cell below the header rows, in a row that is not empty."""
     first_data_row = F.when(F.col("n_rows") >= 2, F.lit(2)).otherwise(F.lit(1))
-    return grid_cells(grids).filter(
-        (F.col("row_idx") >= first_data_row) & (F.col("col_idx") >= 1) & ~F.col("row_empty")
-    )
+    return F.col("error").isNull() & (F.col("row_idx") >= first_data_row) & (F.col("col_idx") >= 1) & ~F.col("row_empty")
+
+
+def data_cells(grids: DataFrame) -> DataFrame:
+    """Value cells with their label and headers."""
+    return grids.filter(is_data_cell())
 
 
 def apply_headers(grids: DataFrame) -> DataFrame:
@@ -106,16 +109,10 @@ def normalize_metrics(grids: DataFrame) -> DataFrame:
     )
 
 
-def long_panel(grids: DataFrame, value_rule=token_number) -> DataFrame:
-    """Fund holdings by instrument and metric; nulls and repeated labels kept.
-
-    ``value_rule`` turns cell text into a number: the token rule for published
-    pages, ``plain_decimal`` for stored CSVs whose numbers are already normalized.
-    """
+def fund_values(grids: DataFrame, page_cols, value_rule=token_number) -> DataFrame:
+    """Value cells below two header rows, by agent, metric and instrument. ``page_cols`` tell the page."""
     return data_cells(grids).filter(F.col("row_idx") >= 2).select(
-        "dataset",
-        "period",
-        "table_name",
+        *page_cols,
         "row_idx",
         "col_idx",
         F.col("header0").alias("agent"),
@@ -125,10 +122,19 @@ def long_panel(grids: DataFrame, value_rule=token_number) -> DataFrame:
     )
 
 
-def manager_panel(grids: DataFrame) -> DataFrame:
+def long_panel(grids: DataFrame, value_rule=token_number) -> DataFrame:
+    """Fund holdings by instrument and metric; nulls and repeated labels kept.
+
+    ``value_rule`` turns cell text into a number: the token rule for published
+    pages, ``plain_decimal`` for stored CSVs whose numbers are already normalized.
+    """
+    return fund_values(grids, ("dataset", "period", "table_name"), value_rule)
+
+
+def manager_panel(grids: DataFrame, page_cols=("period", "table_name")) -> DataFrame:
     """Holdings by manager: headers joined as manager_metric and split at the last '_'.
 
-    Values use the whole-cell rule; null values are dropped.
+    Values use the whole-cell rule; null values are dropped. ``page_cols`` tell the page.
     """
     joined = F.concat(F.coalesce("header0", F.lit("")), F.lit("_"), F.coalesce("header1", F.lit("")))
     pattern = r"^(.*)_([^_]*)$"
@@ -138,8 +144,7 @@ def manager_panel(grids: DataFrame) -> DataFrame:
         .withColumn("value", locale_number(F.col("text")))
         .filter(F.col("value").isNotNull())
         .select(
-            "period",
-            "table_name",
+            *page_cols,
             "row_idx",
             "col_idx",
             F.upper(strip_space(F.regexp_extract(joined, pattern, 1))).alias("manager"),

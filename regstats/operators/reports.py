@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstats.functions.dates import epoch_micros
@@ -10,7 +12,12 @@ from regstats.functions.numbers import locale_number, strip_space
 from regstats.operators import links as L
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
+from regstats.operators.sinks import write_panel
 from regstats.sources.pages import HTML_DATASETS, index_pages, page_grids, page_links, table_payloads
+from regstats.sources.tables import computed_once
+
+#: Folder beside a stored panel's periods; readers of the panel skip names that start with '_'.
+UNUSED_PAGES = "_unused_pages"
 
 
 def diversification_panel(payloads: DataFrame, phrase: str = L.DEFAULT_PHRASE) -> DataFrame:
@@ -45,8 +52,9 @@ def diversification_panel(payloads: DataFrame, phrase: str = L.DEFAULT_PHRASE) -
 def ingest_html_tables(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     """Typed facts of every chosen table page, plus one error row per table link that
     has no valid page (reason of its latest attempt) or whose page cannot be read."""
-    grids = TB.chosen_grids(payloads, datasets)
-    facts = P.data_cells(grids).select(
+    pages = TB.listed_pages(payloads, datasets)
+    grids = TB.grids_of(payloads, TB.chosen_of(pages), datasets)
+    facts = grids.where(P.is_data_cell() | F.col("error").isNotNull()).select(
         "dataset",
         "period",
         "table_name",
@@ -57,29 +65,35 @@ def ingest_html_tables(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame
         "header0",
         F.when(F.col("n_rows") >= 2, F.col("header1")).alias("header1"),
         P.token_number(F.col("text")).alias("value"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    unreadable = grids.filter(F.col("error").isNotNull()).select(
-        "dataset", "period", "table_name", "doc_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("row_idx", "int"), ("col_idx", "int"), ("label", "string"), ("header0", "string"), ("header1", "string"), ("value", "double"))],
         "error",
     )
-    checked = TB.page_checks(payloads, datasets).select(
-        "doc_id", "dataset", "period", "url", "attempt", "fetched_at", "valid", "reason"
-    )
-    per_link = checked.groupBy("url").agg(
-        F.max(F.col("valid").cast("int")).alias("_any_valid"),
-        F.min_by(
-            F.struct("doc_id", "dataset", "period", "reason"),
-            F.struct(-epoch_micros(F.col("fetched_at")), F.col("attempt"), F.col("doc_id")),
-        ).alias("b"),
-    )
-    no_valid = per_link.filter(F.col("_any_valid") == 0).select(
-        F.col("b.dataset").alias("dataset"),
-        F.col("b.period").alias("period"),
-        F.lit(None).cast("string").alias("table_name"),
-        F.col("b.doc_id").alias("doc_id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (("row_idx", "int"), ("col_idx", "int"), ("label", "string"), ("header0", "string"), ("header1", "string"), ("value", "double"))],
-        F.concat(F.lit("invalid_page:"), F.col("b.reason")).alias("error"),
+    latest = F.struct(-epoch_micros(F.col("fetched_at")), F.col("attempt"), F.col("doc_id"))
+    per_link = pages.groupBy("url").agg(
+        F.bool_or("valid").alias("any_valid"),
+        F.min_by(F.struct("dataset", "period", "doc_id", F.concat(F.lit("invalid_page:"), "reason").alias("error")), latest).alias("last"),
     )
-    return facts.unionByName(unreadable).unionByName(no_valid)
+    return facts.unionByName(per_link.where("NOT any_valid").select("last.*"), True)
+
+
+def stored_panel(payloads: DataFrame, dataset: str, shape: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """The panel that ``shape`` makes of a dataset's table grids, written by period and read back.
+
+    Pages that give no rows are listed beside it (see :func:`unused_pages`) and counted in the log.
+    """
+    pages = TB.listed_pages(payloads, (dataset,))
+    chosen = TB.chosen_of(pages)
+    panel = shape(TB.grids_of(payloads, chosen, (dataset,)))
+    covered = pages.select("period")
+    write_panel(panel, path, covered=covered)
+    stored = payloads.sparkSession.read.schema(panel.schema).parquet(path).select(*panel.columns)
+    names = ["period", "table_name"]  # of one dataset
+    empty = chosen.join(stored.select(*names).distinct(), names, "left_anti").withColumn("reason", F.lit("no_rows"))
+    place = ["period", "doc_id", "url", "reason"]
+    unused = computed_once(pages.where("NOT valid").select(*place).unionByName(empty.select(*place)), f"{dataset} panel", unused_pages=F.count("*"))
+    write_panel(unused, f"{path}/{UNUSED_PAGES}", covered=covered)
+    return stored
+
+
+def unused_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Pages that gave no rows to the panel stored at ``path``, with the reason."""
+    return spark.read.schema("doc_id string, url string, reason string, period string").parquet(f"{path}/{UNUSED_PAGES}")

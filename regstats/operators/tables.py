@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regstats.functions.dates import epoch_micros
 from regstats.functions.pyudf import fallback_title, heading, table_name
 from regstats.sources.pages import HTML_DATASETS, page_grids, table_payloads, with_validity
+from regstats.sources.tables import computed_once
 
 
 def page_checks(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
@@ -117,16 +118,29 @@ def choose_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
     return chosen_table_pages(first_valid_attempt(light))
 
 
-def chosen_pages_with_html(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
-    """Chosen pages joined back to their decoded text, one row per page."""
-    chosen = choose_pages(payloads, datasets)
-    text = table_payloads(payloads, datasets).select("doc_id", "html")
-    return text.join(chosen, "doc_id").dropDuplicates(["doc_id"])
+def listed_pages(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
+    """Every table page once, valid or not, with its title and table name but without its text.
+
+    Pages are decoded here for all choices and reports that follow; the result is stored.
+    """
+    checked = page_checks(payloads, datasets)
+    named = with_titles(checked.withColumn("html", F.when(F.col("valid"), F.col("html"))))
+    return computed_once(named.select(*_PICK_COLS, "valid", "reason", "title", "table_name").dropDuplicates(["doc_id"]))
+
+
+def chosen_of(pages: DataFrame) -> DataFrame:
+    """The chosen page of every published table, from :func:`listed_pages`."""
+    return chosen_table_pages(first_valid_attempt(pages))
 
 
 GRID_KEEP = ["dataset", "period", "table_name", "doc_id", "link_idx"]
 
 
+def grids_of(payloads: DataFrame, chosen: DataFrame, datasets=HTML_DATASETS, keep=GRID_KEEP) -> DataFrame:
+    """Grid positions of the first table of each chosen page, with header texts and the page's ``keep`` columns."""
+    text = table_payloads(payloads, datasets).select("doc_id", "html")
+    return page_grids(text.join(chosen.select(*keep), "doc_id").dropDuplicates(["doc_id"]), list(keep))
+
+
 def chosen_grids(payloads: DataFrame, datasets=HTML_DATASETS) -> DataFrame:
-    """Grid positions of the first table of each chosen page, with header texts."""
-    return page_grids(chosen_pages_with_html(payloads, datasets), GRID_KEEP)
+    return grids_of(payloads, choose_pages(payloads, datasets), datasets)

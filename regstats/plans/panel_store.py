@@ -1,187 +1,88 @@
-"""A portfolio panel kept as two Parquet tables that are updated period by period.
-
-``candidates`` holds, for every table link, the rows of the page a rerun would
-keep (the latest valid fetch), tagged with that page's choice keys. ``panel``
-holds the rows of the page chosen for each (dataset, period, table name).
-
-Merging new payloads touches only the periods they carry: the stored candidates
-of those periods are read back, combined with the new pages, the choices are
-made again and both tables are rewritten for those periods only (dynamic
-partition overwrite). Because a link's choice is a maximum over its fetches and a
-table's choice is a maximum over its links, the result does not depend on the
-order or grouping in which payloads arrive, and merging the same payloads twice
-changes nothing.
+"""A portfolio panel that grows page by page and never rewrites a stored row.
+
+The store has three tables, to which every merge adds a folder:
+
+* ``pages``: a row for each page that became the one in use for its address, with its table's key;
+* ``rows``: the panel rows of those pages;
+* ``tables``: for each table that a merge touched, which page it shows from then on, or none.
+
+A merge looks up which tables its new pages touch: the ones they name, and the ones that
+pages of the same addresses named before, in whatever period. For these it makes the
+choices again, on page rows alone. Reading takes the last entry of each table and the rows
+of its page. So the panel does not depend on the order or grouping in which payloads
+arrive, and merging the same payloads twice changes nothing.
+
+``tables`` is written last. A merge that fails before has changed nothing, and the next one
+takes its place. One merge runs at a time.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from regstats.functions.dates import epoch_micros
-from regstats.functions.numbers import strip_space, token_number
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
-from regstats.sources.pages import page_grids, table_payloads
-from regstats.sources.tables import ensure_checkpoint_dir
+from regstats.sources.tables import computed_once
 
 PORTFOLIO = ("carteras_agregadas",)
-PAGE_META = ["doc_id", "url", "link_idx", "attempt", "fetched_at"]
-
-CANDIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("link_idx", T.IntegerType()),
-        T.StructField("attempt", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("row_idx", T.IntegerType()),
-        T.StructField("col_idx", T.IntegerType()),
-        T.StructField("agent", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("instrument", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("period", T.StringType()),
-    ]
-)
-_CANDIDATE_COLS = [f.name for f in CANDIDATE_SCHEMA.fields]
-
-
-def store_paths(root: str) -> tuple[str, str]:
-    return os.path.join(root, "candidates"), os.path.join(root, "panel")
-
-
-def candidate_rows(payloads: DataFrame, datasets=PORTFOLIO) -> DataFrame:
-    """Panel rows of each link's latest valid page among ``payloads``, with choice keys.
-
-    A page without data rows still gives one marker row (null cells) so that it
-    takes part in later choices.
-    """
-    named = TB.named_valid_pages(payloads, datasets)
-    light = named.select(
-        "doc_id", "dataset", "period", "url", "link_idx", "attempt", "fetched_at", "title", "table_name", "valid"
-    )
-    first = TB.first_valid_attempt(light)
-    text = table_payloads(payloads, datasets).select("doc_id", "html")
-    pages = text.join(first, "doc_id").dropDuplicates(["doc_id"])
-    grids = page_grids(pages, ["dataset", "period", "table_name", *PAGE_META])
-    data = P.data_cells(grids).filter(F.col("row_idx") >= 2).select(
-        "dataset",
-        "table_name",
-        *PAGE_META,
-        "row_idx",
-        "col_idx",
-        F.col("header0").alias("agent"),
-        P.normalize_metric(F.col("header1")).alias("metric"),
-        strip_space(F.col("label")).alias("instrument"),
-        token_number(F.col("text")).alias("value"),
-        "period",
-    )
-    marker = pages.select(
-        "dataset",
-        "table_name",
-        *PAGE_META,
-        F.lit(None).cast("int").alias("row_idx"),
-        F.lit(None).cast("int").alias("col_idx"),
-        F.lit(None).cast("string").alias("agent"),
-        F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("string").alias("instrument"),
-        F.lit(None).cast("double").alias("value"),
-        "period",
-    )
-    return data.unionByName(marker).select(*_CANDIDATE_COLS)
-
-
-def choose(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Re-applies both choices to candidate rows; returns (kept candidates, panel rows).
-
-    Copies of one payload may arrive in different merges; their rows are equal,
-    so candidates are made unique per page and grid position first.
-    """
-    candidates = candidates.dropDuplicates(["doc_id", "row_idx", "col_idx"])
-    pages = candidates.select("dataset", "period", "table_name", *PAGE_META).dropDuplicates(["doc_id"])
-    url_best = pages.groupBy("url").agg(
-        F.min_by(F.col("doc_id"), F.struct(-epoch_micros(F.col("fetched_at")), F.col("attempt"), F.col("doc_id"))).alias("doc_id")
-    )
-    kept = candidates.join(url_best.select("doc_id"), "doc_id", "left_semi")
-    winners = (
-        pages.join(url_best.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("dataset", "period", "table_name")
-        .agg(
-            F.min_by(
-                F.col("doc_id"),
-                F.struct(-F.col("link_idx"), -epoch_micros(F.col("fetched_at")), F.col("doc_id")),
-            ).alias("doc_id")
-        )
-    )
-    # The winners' marker rows (null grid position) are kept in the stored panel
-    # so every touched period is rewritten even when its tables have no data rows;
-    # ``read_panel`` leaves them out.
-    panel = kept.join(winners.select("doc_id"), "doc_id", "left_semi").select(*P.PANEL_COLUMNS)
-    return kept.select(*_CANDIDATE_COLS), panel
-
-
-def _read_periods(spark: SparkSession, path: str, schema: T.StructType, periods: DataFrame) -> DataFrame:
-    """Stored rows of the touched periods only.
-
-    Periods are months, so the list is short; as literals it lets the scan skip the
-    other partitions.
-    """
+KEY = ["dataset", "period", "table_name"]
+SCHEMAS = {
+    "pages": "doc_id string, dataset string, url string, link_idx int, attempt int, fetched_at timestamp_ntz, title string, table_name string, valid boolean, merge long, period string",
+    "rows": "doc_id string, row_idx int, col_idx int, agent string, metric string, instrument string, value double, merge long, period string",
+    "tables": "dataset string, table_name string, doc_id string, merge long, period string",
+}
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
     try:
-        stored = spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return stored.filter(F.col("period").isin(*[r[0] for r in periods.collect()]))
-
-
-def _overwrite_periods(df: DataFrame, path: str) -> None:
-    """Rewrites the periods present in ``df``; a hot period is split over several tasks."""
-    (
-        df.hint("rebalance", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(path)
-    )
-
-
-PANEL_SCHEMA = T.StructType(
-    [f for f in CANDIDATE_SCHEMA.fields if f.name in P.PANEL_COLUMNS and f.name != "period"]
-    + [T.StructField("period", T.StringType())]
-)
-
-
-def merge_payloads(spark: SparkSession, payloads: DataFrame, store_root: str, datasets=PORTFOLIO) -> int:
-    """Merges landed payloads into the store; returns how many periods were rewritten.
-
-    New candidate rows are written to the shared checkpoint folder first, so the
-    store is never read and overwritten by the same plan.
-    """
-    cand_path, panel_path = store_paths(store_root)
-    ensure_checkpoint_dir(spark)
-    new = candidate_rows(payloads, datasets).checkpoint()
-    periods = new.select("period").distinct().checkpoint()
-    n_periods = periods.count()
-    if n_periods == 0:
-        return 0
-    old = _read_periods(spark, cand_path, CANDIDATE_SCHEMA, periods)
-    kept, panel = choose(old.unionByName(new))
-    kept = kept.checkpoint()
-    panel = panel.checkpoint()
-    _overwrite_periods(kept, cand_path)
-    _overwrite_periods(panel.select(*[f.name for f in PANEL_SCHEMA.fields]), panel_path)
-    return n_periods
+        return spark.read.schema(SCHEMAS[table]).parquet(f"{root}/{table}")
+    except AnalysisException:  # nothing is stored yet
+        return spark.createDataFrame([], SCHEMAS[table])
 
 
-def read_panel(spark: SparkSession, store_root: str) -> DataFrame:
+def _add(rows: DataFrame, root: str, table: str, merge: int) -> None:
+    """Adds a merge's folder, in place of what a failed merge of that number left."""
+    rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{root}/{table}/merge={merge}")
+
+
+def _newly_used(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pages that are in use for their address from now on."""
+    earlier = stored.join(pages.select("url").distinct(), "url", "left_semi")
+    both = earlier.drop("merge").unionByName(pages.select(*earlier.drop("merge").columns))
+    return TB.first_valid_attempt(both).select("doc_id").join(earlier, "doc_id", "left_anti")
+
+
+def _shown(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The page that each touched table shows, null if none is left."""
+    urls = stored.join(touched, KEY, "left_semi").select("url").distinct()
+    in_use = TB.first_valid_attempt(stored.join(urls, "url", "left_semi"))
+    return touched.join(TB.chosen_table_pages(in_use).select(*KEY, "doc_id"), KEY, "left")
+
+
+def merge_payloads(spark: SparkSession, payloads: DataFrame, root: str, datasets=PORTFOLIO) -> int:
+    """Merges landed payloads into the store; returns how many tables they touched."""
+    last = _stored(spark, root, "tables").agg(F.max("merge")).first()[0]
+    merge = 0 if last is None else last + 1
+    stored = _stored(spark, root, "pages").where(F.col("merge") < merge)
+    valid = TB.listed_pages(payloads, datasets).where("valid").drop("reason")
+    new = computed_once(valid.join(_newly_used(valid, stored), "doc_id", "left_semi"))
+    if new.isEmpty():
+        return 0
+    _add(new, root, "pages", merge)
+    page = ["doc_id", "period"]
+    _add(P.fund_values(TB.grids_of(payloads, new, datasets, page), page), root, "rows", merge)
+    before = stored.join(new.select("url"), "url", "left_semi")
+    touched = new.select(*KEY).unionByName(before.select(*KEY)).distinct()
+    stored = _stored(spark, root, "pages").where(F.col("merge") <= merge)
+    shown = computed_once(_shown(stored, touched))
+    _add(shown, root, "tables", merge)
+    return shown.count()
+
+
+def read_panel(spark: SparkSession, root: str) -> DataFrame:
     """The current panel, in the panel's column order."""
-    _, panel_path = store_paths(store_root)
-    stored = spark.read.schema(PANEL_SCHEMA).parquet(panel_path)
-    return stored.filter(F.col("row_idx").isNotNull()).select(*P.PANEL_COLUMNS)
+    latest = _stored(spark, root, "tables").groupBy(*KEY).agg(F.max_by(F.struct("doc_id"), "merge").alias("page"))
+    shown = latest.select(*KEY, "page.doc_id").where("doc_id IS NOT NULL")
+    return _stored(spark, root, "rows").join(shown, ["doc_id", "period"]).select(*P.PANEL_COLUMNS)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from regstats.operators import assets as A
 from regstats.operators import audit as AU
 from regstats.operators import calendars as C
+from regstats.operators import fund_pages as FP
 from regstats.operators import links as L
+from regstats.operators import members as M
 from regstats.operators import panels as P
 from regstats.operators import reports as RP
 from regstats.operators import responses as RS
 from regstats.operators import returns as R
+from regstats.operators import revisions as RV
 from regstats.operators import sinks as SK
 from regstats.operators import tables as TB
 from regstats.sources import sheets as S
@@ -31,13 +34,6 @@ def _payloads(spark, d):
     return read_table(spark, d, "payloads")
 
 
-def _stored_panel(spark, panel, name, to, covered=None):
-    """The panel written by period (to a fresh folder unless one is named) and read back."""
-    path = to or scratch_folder(spark, name)
-    SK.write_panel(panel, path, covered=covered)
-    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
-
-
 # ---- pages -----------------------------------------------------------------
 
 
@@ -128,22 +124,41 @@ def drop_empty_rows(spark: SparkSession, d: str) -> DataFrame:
     return P.drop_empty_rows(_grids(spark, d)).select("doc_id", "row_idx", "new_row_idx", "col_idx", "text")
 
 
+def _long_panel(grids):
+    return P.long_panel(grids).select(*P.PANEL_COLUMNS)
+
+
 def portfolio_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Aggregate-portfolio tables of every month as one long panel."""
-    panel = P.long_panel(_grids(spark, d, ("carteras_agregadas",))).select(*P.PANEL_COLUMNS)
-    return _stored_panel(spark, panel, "portfolio_panel", to)
+    return RP.stored_panel(_payloads(spark, d), "carteras_agregadas", _long_panel, to or scratch_folder(spark, "portfolio_panel"))
 
 
 def statement_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Quarterly financial-statement tables as one long panel by fund and heading."""
-    panel = P.long_panel(_grids(spark, d, ("eeff",))).select(*P.PANEL_COLUMNS)
-    return _stored_panel(spark, panel, "statement_panel", to)
+    return RP.stored_panel(_payloads(spark, d), "eeff", _long_panel, to or scratch_folder(spark, "statement_panel"))
 
 
 def manager_panel(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
     """Detailed-portfolio tables as a long panel by manager, metric and instrument."""
-    panel = P.manager_panel(_grids(spark, d, ("carteras_inversion",)))
-    return _stored_panel(spark, panel, "manager_panel", to)
+    return RP.stored_panel(_payloads(spark, d), "carteras_inversion", P.manager_panel, to or scratch_folder(spark, "manager_panel"))
+
+
+def statement_quarter_panel(spark: SparkSession, d: str, as_of: str = AU.DEFAULT_AS_OF) -> DataFrame:
+    """The statement panel of well-formed quarter-close periods, marked where they lie after ``as_of``."""
+    flags = C.period_flags(_payloads(spark, d), as_of).where("dataset = 'eeff' AND quarter_close")
+    return statement_panel(spark, d).join(flags.select("period", "not_future"), "period").select(*P.PANEL_COLUMNS, "not_future")
+
+
+def manager_panel_by_fund(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Every fund's own page of the detailed portfolios as one panel by fund and manager."""
+    return FP.stored_manager_panel(
+        _payloads(spark, d), read_table(spark, d, "fund_pages"), read_table(spark, d, "funds"), to or scratch_folder(spark, "manager_panel_by_fund")
+    )
+
+
+def value_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """Published values that differ between the first and the latest landed version of a table."""
+    return RV.value_revisions(_payloads(spark, d))
 
 
 def name_columns_by_position(spark: SparkSession, d: str) -> DataFrame:
@@ -198,7 +213,7 @@ def extract_script_links(spark: SparkSession, d: str) -> DataFrame:
 def first_matching_link(spark: SparkSession, d: str) -> DataFrame:
     """Per portfolio index page and fund, the first export link in that fund's row."""
     return L.first_matching_link(
-        L.extract_links(_payloads(spark, d)), read_table(spark, d, "funds")
+        L.extract_links(_payloads(spark, d)), L.fund_row_labels(read_table(spark, d, "funds"))
     ).select("doc_id", "fund", "pos", "abs_url")
 
 
@@ -448,6 +463,21 @@ def archive_members_written(spark: SparkSession, d: str, to: str | None = None)
     return SK.member_digests(SK.write_latest_members(_payloads(spark, d), to or scratch_folder(spark, "latest_members")))
 
 
+def _stored_members(spark, d, dataset):
+    """Members of the latest readable ZIP of each period of one dataset, stored first."""
+    return SK.write_latest_members(_payloads(spark, d).where(F.col("dataset") == dataset), scratch_folder(spark, "latest_members"))
+
+
+def instrument_price_history(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Prices of every instrument and day from the daily price archives; unreadable lines are stored apart."""
+    return M.stored_prices(_stored_members(spark, d, "precios_if"), to or scratch_folder(spark, "instrument_prices"))
+
+
+def balance_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Balance-form amounts by month, manager and fund, with their growth over twelve months."""
+    return M.balance_growth(_stored_members(spark, d, "balance_d1"))
+
+
 def ingest_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Expected items per dataset and period by outcome."""
     return RS.ingest_coverage(_payloads(spark, d), _requests(spark, d))

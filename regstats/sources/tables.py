@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 log = logging.getLogger("regstats")
@@ -83,12 +83,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 def computed_once(rows: DataFrame, job: str = "", **counts: Column) -> DataFrame:
     """``rows`` written to the checkpoint folder, for use in several places.
 
-    ``counts`` are aggregates over the rows; they are taken while the rows are written, and logged under the job's name.
+    ``counts`` are aggregates over the rows, which are logged under the job's name.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    if not counts:
-        return rows.checkpoint()
-    seen = Observation()
-    kept = rows.observe(seen, *[count.alias(name) for name, count in counts.items()]).checkpoint()
-    log.info("%s: %s", job, ", ".join(f"{value} {name}" for name, value in seen.get.items()))
+    kept = rows.checkpoint()
+    if counts:
+        found = kept.agg(*[count.alias(name) for name, count in counts.items()]).first()
+        log.info("%s: %s", job, ", ".join(f"{found[name]} {name}" for name in counts))
     return kept

@@ -8,6 +8,7 @@ import os
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
 from regstats.plans.panel_store import merge_payloads, read_panel
+from regstats.sources.files import list_files
 from tests.fixtures import payload, payloads_df, table_page
 
 # An invented page whose only table has its two header rows and no data.
@@ -46,3 +47,30 @@ def test_merge_order_does_not_matter(spark, scratch):
     for part in ([rows[1], rows[3]], [rows[0]], [rows[2]], [rows[1]]):
         merge_payloads(spark, payloads_df(spark, part), root)
     assert _rows(read_panel(spark, root)) == batch
+
+
+def test_page_that_moves_withdraws_its_old_rows(spark, scratch):
+    t0 = dt.datetime(2020, 2, 1)
+    address, other = "https://site.example/a", "https://site.example/b"
+    rows = [
+        payload("first", url=address, link_idx=2, fetched_at=t0, content=table_page()),
+        payload("lower", url=other, link_idx=1, fetched_at=t0, content=table_page().replace(b"12,5", b"13,5")),
+        payload("moved", url=address, link_idx=2, period="202003", fetched_at=t0 + dt.timedelta(days=60), content=table_page()),
+    ]
+    root = os.path.join(scratch, "store")
+    shown = []
+    for row in rows:
+        merge_payloads(spark, payloads_df(spark, [row]), root)
+        shown.append({(r["period"], r["value"]) for r in read_panel(spark, root).where("agent = 'A' AND metric = 'PCT' AND value > 0").collect()})
+    assert shown == [{("202001", 12.5)}, {("202001", 12.5)}, {("202001", 13.5), ("202003", 12.5)}]
+
+
+def test_merges_leave_stored_files_alone(spark, scratch):
+    root = os.path.join(scratch, "store")
+    first = payloads_df(spark, [payload("a", content=table_page())])
+    assert merge_payloads(spark, first, root) == 1
+    before = {(r["path"], r["modified_at"]) for r in list_files(spark, root).collect()}
+    assert merge_payloads(spark, first, root) == 0
+    assert merge_payloads(spark, payloads_df(spark, [payload("b", period="202002", content=table_page())]), root) == 1
+    after = {(r["path"], r["modified_at"]) for r in list_files(spark, root).collect()}
+    assert before < after and read_panel(spark, root).count() == 16
