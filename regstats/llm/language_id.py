@@ -20,8 +20,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from regstats.llm.arrow_columns import with_arrow_column
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -176,23 +180,29 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text_col: str
     if model is None:
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            texts = part.tolist()
-            langs, scores, known = [UNKNOWN] * len(texts), np.zeros(len(texts)), [i for i, t in enumerate(texts) if t is not None]
-            while known:
-                size, n = 0, 0
-                while n < len(known) and (n == 0 or size < _BLOCK_CHARS):
-                    size += len(texts[known[n]])
-                    n += 1
-                block, known = known[:n], known[n:]
-                found, sure = model.predict([texts[i] for i in block])
-                scores[block] = sure
-                for i, lang in zip(block, found):
-                    langs[i] = lang
-            yield pd.DataFrame({"lang_pred": langs, "score": scores})
-
-    # A text without a letter is handed over as null.
-    result = predicted(F.when(has_letter(F.col(text_col).cast("string")), F.col(text_col).cast("string")))
-    return kept.withColumn("_language", result).select(*(F.col(f"`{c}`") for c in kept.columns), "_language.lang_pred", "_language.score")
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+
+    def predicted(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        langs, scores, known = [UNKNOWN] * len(texts), np.zeros(len(texts)), [i for i, t in enumerate(texts) if t is not None]
+        while known:
+            size, n = 0, 0
+            while n < len(known) and (n == 0 or size < _BLOCK_CHARS):
+                size += len(texts[known[n]])
+                n += 1
+            block, known = known[:n], known[n:]
+            found, sure = model.predict([texts[i] for i in block])
+            scores[block] = sure
+            for i, lang in zip(block, found):
+                langs[i] = lang
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], fields=list(kind))
+
+    name = "_language"
+    while name in kept.columns:
+        name += "_"
+    # A text without a letter is handed over as null. Unlike a function in a projection, this
+    # step runs once, however often its results are used.
+    text = F.when(has_letter(F.col(text_col).cast("string")), F.col(text_col).cast("string"))
+    schema = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    found = with_arrow_column(kept, name, schema, text, lambda: predicted)
+    return found.select(*(F.col(f"`{c}`") for c in kept.columns), f"{name}.lang_pred", f"{name}.score")

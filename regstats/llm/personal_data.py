@@ -39,7 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ASSIGNED_KEY = re.compile(r"(?i:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?([A-Za-z0-9+/_-]{16,})")
 _TRIGGER = re.compile(r"[0-9@]\S*")
 _SPACE = re.compile(r"\s")
-_EDGES = re.compile(r"^[^A-Za-z0-9+(@]+|[^A-Za-z0-9)]+$")
+_FIRST = re.compile(r"[A-Za-z0-9+(@]")
+_LAST = re.compile(r"[A-Za-z0-9)]")
 
 Span = tuple[str, int, int]
 
@@ -70,7 +71,8 @@ def base_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by start, then kind; offsets in code points."""
     found = _emails(text)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        parts = [p.lstrip("0") for p in m.group().split(".")]  # a part may have more zeros than a number may have digits
+        if all(len(p) <= 3 and int(p or "0") <= 255 for p in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m.group()) if m.end() - m.start() <= 40 else ""
@@ -99,7 +101,7 @@ class Passage:
     def features(self, i: int, j: int) -> list[str]:
         """What a candidate span of the words i to j - 1 looks like as a whole."""
         start, end = self.span(i, j)
-        own = self.text[start:end][:80]
+        own = self.text[start:end]
         shape = re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "9", own))
         digits = re.sub("[^0-9]", "", own)
         letters = re.search("[A-Za-z]", own)
@@ -114,6 +116,16 @@ class Passage:
         return out
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A word without the marks at its edges, looked at from both ends; empty if nothing is left."""
+    first = _FIRST.search(text, start, end)
+    if not first:
+        return start, start
+    while end > first.start() and not _LAST.match(text, end - 1):
+        end -= 1
+    return first.start(), end
+
+
 def passages(text: str) -> list[Passage]:
     words, found = [], []
     at = 0
@@ -124,12 +136,9 @@ def passages(text: str) -> list[Passage]:
         if words and text[at:start].strip(" "):
             found.append(words)
             words = []
-        own = text[start : m.end()]
-        left = _EDGES.match(own)
-        left = left.end() if left else 0
-        right = len(_EDGES.sub("", own[left:]))
-        if right:
-            words.append((start + left, start + left + right))
+        first, last = _trimmed(text, start, m.end())
+        if first < last:
+            words.append((first, last))
         at = m.end()
     if words:
         found.append(words)
@@ -194,8 +203,13 @@ def _log_sum(values: list[float]) -> float:
     return top + math.log(sum(math.exp(v - top) for v in values))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 600) -> SemiMarkovField:
-    """Trains on the passages of about ``sample`` texts that have any, drawn by a hash."""
+def fit(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 600, per_text: int = 20, passage_chars: int = 400
+) -> SemiMarkovField:
+    """Trains on the first ``per_text`` passages of about ``sample`` texts that have any, drawn by a hash.
+
+    ``passage_chars`` is the most that it learns from one passage. These bounds hold for training only.
+    """
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col, text_col).alias("draw"))
     texts = texts.where(F.col("text").rlike("[0-9@]"))
     share = min(1.0, sample / max(texts.count(), 1))
@@ -211,8 +225,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample:
                 for p in passages(text):
                     for at in range(0, len(p.words), 12):
                         words = p.words[at : at + 12]
-                        own.append(text[max(0, words[0][0] - 24) : words[0][0]][-24:] + text[words[0][0] : words[-1][1]][:400])
-                out.append(own[:20])
+                        own.append(text[max(0, words[0][0] - 24) : words[0][0]][-24:] + text[words[0][0] : words[-1][1]][:passage_chars])
+                out.append(own[:per_text])
             return pa.array(out, pa.list_(pa.string()))
 
         return one

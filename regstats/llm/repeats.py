@@ -7,7 +7,7 @@ repeat covers goes; the first occurrence stays. Windows are judged on the input.
 :mod:`regstats.llm.recompression` gives each window an anchor and a key that are equal
 wherever the window's words are equal. Windows with one anchor in one place travel as
 one row to the task that owns the anchor, which tells first occurrences from repeats
-by the keys: 64 bits besides the anchor, as one anchor may have millions of windows. Only the marks of repeats travel back to the texts.
+by the keys. Only the marks of repeats travel back to the texts.
 
 An anchor with very many windows would outgrow its task. Such anchors are looked for in a
 share of the texts first; their windows travel one by one, each to the task that owns
@@ -15,8 +15,8 @@ its anchor and key, and only the first of equal windows in a block of texts does
 anchors are found decides where windows meet, not which of them are repeats.
 
 Defined results: a null text stays null and has no words; a row with a null id is
-returned as it is and takes no part; rows that repeat an id count as one text and come
-back alike; texts shorter than the window never change; an empty table gives an empty
+returned as it is and takes no part; rows that repeat an id and a text count as one and
+come back alike; different texts that share an id stand one after another, by their hash; texts shorter than the window never change; an empty table gives an empty
 result. Other columns are carried along, whatever their names.
 """
 
@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from regstats.llm.recompression import mix, window_names
+from regstats.sources.tables import computed_once
 
 #: Words that are named at once; bounds a task's memory, apart from a single longer text.
 BLOCK_WORDS = 300_000
@@ -41,15 +42,20 @@ HOT_WINDOWS = 20_000
 #: One of so many texts is read to find these anchors, and every text of more characters than ``LONG_TEXT``.
 HOT_SHARE = 64
 LONG_TEXT = 1_000_000
+#: Bytes of a key that travel. Windows are only compared within one anchor, which has at most about
+#: ``HOT_WINDOWS``: the chance that 48 bits fail to tell all of these apart is below one in a million.
+KEY_BYTES = 6
+#: A place is a word's number in its text, plus this times the text's number among those of one id.
+TEXT_STEP = 1 << 32
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
-def _blocks(ids, texts):
-    """Id and words of the texts, in blocks of about ``BLOCK_WORDS`` words."""
+def _blocks(ids, turns, texts):
+    """Id, number and words of the texts, in blocks of about ``BLOCK_WORDS`` words."""
     block, size = [], 0
-    for doc_id, text in zip(ids, texts):
+    for doc_id, turn, text in zip(ids, turns, texts):
         words = text.encode().split()
-        block.append((doc_id, words))
+        block.append((doc_id, turn, words))
         size += len(words)
         if size >= BLOCK_WORDS:
             yield block
@@ -59,26 +65,38 @@ def _blocks(ids, texts):
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Binary values that hold ``counts[i]`` 64-bit keys each."""
-    offsets = np.concatenate(([0], np.cumsum(counts * 8))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
+    """Binary values that hold ``counts[i]`` keys each, ``KEY_BYTES`` of every key."""
+    offsets = np.concatenate(([0], np.cumsum(counts * KEY_BYTES))).astype(np.int32)
+    held = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(held)])
+
+
+def _unpacked(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in a row, and how many each value holds."""
+    ends = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset : keys.offset + len(keys) + 1]
+    held = np.frombuffer(keys.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].reshape(-1, KEY_BYTES)
+    whole = np.zeros((len(held), 8), np.uint8)
+    whole[:, :KEY_BYTES] = held
+    return whole.view("<u8").ravel(), np.diff(ends) // KEY_BYTES
 
 
 def _named_blocks(batches: Iterator[pa.RecordBatch], width: int):
     """Id, start, anchor, place of the anchor and key of all windows, block by block, and which start earlier in it."""
     for batch in batches:
-        for block in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            block = sorted((x for x in block if len(x[1]) >= width), key=lambda x: x[0])
+        for block in _blocks(*(column.to_pylist() for column in batch.columns)):
+            block = sorted((x for x in block if len(x[2]) >= width), key=lambda x: x[:2])
             if not block:
                 continue
-            sizes = np.array([len(words) for _, words in block])
+            sizes = np.array([len(words) for *_, words in block])
             begins = np.cumsum(sizes) - sizes
-            hashed = np.fromiter((xxh3_64_intdigest(w) for _, words in block for w in words), np.uint64, sizes.sum())
+            hashed = np.fromiter((xxh3_64_intdigest(w) for *_, words in block for w in words), np.uint64, sizes.sum())
             windows = sizes - width + 1
             text = np.repeat(np.arange(len(block)), windows)
             start = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
             anchor, place, key, _ = window_names(hashed, begins[text] + start, width)
-            ids = np.array([doc_id for doc_id, _ in block], np.int64)[text]
+            key &= np.uint64((1 << 8 * KEY_BYTES) - 1)
+            ids, turns = (np.array(column, np.int64)[text] for column in list(zip(*block))[:2])
+            start = start + turns * TEXT_STEP
             _, first, which = np.unique(mix(anchor) + key, return_index=True, return_inverse=True)
             first = first[which]
             yield text, ids, start, anchor, place, key, (ids[first] != ids) | (start[first] != start)
@@ -121,33 +139,31 @@ def _anchor_rows(width: int, hot: np.ndarray):
             known = np.logical_and.reduceat(repeat, new)
             # Spread evenly: their anchors may be very frequent.
             spread = mix(ids[new].astype(np.uint64) ^ mix(start[new].astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(known, spread, anchor[new]).view(np.int64)),
-                    pa.array(ids[new]),
-                    pa.array(start[new].astype(np.int32)),
-                    pa.array(np.where(known, count, 0).astype(np.int32)),
-                    _packed(key[np.repeat(~known, count)], np.where(known, 0, count)),
-                ],
-                ["anchor", "id", "start", "repeats", "keys"],
-            )
+            # Such a row has the number of its windows in place of keys, and a negative place.
+            keys = key[np.repeat(~known, count) | np.isin(np.arange(len(key)), new)]
+            counts = np.where(known, 1, count)
+            keys[(np.cumsum(counts) - counts)[known]] = count[known]
+            places = np.where(known, ~start[new], start[new])
+            names = np.where(known, spread, anchor[new]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(ids[new]), pa.array(places), _packed(keys, counts)], ["anchor", "id", "place", "keys"])
 
     return rows
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by anchor, id and start to the places of windows that started before."""
+    """Rows sorted by anchor, id and place to the places of windows that started before."""
     last, seen = None, {}  # the last anchor may go on in the next batch: its keys and where they stood first
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor, ids, start, repeats = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-        keys = batch.column(4)
-        ends = np.frombuffer(keys.buffers()[1], np.int32)[keys.offset : keys.offset + len(keys) + 1] // 8
-        count = np.diff(ends)
-        key = np.frombuffer(keys.buffers()[2] or b"", np.uint64)[ends[0] : ends[-1]]
+        anchor, ids, start = (batch.column(i).to_numpy() for i in range(3))
+        key, count = _unpacked(batch.column(3))
+        whole = start < 0  # known to be repeats; they are compared with none
+        own = (np.cumsum(count) - count)[whole]
+        spans = [(ids[whole], ~start[whole], ~start[whole] + key[own].astype(np.int64) - 1)]
+        key, count = np.delete(key, own), np.where(whole, 0, count)
         row = np.repeat(np.arange(len(count)), count)
-        place = start[row] + np.arange(len(row)) - np.repeat(ends[:-1] - ends[0], count)
+        place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         _, first, which = np.unique(mix(anchor[row].view(np.uint64)) + key, return_index=True, return_inverse=True)
         first = first[which]
         gone = (ids[row][first] != ids[row]) | (place[first] != place)
@@ -164,15 +180,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Neighbouring repeats of a row are one span.
         opens = gone & np.concatenate(([True], ~gone[:-1] | (row[1:] != row[:-1])))[: len(gone)]
         closes = gone & np.concatenate((~gone[1:] | (row[1:] != row[:-1]), [True]))[: len(gone)]
-        whole = repeats > 0
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate((ids[row[opens]], ids[whole]))),
-                pa.array(np.concatenate((place[opens], start[whole])).astype(np.int32)),
-                pa.array(np.concatenate((place[closes], start[whole] + repeats[whole] - 1)).astype(np.int32)),
-            ],
-            ["id", "first", "last"],
-        )
+        spans.append((ids[row[opens]], place[opens], place[closes]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*spans)], ["id", "first", "last"])
 
 
 def _without(text: str, spans: list, width: int) -> tuple[str, int, int]:
@@ -202,13 +211,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if not 8 <= width <= 60:
         raise ValueError("width must be from 8 to 60 words")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    own_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    numbered, turn = docs, F.lit(0)
+    # Different texts that share an id are numbered. Most tables have none, and need no join.
+    hashed = docs.where(own_id.isNotNull() & text.isNotNull()).select(own_id.alias("_id"), F.xxhash64(text).alias("_hash"))
+    shared = computed_once(hashed.groupBy("_id").agg(F.sort_array(F.collect_set("_hash")).alias("_texts")).where("size(_texts) > 1"))
+    if not shared.isEmpty():
+        numbered = docs.join(shared, own_id == F.col("_id"), "left")
+        turn = F.coalesce(F.array_position("_texts", F.xxhash64(text)) - 1, F.lit(0))
+    texts = numbered.select(own_id.alias("id"), turn.cast("long").alias("turn"), text.alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     spans = (
-        texts.mapInArrow(_anchor_rows(width, _hot_anchors(texts, width)), "anchor long, id long, start int, repeats int, keys binary")
+        texts.mapInArrow(_anchor_rows(width, _hot_anchors(texts, width)), "anchor long, id long, place long, keys binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "id", "start")
-        .mapInArrow(_repeats, "id long, first int, last int")
+        .sortWithinPartitions("anchor", "id", "place")
+        .mapInArrow(_repeats, "id long, first long, last long")
         .groupBy("id")
         .agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
     )
@@ -218,16 +234,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = batch.column(batch.num_columns - 1)
-            found = [
-                (None, 0, 0) if text is None else _without(text, [(s["first"], s["last"]) for s in spans or ()], width)
-                for text, spans in zip(batch.column(at).to_pylist(), marks.to_pylist())
-            ]
-            columns = batch.columns[:-1]
+            found = []
+            for text, marks, turn in zip(*(batch.column(i).to_pylist() for i in (at, -2, -1))):
+                here = [(m["first"] - turn * TEXT_STEP, m["last"] - turn * TEXT_STEP) for m in marks or () if m["first"] // TEXT_STEP == turn]
+                found.append((None, 0, 0) if text is None else _without(text, here, width))
+            columns = batch.columns[:-2]
             columns[at] = pa.array([x[0] for x in found], pa.string())
             counts = [pa.array([x[i] for x in found], pa.int64()) for i in (1, 2)]
             yield pa.RecordBatch.from_arrays([*columns, *counts], [f.name for f in schema.fields])
 
-    own = docs.select(*(F.col(f"`{f.name}`") for f in fields))
-    joined = own.join(spans, own[id_col].cast("long") == spans["id"], "left").drop(spans["id"])
-    return joined.mapInArrow(cut, schema)
+    own = numbered.select(*(docs[f"`{f.name}`"] for f in fields), turn.cast("long").alias("_turn"))
+    joined = own.join(spans, own[id_col].cast("long") == spans["id"], "left")
+    return joined.select(*(own[f"`{f.name}`"] for f in fields), spans["_spans"], own["_turn"]).mapInArrow(cut, schema)

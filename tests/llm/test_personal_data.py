@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 
 from regstats.llm import personal_data as P
 
@@ -41,6 +43,41 @@ def test_base_spans_are_those_of_the_patterns():
         assert P.base_spans(text) == expected, text[:60]
 
 
+def test_long_runs_take_no_more_than_their_length():
+    started = time.process_time()
+    assert P.base_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    field = P.SemiMarkovField()
+    for text in ("漢" * 1_000_000 + "1", "1" + "漢" * 1_000_000, "漢1" * 200_000, "1 漢" * 100_000, "9" * 1_000_000):
+        assert P.personal_spans(text, field) == P.base_spans(text)
+    assert time.process_time() - started < 60
+
+
+def all_cuts(begin: int, n: int):
+    """Every way to cut the words from ``begin`` on into spans with a kind and words outside."""
+    if begin == n:
+        yield []
+        return
+    for rest in all_cuts(begin + 1, n):
+        yield rest
+    for end in range(begin + 1, min(begin + P.MOST_WORDS, n) + 1):
+        for rest in all_cuts(end, n):
+            for kind in range(len(P.KINDS)):
+                yield [(begin, end, kind), *rest]
+
+
+def test_field_finds_the_best_of_all_cuts():
+    rng, field = random.Random(8), P.SemiMarkovField()
+    for text in ("a1 b2", "+1 (2) 33", "x 4111 1111 ab@c.de 7", "1 2 3 4"):
+        for passage in P.passages(text):
+            n = len(passage.words)
+            spans = [(i, j) for i in range(n) for j in range(i + 1, min(i + P.MOST_WORDS, n) + 1)]
+            for feature in sorted({f for s in spans for f in passage.features(*s)}):
+                field.weights[feature] = [rng.uniform(-1, 1) for _ in P.KINDS]
+            score = {s: [sum(field.weights[f][k] for f in passage.features(*s)) for k in range(len(P.KINDS))] for s in spans}
+            best = max(all_cuts(0, n), key=lambda cut: sum(score[i, j][k] for i, j, k in cut))
+            assert sorted(field.decode(passage)) == sorted((P.KINDS[k], *passage.span(i, j)) for i, j, k in best)
+
+
 def made_up_documents():
     rows = []
     for i in range(200):

@@ -111,13 +111,22 @@ def test_windows_of_a_frequent_anchor_go_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(repeats, "HOT_WINDOWS", 30)
     line = " ".join(f"line{i}" for i in range(18))
     docs = [(i, f"a{i} b{i} {line} c{i} d{i}") for i in range(300)]
-    texts = spark.createDataFrame(docs, "id long, text string")
+    texts = spark.createDataFrame([(i, 0, text) for i, text in docs], "id long, turn long, text string")
     hot = repeats._hot_anchors(texts, 20)
     assert len(hot)
-    rows = texts.mapInArrow(repeats._anchor_rows(20, hot), "anchor long, id long, start int, repeats int, keys binary")
+    rows = texts.mapInArrow(repeats._anchor_rows(20, hot), "anchor long, id long, place long, keys binary")
     assert rows.groupBy("anchor").count().agg(F.max("count")).first()[0] < 30
 
     docs = made_up_texts() + [(1000 + i, text) for i, text in docs] + [(2000 + i, text) for i, text in docs[:9]]
     expected = plain_removal(docs)
     found = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in found} == {i: x[:2] for i, x in expected.items()}
+
+
+def test_different_texts_that_share_an_id(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    rows = [(4, f"{passage} end"), (4, f"a b c {passage}"), (4, "short"), (4, "short"), (9, f"{passage} x"), (5, None), (5, "y " * 30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {(r["doc_id"], r["n_words"]): r["n_removed"] for r in repeats.remove_repeats(frame).collect()}
+    assert sorted([got[4, 26], got[4, 28]]) == [0, 25]
+    assert (got[4, 1], got[9, 26], got[5, 0], got[5, 30]) == (0, 25, 0, 29)
