@@ -1,14 +1,19 @@
 """Documents packed into training sequences beside others on the same subject.
 
-Each task cuts its rows into shards of about ``SHARD_TOKENS`` tokens and builds an
-inverted BM25 index of each shard's words. The first unused document is the seed of a
+Documents are dealt to shards of about ``SHARD_TOKENS`` tokens, and each shard has an
+inverted BM25 index of all its words. The first unused document is the seed of a
 sequence: the index returns its closest unused neighbours, and these fill the sequence up,
 closest first. A document that does not fit is cut, and its rest opens the next
-sequence, so every sequence but a task's last is full. The last one is cut into sequences
+sequence, so every sequence but a shard's last is full. The last one is cut into sequences
 whose lengths are powers of two, which need no padding.
 
-Words are looked up in a table of known words, which is kept from task to task and
-emptied at ``KNOWN_WORDS``; the tokenizer only sees words that are new to it. That gives the same
+Which shard a document goes to depends on a telling word: one that few other documents hold,
+drawn so that documents with many rare words in common mostly draw the same one. How many
+documents hold a word, and how long documents are, is counted over all of them. A word here is one of
+``WORDS`` numbers that its tokens hash to, which bounds these counts.
+
+Texts are encoded once, and their tokens stored. Words are looked up in a task's table of
+known words, which is emptied at ``KNOWN_WORDS``; the tokenizer only sees words that are new to it. That gives the same
 ids as encoding whole texts, as its tokens never reach across white space.
 
 Defined results: a null text is empty and is packed as its end mark alone; repeated rows
@@ -18,20 +23,22 @@ are packed each on its own; an empty table gives no pieces; other columns are ig
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regstats.sources.tables import scratch_folder
+
 SEQUENCE = 4096
 SHARD_TOKENS = 1_500_000
 KNOWN_WORDS = 400_000
-QUERY_TERMS = 24
+WORDS = 1 << 20
+#: A telling word's documents are at most this share of a shard.
+TELLING_SHARE = 1 / 8
 _K1, _B = 1.2, 0.75
 
 
@@ -111,37 +118,88 @@ class WordEncoder:
         return self.ids[offsets + np.arange(len(offsets))]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of a Python worker, with the words that its earlier tasks have met."""
-    return WordEncoder(tokenizer_file)
+class WordNumbers:
+    """Numbers the words of token sequences, by the tokens between two word ends."""
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
+        size = max(vocabulary.values()) + 1
+        self.ends = np.zeros(size, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        if not self.ends.any():  # a vocabulary without word ends: each token is a word
+            self.ends[:] = True
+        self.sign, self.first = np.random.default_rng(0).integers(0, 1 << 63, (2, size), dtype=np.uint64)
+
+    def of(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of texts that end with a mark, and how many words each text has."""
+        tokens = np.concatenate(texts)
+        last = np.cumsum([len(t) for t in texts]) - 1
+        ends = self.ends[tokens]
+        ends[last] = True
+        begins = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
+        number = (np.add.reduceat(self.sign[tokens], begins) + self.first[tokens[begins]]) % np.uint64(WORDS)
+        return number.astype(np.int64), np.diff(np.searchsorted(begins, last, "right"), prepend=0)
+
+
+class WordCounts:
+    """In how many of all documents each word stands, and how many words a document has on average."""
+
+    def __init__(self, held: np.ndarray, documents: int, mean_words: float):
+        self.documents, self.mean_words = documents, max(mean_words, 1.0)
+        self.rarity = np.log(1 + (documents - held + 0.5) / (held + 0.5)).astype(np.float32)
+        self.held = held
+
+    def telling(self, most: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's turn, and the words by turn. A document's telling word is the one whose turn comes first.
+
+        Turns are drawn at random, early ones more likely for rare words; words of a single
+        document, or of more than ``most``, come last.
+        """
+        wait = np.random.default_rng(1).exponential(size=len(self.held)) / self.rarity
+        wait[(self.held < 2) | (self.held > most)] = np.inf
+        order = np.argsort(wait, kind="stable")
+        turn = np.empty(len(order), np.int64)
+        turn[order] = np.where(np.isfinite(wait[order]), np.arange(len(order)), len(order))
+        return turn, order
 
 
 class LexicalIndex:
-    """BM25 postings of a shard; a search returns unused documents, closest first."""
+    """BM25 postings of a shard; a search scores all words and returns unused documents, closest first."""
 
-    def __init__(self, texts: list[np.ndarray]):
-        self.n = len(texts)
-        sizes = np.array([len(t) for t in texts])
-        span = max((int(t.max()) for t in texts if len(t)), default=0) + 1
+    def __init__(self, words: np.ndarray, sizes: np.ndarray, counts: WordCounts):
+        self.n = n = len(sizes)
         # One number for each word of each document, ordered by word, then document.
-        pairs, count = np.unique(np.concatenate(texts) * self.n + np.repeat(np.arange(self.n), sizes), return_counts=True)
-        word, self.doc = pairs // self.n, pairs % self.n
-        held = np.bincount(word, minlength=span)
-        self.begins = np.cumsum(held) - held
-        self.held = held
-        self.rarity = np.log(1 + (self.n - held + 0.5) / (held + 0.5))
-        length = 1 - _B + _B * sizes / max(sizes.mean(), 1)
-        self.weight = self.rarity[word] * count * (_K1 + 1) / (count + _K1 * length[self.doc])
-
-    def neighbours(self, words: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        terms = np.unique(words)
-        terms = terms[self.held[terms] > 1]
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(b, b + n) for b, n in zip(self.begins[terms], self.held[terms])])
-        score = np.bincount(self.doc[at], self.weight[at], self.n) * unused
+        pairs, times = np.unique(words * n + np.repeat(np.arange(n), sizes), return_counts=True)
+        word, self.doc = pairs // n, pairs % n
+        length = 1 - _B + _B * sizes / counts.mean_words
+        self.weight = (counts.rarity[word] * times * (_K1 + 1) / (times + _K1 * length[self.doc])).astype(np.float32)
+        begins = np.flatnonzero(np.diff(word, prepend=-1))
+        self.begins, self.held = begins, np.diff(np.append(begins, len(word)))
+        self.term = np.repeat(np.arange(len(begins)), self.held)
+        order = np.argsort(self.doc, kind="stable")
+        self.terms_of = np.split(self.term[order], np.cumsum(np.bincount(self.doc, minlength=n))[:-1])
+        # Words of many documents are scored by a dense table, the others by their postings.
+        common = np.flatnonzero(self.held > n / 16)
+        self.column = np.full(len(begins), -1)
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((n, len(common)), np.float32)
+        dense = self.column[self.term] >= 0
+        self.table[self.doc[dense], self.column[self.term[dense]]] = self.weight[dense]
+
+    def scores(self, seed: int) -> np.ndarray:
+        terms = self.terms_of[seed]
+        column = self.column[terms]
+        asked = np.zeros(self.table.shape[1], np.float32)
+        asked[column[column >= 0]] = 1
+        rare = terms[column < 0]
+        held = self.held[rare]
+        at = np.repeat(self.begins[rare] - (np.cumsum(held) - held), held) + np.arange(held.sum())
+        return self.table @ asked + np.bincount(self.doc[at], self.weight[at], self.n)
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        score = self.scores(seed) * unused
         near = np.flatnonzero(score)
         return near[np.argsort(-score[near], kind="stable")]
 
@@ -186,52 +244,103 @@ class Sequences:
         )
 
 
-def _pack_shard(shard: list[tuple], sequences: Sequences) -> None:
-    """Lays every document of ``(id, words, tokens)`` down once."""
-    index = LexicalIndex([words for _, words, _ in shard])
-    unused = np.ones(len(shard), bool)
-    for seed, (doc_id, words, tokens) in enumerate(shard):
+def _pack_shard(ids: list, texts: list[np.ndarray], index: LexicalIndex, sequences: Sequences) -> Iterator[pa.RecordBatch]:
+    """Lays every document down once."""
+    unused = np.ones(len(ids), bool)
+    for seed in range(len(ids)):
         if not unused[seed]:
             continue
         unused[seed] = False
-        sequences.add(doc_id, tokens)
+        sequences.add(ids[seed], texts[seed])
         filling = sequences.id
         if sequences.used:
-            for near in index.neighbours(words, unused).tolist():
+            for near in index.neighbours(seed, unused).tolist():
                 unused[near] = False
-                sequences.add(shard[near][0], shard[near][2])
+                sequences.add(ids[near], texts[near])
                 if sequences.id != filling:
                     break
+        if len(sequences.rows) > 2000:
+            yield sequences.batch()
+    sequences.close()
+    yield sequences.batch()
 
 
-def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> DataFrame:
-    """One row per piece of a document: where it comes from, its token ids and where it went.
+def _read(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(t, "<u4") for t in column.to_pylist()]
 
-    ``ids`` are little-endian unsigned 32-bit numbers; ``doc_tokens`` counts the end mark.
-    """
+
+def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """``id`` and ``tokens`` of every row, with the end mark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
-        sequences = Sequences(TaskContext.get().partitionId() << 40)
-        shard, size = [], 0
+        encoder = WordEncoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    words = encoder.words(text or "")
-                    tokens = np.append(encoder.tokens(words), np.uint32(end_id)).astype("<u4")
-                    shard.append((doc_id, words, tokens))
-                    size += len(tokens)
-                    if size >= SHARD_TOKENS:
-                        _pack_shard(shard, sequences)
-                        shard, size = [], 0
-                        yield sequences.batch()
-                        if len(encoder.codes) > KNOWN_WORDS:
-                            encoder.forget()  # only between shards, as their words are told by number
-        if shard:
-            _pack_shard(shard, sequences)
-        sequences.close()
-        yield sequences.batch()
+                found = [np.append(encoder.tokens(encoder.words(t or "")), np.uint32(end_id)).astype("<u4").tobytes() for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "tokens"])
+                if len(encoder.codes) > KNOWN_WORDS:
+                    encoder.forget()
+
+    return docs.mapInArrow(run, "id long, tokens binary")
 
+
+def _word_counts(encoded: DataFrame, tokenizer_file: str) -> WordCounts:
+    """Counts over all documents: each task adds up its own, and at most ``WORDS`` sums reach the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, documents, total = WordNumbers(tokenizer_file), np.zeros(WORDS, np.int64), 0, 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                words, sizes = numbers.of(_read(batch.column(0).slice(at, 256)))
+                documents, total = documents + len(sizes), total + len(words)
+                held += np.bincount(np.unique(np.repeat(np.arange(len(sizes)), sizes) * WORDS + words) % WORDS, minlength=WORDS)
+        found = np.flatnonzero(held)
+        # After the words: the number of documents, and of words in all.
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, [WORDS, WORDS + 1])), pa.array(np.append(held[found], [documents, total]))], ["word", "n"])
+
+    sums = encoded.select("tokens").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(WORDS + 2, np.int64)
+    held[sums["word"].to_numpy()] = sums["n"].to_numpy()
+    return WordCounts(held[:WORDS], int(held[WORDS]), held[WORDS + 1] / max(held[WORDS], 1))
+
+
+def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> DataFrame:
+    """One row per piece of a document: where it comes from, its token ids and where it went.
+
+    ``ids`` are little-endian unsigned 32-bit numbers; ``doc_tokens`` counts the end mark.
+    """
+    spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "tokens")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    _encoded(rows, tokenizer_file, end_id).write.option("compression", "zstd").parquet(path)
+    encoded = spark.read.parquet(path)
+    counts = _word_counts(encoded, tokenizer_file)
+    tokens = encoded.agg(F.sum(F.octet_length("tokens")) / 4).first()[0] or 0
+    shards = max(1, -int(-tokens // SHARD_TOKENS))
+    turn, order = counts.telling(TELLING_SHARE * counts.documents / shards)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers(tokenizer_file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                words, sizes = numbers.of(_read(part.column(1)))
+                first = np.minimum.reduceat(turn[words], np.cumsum(sizes) - sizes)
+                # A document without a telling word goes anywhere.
+                anywhere = np.add.reduceat(words, np.cumsum(sizes) - sizes) + at + np.arange(len(sizes))
+                word = np.where(first < WORDS, order[np.minimum(first, WORDS - 1)], anywhere)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array((word * 2654435761 % (1 << 32) * shards >> 32).astype(np.int32))], ["id", "tokens", "shard"])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, shard = [], [], 0
+        for batch in batches:
+            if batch.num_rows:
+                ids += batch.column(0).to_pylist()
+                texts += _read(batch.column(1))
+                shard = batch.column(2)[0].as_py()
+        if ids:
+            index = LexicalIndex(*WordNumbers(tokenizer_file).of(texts), counts)
+            yield from _pack_shard(ids, texts, index, Sequences(shard << 40))
+
+    kind = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+    return encoded.mapInArrow(dealt, "id long, tokens binary, shard int").repartitionById(shards, "shard").mapInArrow(packed, kind)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
+from regstats.llm.arrow_columns import with_arrow_column
 from regstats.llm.recompression import mix, window_names
 from regstats.sources.tables import computed_once
 
@@ -203,6 +204,16 @@ def _without(text: str, spans: list, width: int) -> tuple[str, int, int]:
     return kept.decode(), len(begins), int(covered.sum())
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel to meet their marks: their length in bytes, then the compressed bytes."""
+    raw = [None if t is None else t.encode() for t in texts.to_pylist()]
+    return pa.array([None if t is None else len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in raw], pa.binary())
+
+
+def _expanded(held: bytes | None) -> str | None:
+    return None if held is None else pa.decompress(held[8:], int.from_bytes(held[:8], "little"), "zstd", asbytes=True).decode()
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20) -> DataFrame:
     """``docs`` with repeats cut out of the text, and how many words it had and lost.
 
@@ -235,7 +246,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, marks, turn in zip(*(batch.column(i).to_pylist() for i in (at, -2, -1))):
+            for held, marks, turn in zip(*(batch.column(i).to_pylist() for i in (at, -2, -1))):
+                text = _expanded(held)
                 here = [(m["first"] - turn * TEXT_STEP, m["last"] - turn * TEXT_STEP) for m in marks or () if m["first"] // TEXT_STEP == turn]
                 found.append((None, 0, 0) if text is None else _without(text, here, width))
             columns = batch.columns[:-2]
@@ -243,6 +255,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             counts = [pa.array([x[i] for x in found], pa.int64()) for i in (1, 2)]
             yield pa.RecordBatch.from_arrays([*columns, *counts], [f.name for f in schema.fields])
 
-    own = numbered.select(*(docs[f"`{f.name}`"] for f in fields), turn.cast("long").alias("_turn"))
-    joined = own.join(spans, own[id_col].cast("long") == spans["id"], "left")
+    kept = numbered.select(*(docs[f"`{f.name}`"] for f in fields), own_id.alias("_own"), turn.cast("long").alias("_turn"))
+    own = with_arrow_column(kept, text_col, T.BinaryType(), kept[text_col].cast("string"), lambda: _compressed)
+    joined = own.join(spans, own["_own"] == spans["id"], "left")
     return joined.select(*(own[f"`{f.name}`"] for f in fields), spans["_spans"], own["_turn"]).mapInArrow(cut, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -54,13 +55,39 @@ def test_single_words_are_encoded_as_by_the_tokenizer(vocabulary):
         assert encoder.tokens(encoder.words(word)).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
-def test_related_documents_share_sequences(spark, vocabulary):
-    rows = [(i, " ".join(f"subject{i % 4}x{(i * k) % 50}" for k in range(1, 120))) for i in range(80)]
-    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), vocabulary).collect()
+def test_ranking_is_that_of_bm25_over_all_words():
+    rng = np.random.default_rng(4)
+    texts = [rng.zipf(1.3, n) % 500 for n in rng.integers(1, 200, 90)]
+    held = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=packing.WORDS) * 3
+    counts = packing.WordCounts(held, 300, 120.0)
+    index = packing.LexicalIndex(np.concatenate(texts), np.array([len(t) for t in texts]), counts)
+    for seed in range(0, 90, 7):
+        expected = []
+        for text in texts:
+            score = 0.0
+            for word in set(texts[seed].tolist()) & set(text.tolist()):
+                times, rarity = int((text == word).sum()), np.log(1 + (300 - held[word] + 0.5) / (held[word] + 0.5))
+                score += rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(text) / 120))
+            expected.append(score)
+        assert np.allclose(index.scores(seed), expected, rtol=1e-4)
+        unused = rng.random(90) < 0.5
+        near = index.neighbours(seed, unused)
+        assert set(near) == {i for i in range(90) if unused[i] and expected[i] > 0}
+        assert (np.diff(np.array(expected)[near]) <= 1e-3).all()
+
+
+def test_related_documents_share_sequences(spark, vocabulary, monkeypatch):
+    """Also when they come from different parts of a table that fills several shards."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 30_000)
+    monkeypatch.setattr(packing, "TELLING_SHARE", 1)  # a subject here is most of a shard
+    rows = [(i, " ".join(f"{'abcdefgh'[i % 8]}{'stuv'[k % 4]}{'klmnopq'[(i * k) % 7]}{'wxyz'[k * i % 3]}o" for k in range(1, 400))) for i in range(160)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), vocabulary).collect()
     together = defaultdict(set)
     for p in pieces:
-        together[p["sequence_id"]].add(p["doc_id"] % 4)
-    assert sum(len(s) == 1 for s in together.values()) > len(together) / 2
+        together[p["sequence_id"]].add(p["doc_id"])
+    pairs = [(a % 8) == (b % 8) for held in together.values() for a, b in combinations(sorted(held), 2)]
+    assert len({p["sequence_id"] >> 40 for p in pieces}) > 3
+    assert sum(pairs) > len(pairs) / 2  # an eighth, if they were packed in any order
 
 
 def test_empty_table(spark, vocabulary):
