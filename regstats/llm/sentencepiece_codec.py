@@ -1,69 +1,114 @@
 """Encoding with a SentencePiece BPE vocabulary, with seeded merge-dropout, and decoding.
 
 Merges are taken from an agenda, best score first, leftmost among equals. A candidate may
-be skipped: a hash keyed by the seed, the text's variant, the segment and the place of the
-merge decides, so the same call always gives the same pieces, on any executor. Skipped
-merges leave smaller pieces, and every segmentation decodes to the same text. Without
-dropout the ids are those of the SentencePiece library.
+be skipped: a hash keyed by the seed, the document, the segment's place in the text and the place of the
+merge decides. So every occurrence of a word draws anew, and the same call always gives
+the same pieces, on any executor. Skipped merges leave smaller pieces, and every
+segmentation decodes to the same text. Without dropout the ids are those of the SentencePiece library.
 
 No piece reaches across the start of a word, so texts are cut into words with their
-leading spaces, and each Python worker keeps the pieces of those it has met. New words of
+leading spaces. What becomes of a word depends only on which of its merges are skipped. A
+task therefore keeps the pieces for each word and set of skipped merges that it has met,
+with the merges that led there. An occurrence that skips none of these has these pieces; one
+that skips some goes on to the set with the first of them added. New words of
 up to ``SHORT`` characters are merged side by side, a step of each agenda at a time;
-longer ones have an agenda of their own. A text gets one of ``VARIANTS`` variants by its
-id: texts with the same word mostly get different pieces.
+longer ones have an agenda of their own.
 
 Characters outside the vocabulary become byte pieces. So does the sign U+2581, which
 stands for a space inside pieces; texts that hold it therefore also decode to themselves.
 
-Defined results: null stays null in both directions; an empty text has no ids; a row with
-a null id is encoded as variant 0; repeated rows get equal ids.
+Defined results: null stays null in both directions; an empty text has no ids; rows with a
+null id draw alike; repeated rows get equal ids.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest
 
 from regstats.llm.arrow_columns import with_arrow_column
 
-VARIANTS = 4
-#: Segments that a task keeps before it starts anew.
-KNOWN_SEGMENTS = 250_000
+#: Cases of words and skipped merges that a task keeps before it starts anew.
+KNOWN_CASES = 400_000
 _SPACE = "▁"
 _SEGMENT = re.compile(r"\n| *[^ \n]+| +")
 #: Longest segment that is merged side by side with others.
 SHORT = 40
-_WORD_64 = (1 << 64) - 1
-_PLACE, _LENGTH, _DRAW = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit numbers evenly."""
+    x = (x ^ (x >> np.uint64(30))) * _MIX_1
+    x = (x ^ (x >> np.uint64(27))) * _MIX_2
+    return x ^ (x >> np.uint64(31))
+
+
+def _merge_code(place, length):
+    """One number for a merge: where its piece begins in the segment, and how long it is."""
+    return (place << 32) + length
+
+
+class Lists:
+    """Lists of whole numbers, laid one after another; grows by doubling."""
+
+    def __init__(self):
+        self.values, self.ends, self.n = np.zeros(1 << 16, np.int64), np.zeros(1 << 12, np.int64), 0
+
+    def add(self, lists: list) -> None:
+        start = self.ends[self.n - 1] if self.n else 0
+        ends = start + np.cumsum([len(x) for x in lists])
+        while ends[-1] > len(self.values):
+            self.values = np.append(self.values, np.zeros_like(self.values))
+        while self.n + len(lists) > len(self.ends):
+            self.ends = np.append(self.ends, np.zeros_like(self.ends))
+        self.values[start : ends[-1]] = np.concatenate(lists)
+        self.ends[self.n : self.n + len(lists)] = ends
+        self.n += len(lists)
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some lists in a row, and how many each has."""
+        begins = np.where(which > 0, self.ends[which - 1], 0)
+        sizes = self.ends[which] - begins
+        return self.values[np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())], sizes
+
+
+def _vocabulary(model_file: str):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+    size = model.get_piece_size()
+    pieces = [model.id_to_piece(i) for i in range(size)]
+    special = [model.is_control(i) or model.is_unknown(i) for i in range(size)]
+    return model, pieces, special, [model.is_byte(i) for i in range(size)]
+
+
+def piece_bytes(model_file: str) -> list[bytes]:
+    """What each piece stands for."""
+    _, pieces, special, byte = _vocabulary(model_file)
+    return [b"" if special[i] else bytes([int(p[3:5], 16)]) if byte[i] else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+
+
+def decoded(ids: list[int], raw: list[bytes]) -> str:
+    return b"".join(map(raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 class PieceCodec:
     """A SentencePiece BPE vocabulary and the segments encoded so far."""
 
     def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
-        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        special = [model.is_control(i) or model.is_unknown(i) for i in range(len(pieces))]
-        byte = [model.is_byte(i) for i in range(len(pieces))]
+        model, pieces, special, byte = _vocabulary(model_file)
         self.ids = {p: i for i, p in enumerate(pieces) if not (special[i] or byte[i])}
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         self.bytes = {int(pieces[i][3:5], 16): i for i in range(len(pieces)) if byte[i]}
-        self.raw = [
-            b"" if special[i] else bytes([int(p[3:5], 16)]) if byte[i] else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)
-        ]
         self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.known: list[dict[str, list[int]]] = [{} for _ in range(VARIANTS)]
+        self.forget()
 
         # For merging side by side. A character without a piece has the number size + code point.
         self.size = len(pieces)
@@ -79,66 +124,105 @@ class PieceCodec:
         self.pairs, self.joined = pairs[order], table[order, 2]
         self.score_of = np.array([model.get_score(i) for i in range(self.size)], np.float32)
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
-        return self.encode_all([text], [variant % VARIANTS])[0]
+    def forget(self) -> None:
+        """Drops all cases: words with their skipped merges."""
+        self.words: dict[str, int] = {}
+        self.further: dict[tuple[int, int], int] = {}  # a case and the merge that it skips next
+        self.cases: list[tuple[str, tuple[int, ...]]] = []
+        self.merges, self.pieces = Lists(), Lists()
 
-    def encode_all(self, texts: list[str], variants: list[int]) -> list[list[int]]:
-        """Piece ids of every text."""
-        if sum(map(len, self.known)) >= KNOWN_SEGMENTS:
-            for known in self.known:
-                known.clear()
+    def encode(self, text: str, key: int = 0) -> list[int]:
+        return self.encode_all([text], [key])[0].tolist()
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Piece ids of every text; ``keys`` tell the documents apart."""
+        if len(self.cases) >= KNOWN_CASES:
+            self.forget()
         cut = [_SEGMENT.findall(" " + text) if text else [] for text in texts]
-        met = [set() for _ in self.known]
-        for v, segments in zip(variants, cut):
-            met[v].update(segments)
-        new = [(v, s) for v, segments in enumerate(met) for s in segments.difference(self.known[v])]
-        new.sort(key=lambda x: len(x[1]))
-        short = sum(len(s) <= SHORT for _, s in new)
+        sizes = np.array([len(c) for c in cut], np.int64)
+        flat = [segment for segments in cut for segment in segments]
+        if not flat:
+            return [np.zeros(0, np.int64) for _ in texts]
+        new = list(dict.fromkeys(s for s in flat if s not in self.words))
+        self.words.update(zip(new, self._learn([(s, ()) for s in new])))
+        case = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
+        if self.limit:
+            text_key = _mixed(np.array(keys, np.int64).view(np.uint64) + np.uint64(self.seed & ((1 << 64) - 1)))
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            self._drop(case, _mixed(np.repeat(text_key, sizes) + place.astype(np.uint64)))
+        ids, counts = self.pieces.take(case)
+        ends = np.concatenate(([0], np.cumsum(counts)))[np.cumsum(sizes)]
+        return np.split(ids, ends[:-1])
+
+    def _drop(self, case: np.ndarray, key: np.ndarray) -> None:
+        """Moves each occurrence on until it skips none of the merges of its case."""
+        left = np.arange(len(case))
+        while len(left):
+            merges, counts = self.merges.take(case[left])
+            row = np.repeat(np.arange(len(left)), counts)
+            skipped = np.flatnonzero(_mixed(key[left][row] ^ merges.view(np.uint64)) >> np.uint64(32) < np.uint64(self.limit))
+            rows, first = np.unique(row[skipped], return_index=True)
+            left, merge = left[rows], merges[skipped[first]]
+            steps, which = np.unique(np.stack([case[left], merge]), axis=1, return_inverse=True)
+            steps = list(zip(*steps.tolist()))
+            new = [s for s in steps if s not in self.further]
+            self.further.update(zip(new, self._learn([(self.cases[c][0], (*self.cases[c][1], m)) for c, m in new])))
+            case[left] = np.array([self.further[s] for s in steps], np.int64)[which.ravel()]
+
+    def _learn(self, cases: list[tuple[str, tuple[int, ...]]]) -> range:
+        """Numbers new cases and merges them."""
+        numbers = range(len(self.cases), len(self.cases) + len(cases))
+        order = sorted(range(len(cases)), key=lambda i: (len(cases[i][0]), len(cases[i][1])))
+        found: list = [None] * len(cases)
+        short = sum(len(s) <= SHORT for s, _ in cases)
         for at in range(0, short, 3000):  # few enough to stay in the processor's cache
-            part = new[at : min(at + 3000, short)]
-            for (v, s), ids in zip(part, self._merge_side_by_side(part)):
-                self.known[v][s] = ids
-        for v, s in new[short:]:
-            self.known[v][s] = self._merge(s, v)
-        return [list(chain.from_iterable(map(self.known[v].__getitem__, segments))) for v, segments in zip(variants, cut)]
-
-    def _key(self, segment: str, variant: int) -> int:
-        return xxh3_64_intdigest(segment.encode("utf-8", "surrogatepass"), (self.seed * VARIANTS + variant) & _WORD_64)
-
-    def _candidates(self, left, right, place, length, key):
+            part = order[at : min(at + 3000, short)]
+            for i, result in zip(part, self._merge_side_by_side([cases[i] for i in part])):
+                found[i] = result
+        for i in order[short:]:
+            found[i] = self._merge(*cases[i])
+        if cases:
+            self.cases += cases
+            self.merges.add([np.array(m, np.int64) for m, _ in found])
+            self.pieces.add([np.array(p, np.int64) for _, p in found])
+        return numbers
+
+    def _candidates(self, left, right, place, length, skipped):
         """The piece that two neighbours would make, and its score; none if skipped or unknown."""
         pair = np.where((left < self.size) & (right < self.size), left * self.size + right, -1)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         found = self.pairs[at] == pair
-        if self.limit:
-            draw = (key ^ (place.astype(np.uint64) * np.uint64(_PLACE) + length.astype(np.uint64) * np.uint64(_LENGTH))) * np.uint64(_DRAW)
-            found &= (draw >> np.uint64(32)) >= np.uint64(self.limit)
+        for column in skipped.T:
+            found &= _merge_code(place, length) != (column[:, None] if place.ndim == 2 else column)
         piece = self.joined[at]
         return piece, np.where(found, self.score_of[piece], -np.inf).astype(np.float32)
 
-    def _merge_side_by_side(self, segments: list[tuple[int, str]]) -> list[list[int]]:
-        """Pieces of short segments: in each round, every segment takes its best merge."""
-        sizes = np.array([len(s) for _, s in segments])
-        n, width = len(segments), int(sizes.max())
-        codes = np.array([s for _, s in segments], f"<U{width}").view(np.uint32).reshape(n, width)
+    def _merge_side_by_side(self, cases: list[tuple[str, tuple[int, ...]]]) -> list[tuple[np.ndarray, list[int]]]:
+        """Merges and pieces of short segments: in each round, every segment takes its best merge."""
+        sizes = np.array([len(s) for s, _ in cases])
+        n, width = len(cases), int(sizes.max())
+        codes = np.array([s for s, _ in cases], f"<U{width}").view(np.uint32).reshape(n, width)
         columns = np.arange(width + 1)
         piece = np.column_stack([np.where(columns[:-1] < sizes[:, None], self.of_char[codes], -1), np.full(n, -1)])
         begin = np.minimum(np.append(columns, width + 1), sizes[:, None])  # where each symbol begins; the end at last
-        key = np.array([self._key(s, v) for v, s in segments] if self.limit else [0] * n, np.uint64)
-        joined, score = self._candidates(piece[:, :-1], piece[:, 1:], begin[:, :-2], begin[:, 2:] - begin[:, :-2], key[:, None])
+        most = max(len(own) for _, own in cases)
+        skipped = np.array([(*own, *(-1,) * (most - len(own))) for _, own in cases], np.int64).reshape(n, most)
+        joined, score = self._candidates(piece[:, :-1], piece[:, 1:], begin[:, :-2], begin[:, 2:] - begin[:, :-2], skipped)
         score[piece[:, 1:] < 0] = -np.inf
         done = np.full((n, width + 1), -1)
-        rows = np.arange(n)
+        rows, taken, of_row = np.arange(n), [], []
         while len(rows):
             best = score.argmax(axis=1)
             each = np.arange(len(rows))
             live = score[each, best] > -np.inf
             if not live.all():
                 done[rows[~live]] = piece[~live]
-                rows, piece, begin, joined, score, key, best = (x[live] for x in (rows, piece, begin, joined, score, key, best))
+                rows, piece, begin, joined, score, skipped, best = (x[live] for x in (rows, piece, begin, joined, score, skipped, best))
                 each = each[: len(rows)]
                 if not len(rows):
                     break
+            taken.append(_merge_code(begin[each, best], begin[each, best + 2] - begin[each, best]))
+            of_row.append(rows)
             piece[each, best] = joined[each, best]
             moved = columns + (columns > best[:, None])
             last = np.minimum(moved, width)
@@ -150,26 +234,24 @@ class PieceCodec:
             for side in (0, -1):  # the new piece with its right and its left neighbour
                 at = np.maximum(best + side, 0)
                 a, b = piece[each, at], piece[each, at + 1]
-                new, value = self._candidates(a, b, begin[each, at], begin[each, np.minimum(at + 2, width + 1)] - begin[each, at], key)
+                new, value = self._candidates(a, b, begin[each, at], begin[each, np.minimum(at + 2, width + 1)] - begin[each, at], skipped)
                 joined[each, at], score[each, at] = new, np.where(b < 0, -np.inf, value)
         held = done >= 0
         flat, ends = done[held].tolist(), np.cumsum(held.sum(axis=1)).tolist()
         out = [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
         for i in np.flatnonzero((done >= self.size).any(axis=1)).tolist():
             out[i] = [x for p in out[i] for x in ([p] if p < self.size else self._byte_ids(chr(p - self.size)))]
-        return out
+        of_row, taken = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (of_row, taken))
+        order = np.argsort(of_row, kind="stable")
+        return list(zip(np.split(taken[order], np.cumsum(np.bincount(of_row, minlength=n))[:-1]), out))
 
     def _byte_ids(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode()]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
-    def _merge(self, segment: str, variant: int) -> list[int]:
-        """Pieces of one segment: merges in the order of the agenda, some skipped."""
+    def _merge(self, segment: str, skipped: tuple[int, ...]) -> tuple[list[int], list[int]]:
+        """Merges and pieces of one segment, in the order of the agenda."""
         symbols = [_SPACE if c == " " else "\0" + c if c == _SPACE else c for c in segment]
-        n, scores, limit = len(symbols), self.scores, self.limit
-        key = self._key(segment, variant) if limit else 0
+        n, scores, taken = len(symbols), self.scores, []
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(-scores[p], i, p) for i in range(n - 1) if (p := symbols[i] + symbols[i + 1]) in scores]
         heapify(agenda)
@@ -178,10 +260,10 @@ class PieceCodec:
             j = after[i]
             if j >= n or symbols[i] is None or symbols[i] + symbols[j] != piece:
                 continue  # one side has changed since
-            if limit:
-                draw = (key ^ (i * _PLACE + len(piece) * _LENGTH)) * _DRAW & _WORD_64
-                if draw >> 32 < limit:
-                    continue
+            code = _merge_code(i, len(piece))
+            if code in skipped:
+                continue
+            taken.append(code)
             symbols[i], symbols[j] = piece, None
             after[i] = k = after[j]
             if k < n:
@@ -199,13 +281,7 @@ class PieceCodec:
                 out.append(ids[piece])
             else:
                 out += self._byte_ids(piece if len(piece) == 1 else piece[1:])
-        return out
-
-
-#: One codec for each vocabulary and setting in a Python worker, kept from task to task.
-@lru_cache(maxsize=2)
-def _codec(model_file: str, dropout: float = 0.0, seed: int = 0) -> PieceCodec:
-    return PieceCodec(model_file, dropout, seed)
+        return taken, out
 
 
 def encode_pieces(
@@ -214,17 +290,18 @@ def encode_pieces(
     """``docs`` with ``piece_ids``, the ids of each text's pieces."""
 
     def convert():
-        codec = _codec(model_file, dropout, seed)
+        codec = PieceCodec(model_file, dropout, seed)
 
         def one(column: pa.Array) -> pa.Array:
-            texts = column.field(1).to_pylist()
-            ids = codec.encode_all([t or "" for t in texts], column.field(0).to_pylist())
-            return pa.array([None if t is None else np.array(i, np.int32) for t, i in zip(texts, ids)], pa.list_(pa.int32()))
+            texts, found = column.field(1).to_pylist(), []
+            keys = column.field(0).to_pylist()
+            for at in range(0, len(texts), 64):
+                found += codec.encode_all([t or "" for t in texts[at : at + 64]], keys[at : at + 64])
+            return pa.array([None if t is None else i.astype(np.int32) for t, i in zip(texts, found)], pa.list_(pa.int32()))
 
         return one
 
-    variant = F.when(F.col(id_col).isNull(), 0).otherwise(F.pmod(F.xxhash64(id_col), F.lit(VARIANTS)))
-    source = F.struct(variant.alias("variant"), F.col(text_col).cast("string").alias("text"))
+    source = F.struct(F.xxhash64(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     return with_arrow_column(docs, "piece_ids", T.ArrayType(T.IntegerType()), source, convert)
 
 
@@ -232,11 +309,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     """``encoded`` with ``text_col``, the text that each row's piece ids stand for."""
 
     def convert():
-        codec = _codec(model_file)
-
-        def one(column: pa.Array) -> pa.Array:
-            return pa.array([None if ids is None else codec.decode(ids) for ids in column.to_pylist()], pa.string())
-
-        return one
+        raw = piece_bytes(model_file)
+        return lambda column: pa.array([None if ids is None else decoded(ids, raw) for ids in column.to_pylist()], pa.string())
 
     return with_arrow_column(encoded, text_col, T.StringType(), F.col(ids_col), convert)

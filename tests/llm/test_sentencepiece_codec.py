@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
+import numpy as np
 import pytest
 
 from regstats.llm import sentencepiece_codec as S
@@ -34,18 +36,52 @@ def test_same_ids_as_the_library_without_dropout(model):
 
 
 def test_dropout_varies_and_decodes(model):
-    codecs = [S.PieceCodec(model, 0.3, seed) for seed in (0, 0, 1)]
+    codecs, raw = [S.PieceCodec(model, 0.3, seed) for seed in (0, 0, 1)], S.piece_bytes(model)
     texts = [*TEXTS, *random_texts(), "own ▁ sign"]
     first, again, other = ([c.encode(t, 1) for t in texts] for c in codecs)
     assert first == again and first != other
     assert first != [codecs[0].encode(t, 2) for t in texts]
-    assert all(codecs[2].decode(ids) == text for ids, text in zip(first, texts))
-
-
-def test_one_agenda_or_many_give_the_same_pieces(model):
+    assert all(S.decoded(ids, raw) == text for ids, text in zip(first, texts))
+
+
+def test_each_occurrence_of_a_word_draws_anew(model):
+    ids = S.PieceCodec(model, 0.1).encode("theatre " * 2000)
+    raw, cuts, word = S.piece_bytes(model), set(), []
+    for piece in ids:
+        if raw[piece].startswith(b" ") and word:
+            cuts.add(tuple(word))
+            word = []
+        word.append(piece)
+    assert len(cuts) > 10
+
+
+def plain_pieces(codec, segment: str, key: int) -> list[str]:
+    """Takes the best merge that is left, again and again; a merge is skipped by its own draw."""
+    symbols = [(i, "▁" if c == " " else c) for i, c in enumerate(segment)]
+    while True:
+        best = None
+        for at in range(len(symbols) - 1):
+            piece = symbols[at][1] + symbols[at + 1][1]
+            if piece in codec.scores and (best is None or codec.scores[piece] > codec.scores[best[1]]):
+                draw = S._mixed(np.array([key ^ S._merge_code(symbols[at][0], len(piece))], np.uint64))[0]
+                if draw >> np.uint64(32) >= codec.limit:
+                    best = at, piece
+        if best is None:
+            return [piece for _, piece in symbols]
+        at, piece = best
+        symbols[at : at + 2] = [(symbols[at][0], piece)]
+
+
+@pytest.mark.parametrize("short", [0, 40])
+def test_pieces_are_those_of_plain_dropout(model, monkeypatch, short):
+    monkeypatch.setattr(S, "SHORT", short)
     codec = S.PieceCodec(model, 0.2, 5)
-    segments = [(v, s) for t in random_texts()[:100] for s in S._SEGMENT.findall(" " + t) for v in (0, 3) if len(s) <= S.SHORT]
-    assert codec._merge_side_by_side(segments) == [codec._merge(s, v) for v, s in segments]
+    texts = [re.sub("[^a-z ]", "", t) for t in random_texts()[:60]]
+    for key, (text, got) in enumerate(zip(texts, codec.encode_all(texts, list(range(60))))):
+        text_key, expected = S._mixed(np.array([key + 5], np.uint64)), []
+        for place, segment in enumerate(S._SEGMENT.findall(" " + text) if text else []):
+            expected += plain_pieces(codec, segment, int(S._mixed(text_key + np.uint64(place))[0]))
+        assert got.tolist() == [codec.ids[p] for p in expected]
 
 
 def test_columns_and_odd_rows(spark, model):
