@@ -21,9 +21,13 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents whose text is in a language; missing labels are filled in."""
-    found = language_id.predict_language(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    """Keeps documents whose text is in a language; missing labels are filled in.
+
+    Without any label to learn from, all texts with a letter stay as they are.
+    """
+    found = language_id.predict_language(docs, language_id.fit(docs)).where(language_id.has_letter(F.col("text")))
+    predicted = F.nullif("lang_pred", F.lit(language_id.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*COLUMNS)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
