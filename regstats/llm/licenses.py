@@ -9,7 +9,8 @@ text is told from a short notice. The version that a sentence holds completes th
 licence's name.
 
 A notice may name several licences: one that follows another after "or" or "and" counts
-too. Texts without any telling word are passed over.
+too. So do the identifiers of SPDX lines, and a licence's name that has a line for itself. Texts
+without any telling word are passed over.
 
 Defined results: a null or empty text has no licences; repeated rows get equal results;
 other columns are carried along (an existing ``licences`` is replaced).
@@ -53,6 +54,10 @@ NAMES = {
     "gpl": ["gnu general public license(?: version)?(?: #)?", "(?:gnu )?gpl(?: version)? ?#"],
     "mpl": ["mozilla public license(?: version| v)?(?: #)?", "mpl(?: version)? ?#"],
     "isc": ["isc license"],
+    "epl": ["eclipse public license(?: version| v)?(?: #)?"],
+    "bsl": ["boost software license(?: version)?(?: #)?"],
+    "zlib": ["zlib license"],
+    "unlicense": ["(?:the )?unlicense"],
     "bsd-2": ["(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: simplified)? license"],
     "bsd-3": ["(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: (?:new|revised))?(?: or revised)? license"],
     **{
@@ -60,6 +65,12 @@ NAMES = {
         for terms in _CC_TERMS
     },
 }
+#: Identifiers that stand in SPDX lines.
+SPDX = {
+    "mit": ["mit"], "isc": ["isc"], "zlib": ["zlib"], "unlicense": ["unlicense"], "bsd-2": ["bsd 2 clause"], "bsd-3": ["bsd 3 clause"],
+    **{name: [f"{name} #(?: only| or later)?"] for name in ("apache", "lgpl", "agpl", "gpl", "mpl", "epl", "bsl")},
+    **{f"cc-{terms.lower()}": [f"cc {terms.lower().replace('-', ' ')} #"] for terms in _CC_TERMS},
+}
 #: Known sentences as patterns over words, by identifier; ``*`` is a name of some words.
 SENTENCES = {
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"],
@@ -68,6 +79,8 @@ SENTENCES = {
     "isc-grant": ["permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
     "0bsd-grant": ["permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"],
     "isc-as-is": ["the software is provided as is and * disclaims? all warranties with regard to this software including all implied warranties of merchantability and fitness"],
+    "unlicense-text": ["this is free and unencumbered software released into the public domain"],
+    "bsl-grant": ["permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
     "apache-title": ["apache license version # january 2004"],
     "apache-obtain": ["you may obtain a copy of the license at"],
     **{
@@ -99,7 +112,7 @@ SENTENCES = {
 }
 _LICENCE = {
     "mit": "MIT", "apache": "Apache", "lgpl": "LGPL", "agpl": "AGPL", "gpl": "GPL", "mpl": "MPL", "isc": "ISC",
-    "bsd-2": "BSD-2-Clause", "bsd-3": "BSD-3-Clause", **{f"cc-{terms.lower()}": f"CC-{terms}" for terms in _CC_TERMS},
+    "epl": "EPL", "bsl": "BSL", "zlib": "Zlib", "unlicense": "Unlicense", "bsd-2": "BSD-2-Clause", "bsd-3": "BSD-3-Clause", **{f"cc-{terms.lower()}": f"CC-{terms}" for terms in _CC_TERMS},
 }
 #: Licences by the sequence of their sentences; earlier rules win.
 RULES = [
@@ -117,19 +130,24 @@ RULES = [
     ("Apache", ["apache-title", "apache-notice", "apache-obtain"]),
     ("Apache", ["apache-title"]),
     ("Apache", ["apache-notice", "apache-obtain"]),
+    ("Unlicense", ["unlicense-text"]),
+    ("BSL", ["bsl-notice", "bsl-grant"]),
+    ("BSL-1.0", ["bsl-grant"]),
     ("MPL", ["mpl-title", "mpl-source"]),
     ("MPL", ["mpl-title"]),
     ("MPL", ["mpl-source"]),
     *((_LICENCE[x], rule) for x in ("lgpl", "agpl", "gpl") for rule in ([f"{x}-title", f"{x}-free"], [f"{x}-title"], [f"{x}-free"])),
     *((f"CC-{x}", [f"cc-{x.lower()}-title"] * n) for x in _CC_TERMS for n in (2, 1)),
-    *((licence, [f"{name}-notice"]) for name, licence in _LICENCE.items()),
+    *((licence, [f"{name}-{kind}"]) for name, licence in _LICENCE.items() for kind in ("notice", "heading")),
 ]
-_VERSIONED = ("Apache", "LGPL", "AGPL", "GPL", "MPL", "CC-")
+_VERSIONED = ("Apache", "LGPL", "AGPL", "GPL", "MPL", "EPL", "BSL", "CC-")
 _NOTICE = (
     "(?:licensed|released|distributed|published|(?:made )?available) under "
     "(?:the terms of )?(?:either )?(?:of )?(?:the |an? )?"
 )
 _ALSO = "(?:or|and) (?:under )?(?:the terms of )?(?:the |an? )?"
+#: What may stand beside a licence's name in a heading.
+_BEFORE_HEADING, _AFTER_HEADING = re.compile(r"[\W_]*\Z"), re.compile(r"[^\w\n]*(?:\(\w+\)[^\w\n]*)?(?:\n|\Z)")
 
 
 def _pattern(sentence: str) -> str:
@@ -140,16 +158,17 @@ def _pattern(sentence: str) -> str:
 def _known() -> tuple[re.Pattern, list[str]]:
     """One expression for all sentences, with a group for each identifier in the list."""
     one_of = lambda listed: "|".join(f"({'|'.join(map(_pattern, patterns))})" for patterns in listed.values())
-    notices = [f"{start}(?:{one_of(NAMES)})" for start in (_NOTICE, _ALSO)]
-    identifiers = [*SENTENCES, *(f"{name}-notice" for name in NAMES), *(f"{name}-also" for name in NAMES)]
-    return re.compile(f"(?<![^ ])(?:{'|'.join([one_of(SENTENCES), *notices])})(?![^ ])"), identifiers
+    groups = [("notice", _NOTICE, NAMES), ("also", _ALSO, NAMES), ("notice", "spdx license identifier ", SPDX), ("also", "(?:or|and) ", SPDX), ("heading", "(?:the )?", NAMES)]
+    named = [f"{start}(?:{one_of(names)})" for _, start, names in groups]
+    identifiers = [*SENTENCES, *(f"{name}-{kind}" for kind, _, names in groups for name in names)]
+    return re.compile(f"(?<![^ ])(?:{'|'.join([one_of(SENTENCES), *named])})(?![^ ])"), identifiers
 
 
 _SENTENCE, _IDENTIFIERS = _known()
 _VERSION = re.compile(r"(?<![^ vl])\d{1,2}(?: \d)?(?![^ ])")
 #: What a notice says of its subject, before it.
 _SUBJECT = re.compile(r"\b(?:this|the)\s+(?:[\w-]+\s+){1,3}?(?:is|are)\s+(?:dual[\s-])?$", re.I)
-_TELLING = re.compile(r"licen[cs]e|permission|redistribut|warrant|copyright", re.I)
+_TELLING = re.compile(r"licen[cs]e|permission|redistribut|warrant|copyright|unencumbered", re.I)
 _WORD = re.compile(r"[^\W_]+")
 LICENCES = T.ArrayType(
     T.StructType(
@@ -176,6 +195,10 @@ def known_sentences(text: str) -> list[tuple[str, list[str], int, int]]:
             name = name.removesuffix("also") + "notice"
         first, last = (bisect_right(begins, (at, len(text))) - 1 for at in (m.start(), m.end() - 1))
         start = begins[first][1]
+        if name.endswith("-heading"):  # the name must have its line for itself
+            line = text.rfind("\n", 0, start) + 1
+            if not _BEFORE_HEADING.match(text, line, start) or not _AFTER_HEADING.match(text, ends[last]):
+                continue
         if name.endswith("-notice"):
             if before != m.start() - 1 and (subject := _SUBJECT.search(text, max(0, start - 80), start)):
                 start = subject.start()
@@ -196,7 +219,10 @@ def licences(text: str | None) -> list[dict]:
             if names[at : at + len(rule)] == rule:
                 version = next((".".join(s[1]) for s in sentences[at : at + len(rule)] if s[1]), "")
                 named = f"{licence}-{version}" if version and licence.startswith(_VERSIONED) else licence
-                out.append({"licence": named, "start": sentences[at][2], "end": sentences[at + len(rule) - 1][3]})
+                start = sentences[at][2]
+                if at and names[at - 1].endswith("-heading") and out and out[-1]["licence"] == named:
+                    start = out.pop()["start"]  # a heading and the text below it are one
+                out.append({"licence": named, "start": start, "end": sentences[at + len(rule) - 1][3]})
                 at += len(rule) - 1
                 break
         at += 1

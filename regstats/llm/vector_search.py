@@ -7,10 +7,14 @@ a list, distances grow by blocks of columns: after each block, a candidate whose
 distance already makes it unlikely to beat the query's k-th best so far is abandoned. The
 rest get their exact inner product, in double precision, on the original vectors.
 
-The centres are fitted on at most ``sample`` vectors; every vector is indexed. Equal
-vectors are indexed once, with as many of their smallest ids as a result can hold, so
+The centres are fitted on at most ``sample`` vectors; every vector is indexed. There are more
+lists the more vectors there are, as far as the sample can place them. How many a query
+reads is measured on the sample: as many as hold ``NEIGHBOURS_FOUND`` of the true
+neighbours there. So clustered vectors need few lists, and vectors without any order most.
+Equal vectors are indexed once, with as many of their smallest ids as a result can hold, so
 copies can neither fill a list nor push each other out. Long lists are split into parts
-of about ``PART`` vectors, which are searched side by side.
+of about ``PART`` vectors, which are searched side by side. A task holds one part at a
+time, and queries pass by in batches, so many queries need no more memory than few.
 
 Defined results: vectors that are null, zero, or hold null or non-finite components take
 no part, nor do vectors of another length than most; ties go to the smaller id; rows with
@@ -27,7 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-PART = 4096
+PART = 16_384
+#: Lists for few vectors, and sampled vectors for each list at least.
+FEWEST_LISTS, SAMPLED_PER_LIST = 64, 16
+NEIGHBOURS_FOUND = 0.97
 _COLUMNS = 16
 #: Larger values abandon fewer candidates; a bound on a wrong abandonment falls as exp(-x^2).
 _CAUTION = 2.1
@@ -65,6 +72,18 @@ class Index:
         placed = self.rotated(sample)
         self.centres = _centres(placed[rng.permutation(len(placed))], min(lists, len(placed)))
         self.half = (self.centres**2).sum(axis=1) / 2
+        #: Share of the sample in each list.
+        self.shares = np.bincount(self.nearest_lists(placed, 1)[:, 0], minlength=len(self.centres)) / len(placed)
+
+    def enough_lists(self, sample: np.ndarray, k: int, asked: int = 200) -> int:
+        """How many of its nearest lists a query must read to meet most of its ``k`` true neighbours."""
+        queries = sample[np.linspace(0, len(sample) - 1, min(asked, len(sample))).astype(int)]
+        k = min(k, len(sample))
+        near = np.argpartition(-(queries @ sample.T), k - 1, axis=1)[:, :k]
+        home = self.nearest_lists(self.rotated(sample), 1)[:, 0]
+        order = np.argsort(self.half - self.rotated(queries, query=True) @ self.centres.T, axis=1)
+        turn = np.argsort(order, axis=1)[np.arange(len(queries))[:, None], home[near]]
+        return 1 + int(np.quantile(turn, NEIGHBOURS_FOUND, method="higher"))
 
     def rotated(self, x: np.ndarray, query: bool = False) -> np.ndarray:
         """Vectors lengthened to one norm (queries: scaled to it) and rotated."""
@@ -103,16 +122,25 @@ def scan(query: np.ndarray, placed: np.ndarray, k: int) -> np.ndarray:
     return left
 
 
+def _by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    """A part's vectors with each batch of its queries, from rows sorted by part, vectors first."""
+    part, held = None, []
+    for batch in batches:
+        for now, rows in batch.groupby("part", sort=True):
+            if now != part:
+                part, held = now, []
+            is_query = rows["q"].notna()
+            if not is_query.all():
+                held.append(rows[~is_query])
+            if is_query.any() and held:
+                held = [pd.concat(held)] if len(held) > 1 else held
+                yield held[0], rows[is_query]
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-    k: int = 20, lists: int = 64, probes: int = 45, sample: int = 20_000,
+    vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 20, sample: int = 20_000
 ) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of each query's ``k`` nearest other vectors.
-
-    The defaults find over nine tenths of the true neighbours even among vectors without
-    clusters, where near vectors are spread over most lists. Clustered vectors need far
-    fewer ``probes``.
-    """
+    """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of each query's ``k`` nearest other vectors."""
     rows, width = usable(vectors, id_col, vector_col)
     asked = usable(queries, id_col, vector_col)[0].where(F.size("v") == width).dropDuplicates(["id"])
     out = "query_id long, rank int, id long, score double"
@@ -126,42 +154,53 @@ def nearest(
     drawn = distinct.where(F.pmod(F.xxhash64("v"), F.lit(1_000_000)) < share * 1_000_000).select("v").limit(sample).toPandas()
     if drawn.empty:
         drawn = distinct.select("v").limit(sample).toPandas()
-    index = Index(np.stack(drawn["v"].to_numpy()), float(np.sqrt(about["square"])), lists)
-    parts = max(1, round(about["n"] / len(index.centres) / PART))
+    drawn = np.stack(drawn["v"].to_numpy())
+    lists = max(FEWEST_LISTS, min(about["n"] // PART, len(drawn) // SAMPLED_PER_LIST))
+    index = Index(drawn, float(np.sqrt(about["square"])), lists)
+    probes = index.enough_lists(drawn, k + 1)
+    # Parts are numbered list by list.
+    parts = np.maximum(1, np.ceil(index.shares * about["n"] / PART)).astype(np.int64)
+    first = np.cumsum(parts) - parts
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
-                x = np.stack(b["v"].to_numpy())
-                part = np.array([ids[0] for ids in b["ids"]]) % parts
-                yield b.assign(list=index.nearest_lists(index.rotated(x), 1)[:, 0].astype("int32"), part=part.astype("int32"))
+                near = index.nearest_lists(index.rotated(np.stack(b["v"].to_numpy())), 1)[:, 0]
+                yield b.assign(part=first[near] + np.array([ids[0] for ids in b["ids"]]) % parts[near])
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(b):
-                lists = index.nearest_lists(index.rotated(np.stack(b["v"].to_numpy()), query=True), probes)
-                near = b.loc[b.index.repeat(lists.shape[1])].assign(list=lists.ravel().astype("int32"))
-                for part in range(parts):
-                    yield near.assign(part=np.int32(part))
-
-    def search(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(held) and len(asking):
-            x = np.stack(held["v"].to_numpy())
-            placed, ids = index.rotated(x), held["ids"].to_numpy()
-            q = np.stack(asking["v"].to_numpy())
-            for query_id, own, turned in zip(asking["q"], q, index.rotated(q, query=True)):
+            for at in range(0, len(b), 64):
+                some = b.iloc[at : at + 64]
+                near = index.nearest_lists(index.rotated(np.stack(some["v"].to_numpy()), query=True), probes)
+                counts = parts[near].sum(axis=1)
+                flat = near.ravel()
+                begins = np.cumsum(parts[flat]) - parts[flat]
+                each = np.repeat(first[flat] - begins, parts[flat]) + np.arange(parts[flat].sum())
+                yield some.loc[some.index.repeat(counts)].assign(part=each)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, x, placed, ids = None, None, None, None
+        for held, asking in _by_part(batches):
+            if held is not last:
+                x, last, ids = np.stack(held["v"].to_numpy()), held, held["ids"].to_numpy()
+                placed = index.rotated(x)
+            found, own = [], np.stack(asking["v"].to_numpy())
+            for query_id, query, turned in zip(asking["q"], own, index.rotated(own, query=True)):
                 near = scan(turned, placed, k + 1)
-                score = (x[near] * own).sum(axis=1)
+                score = (x[near] * query).sum(axis=1)
                 for i in np.argsort(-score, kind="stable")[: 2 * (k + 1)]:
-                    found += [(query_id, int(j), score[i]) for j in ids[near[i]]]
-        return pd.DataFrame(found, columns=["q", "id", "score"]).astype({"q": "int64", "id": "int64", "score": "float64"})
+                    found += [(int(query_id), int(j), score[i]) for j in ids[near[i]]]
+            yield pd.DataFrame(found, columns=["q", "id", "score"])
 
-    data = distinct.mapInPandas(place, "v array<double>, ids array<long>, list int, part int")
+    data = distinct.mapInPandas(place, "v array<double>, ids array<long>, part long")
     # Queries with equal vectors are searched once.
     heads = asked.groupBy("v").agg(F.min("id").alias("q"))
-    spread = heads.mapInPandas(ask, "v array<double>, q long, list int, part int")
-    found = data.groupBy("list", "part").cogroup(spread.groupBy("list", "part")).applyInPandas(search, "q long, id long, score double")
+    visits = heads.mapInPandas(ask, "v array<double>, q long, part long")
+    tasks = min(int(parts.sum()), 8 * vectors.sparkSession.sparkContext.defaultParallelism + int(parts.sum()) // 8)
+    met = data.withColumn("q", F.lit(None).cast("long")).unionByName(visits, True)
+    met = met.repartitionById(tasks, F.col("part").cast("int")).sortWithinPartitions("part", F.col("q").isNotNull())
+    found = met.mapInPandas(search, "q long, id long, score double")
     best = W.partitionBy("q").orderBy(F.desc("score"), "id")
     found = found.withColumn("r", F.row_number().over(best)).where(F.col("r") <= k + 1)
     each = asked.join(heads, "v").select(F.col("id").alias("query_id"), "q")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from regstats.llm import vector_search
 from regstats.llm.vector_search import nearest
 
 
@@ -34,3 +36,23 @@ def test_few_and_no_candidates(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r["id"], r["rank"]) for r in nearest(frame, frame.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert nearest(frame.where("false"), frame).count() == 0
+
+
+@pytest.mark.parametrize("n, clusters", [(3000, 0), (9000, 300)])
+def test_recall_at_two_sizes(spark, monkeypatch, n, clusters):
+    """Lists are split and grow in number here; clustered vectors need few of them."""
+    monkeypatch.setattr(vector_search, "PART", 100)
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(n, 24))
+    if clusters:
+        x = x * 0.1 + np.repeat(rng.normal(size=(clusters, 24)), n // clusters, axis=0)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest(frame, frame.where("vec_id % 50 = 0"), k=10).collect()
+    hits = 0
+    for q in range(0, n, 50):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len({r["id"] for r in found if r["query_id"] == q} & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.9 * 10 * n / 50
+    index = vector_search.Index(x, float(np.linalg.norm(x, axis=1).max()), 90)
+    assert (index.enough_lists(x, 10) < 30) == bool(clusters)
