@@ -111,7 +111,7 @@ def first_matching_link(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def extract_script_links(payloads: DataFrame) -> DataFrame:
     """Spreadsheet targets of document.location.href='….xls' in index pages, in text order."""
-    pattern = r"document\.location\.href\s*=\s*'([^']*\.xls)'"
+    pattern = r"document\.location\.href='([^']*\.xls)'"
     pages = index_pages(payloads)
     found = pages.select(
         "doc_id", "url", F.posexplode(F.regexp_extract_all("html", F.lit(pattern), 1)).alias("p", "target")

@@ -18,6 +18,8 @@ from regstats.functions.numbers import rewrite_number_tokens
 from regstats.operators.panels import grid_cells
 from regstats.operators.responses import classify_responses, raw_archive_rows
 from regstats.sources.archives import latest_archive_members, zip_payloads
+from regstats.sources.files import write_files
+from regstats.sources.tables import computed_once
 
 BOM = "\ufeff"
 
@@ -114,17 +116,12 @@ def table_csv_text(grids: DataFrame) -> DataFrame:
     )
 
 
-def write_table_csvs(grids: DataFrame, path: str) -> DataFrame:
-    """Writes one CSV file per table under dataset=/period=/table_name= folders."""
-    text = table_csv_text(grids)
-    (
-        _balanced(text, ["dataset", "period", "table_name"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "period", "table_name")
-        .text(path)
-    )
-    return text
+def write_table_csvs(grids: DataFrame, root: str) -> DataFrame:
+    """Writes each table as one file, ``<dataset>/<period>/<table name>.csv`` below ``root``, and returns the texts."""
+    texts = computed_once(table_csv_text(grids))
+    path = F.concat_ws("/", "dataset", "period", F.concat("table_name", F.lit(".csv")))
+    write_files(texts.select(path.alias("path"), F.encode("value", "UTF-8").alias("content")), root)
+    return texts
 
 
 def write_panel(panel: DataFrame, path: str, fmt: str = "parquet", covered: DataFrame | None = None) -> None:

@@ -546,11 +546,9 @@ def ingest_html_tables(spark: SparkSession, d: str) -> DataFrame:
     return RP.ingest_html_tables(_payloads(spark, d))
 
 
-def write_table_csv(spark: SparkSession, d: str) -> DataFrame:
-    """The CSV text of every chosen table: two header rows, BOM first."""
-    from regstats.operators.sinks import table_csv_text
-
-    return table_csv_text(_grids(spark, d))
+def write_table_csv(spark: SparkSession, d: str, to: str | None = None) -> DataFrame:
+    """Every chosen table written as one CSV file, and its text: two header rows, BOM first."""
+    return SK.write_table_csvs(_grids(spark, d), to or scratch_folder(spark, "table_csv"))
 
 
 def panel_upsert(spark: SparkSession, d: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:

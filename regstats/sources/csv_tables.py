@@ -40,8 +40,8 @@ def csv_grid_records(content):
     return out
 
 
-def read_table_csvs(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
-    """Grid rows of every table CSV under ``root`` (``dataset=/period=/table_name=`` folders)."""
+def read_table_csvs(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Grid rows of every table CSV under ``root`` (``<dataset>/<period>/<table name>.csv``)."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -50,9 +50,7 @@ def read_table_csvs(spark: SparkSession, root: str, glob: str = "*.txt") -> Data
         .select(
             "path",
             "content",
-            F.regexp_extract("path", r"dataset=([^/]*)", 1).alias("dataset"),
-            F.regexp_extract("path", r"period=([^/]*)", 1).alias("period"),
-            F.regexp_extract("path", r"table_name=([^/]*)", 1).alias("table_name"),
+            *(F.regexp_extract("path", r"([^/]*)/([^/]*)/([^/]*)\.csv\z", i + 1).alias(name) for i, name in enumerate(("dataset", "period", "table_name"))),
         )
         .withColumn("doc_id", F.col("path"))
     )

@@ -469,7 +469,7 @@ def test_first_links(spark, folder):
 def test_script_links(spark, folder):
     from urllib.parse import urljoin
 
-    pattern = re.compile(r"document\.location\.href\s*=\s*'([^']*\.xls)'")
+    pattern = re.compile(r"document\.location\.href='([^']*\.xls)'")
     want = []
     for r, _ in _index_links(load(folder), ("carteras_agregadas", "carteras_inversion", "eeff")):
         html = decode(r["content"], r["charset"])[0]
