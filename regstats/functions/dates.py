@@ -9,9 +9,9 @@ from regstats.functions.numbers import strip_space
 
 # Date layouts found in workbook cells, tried in this order.
 SHEET_DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z", "dd-MM-yyyy"),
 )
 
 
@@ -36,7 +36,7 @@ def month_start(d: Column) -> Column:
 def period_to_date(p: Column) -> Column:
     """'YYYYMM' text to the first day of that month; null when malformed."""
     return F.when(
-        p.rlike("^[0-9]{4}(0[1-9]|1[0-2])$"), F.to_date(F.concat(p, F.lit("01")), "yyyyMMdd")
+        p.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"), F.to_date(F.concat(p, F.lit("01")), "yyyyMMdd")
     )
 
 

@@ -24,8 +24,8 @@ def clean_dataset(c: Column) -> Column:
 def _bound(text: Column, end: bool) -> Column:
     """'YYYY' or 'YYYYMM' to the first day of its first (or last) month; null if malformed."""
     t = F.trim(text)
-    year_only = t.rlike("^[0-9]{4}$")
-    month = t.rlike("^[0-9]{4}(0[1-9]|1[0-2])$")
+    year_only = t.rlike(r"^[0-9]{4}\z")
+    month = t.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z")
     y = F.substring(t, 1, 4).cast("int")
     m = F.substring(t, 5, 2).cast("int")
     return (
@@ -77,7 +77,7 @@ def quarter_spine(requests: DataFrame) -> DataFrame:
 def _year_range(requests: DataFrame) -> DataFrame:
     lo = F.trim(F.col("lo"))
     hi = F.trim(F.coalesce(F.col("hi"), F.col("lo")))
-    ok = lo.rlike("^[0-9]{4}$") & hi.rlike("^[0-9]{4}$")
+    ok = lo.rlike(r"^[0-9]{4}\z") & hi.rlike(r"^[0-9]{4}\z")
     return requests.withColumn("lo_year", F.when(ok, lo.cast("int"))).withColumn(
         "hi_year", F.when(ok, hi.cast("int"))
     ).withColumn(
@@ -126,7 +126,7 @@ def partition_plan(requests: DataFrame) -> DataFrame:
     )
     months = request_months(expanded)
     years = _year_range(months)
-    lo_is_year = F.trim(F.col("lo")).rlike("^[0-9]{4}$") & F.trim(F.coalesce(F.col("hi"), F.col("lo"))).rlike("^[0-9]{4}$")
+    lo_is_year = F.trim(F.col("lo")).rlike(r"^[0-9]{4}\z") & F.trim(F.coalesce(F.col("hi"), F.col("lo"))).rlike(r"^[0-9]{4}\z")
     month_list = F.transform(
         _months_between(F.col("lo_month"), F.col("hi_month")), lambda d: F.date_format(d, "yyyyMM")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from regstats.functions.numbers import locale_number
@@ -52,6 +53,18 @@ def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).where("rejected").drop("rejected", "year")
 
 
+def instrument_returns(prices: DataFrame) -> DataFrame:
+    """Each instrument's price on each day beside its latest earlier one, and the change in percent.
+
+    Of several prices on one day, the one of the latest archive, member and line counts.
+    """
+    place = F.struct("period", "member", "line_no")
+    daily = prices.where("price IS NOT NULL").groupBy("instrument", "day").agg(F.max_by("price", place).alias("price"))
+    series = W.partitionBy("instrument").orderBy("day")
+    earlier = daily.withColumns({"prior_day": F.lag("day").over(series), "prior_price": F.lag("price").over(series)})
+    return earlier.withColumn("return_pct", F.when(F.col("prior_price") > 0, 100 * (F.col("price") / F.col("prior_price") - 1)))
+
+
 def balance_growth(members: DataFrame) -> DataFrame:
     """Entries and total amount by period, manager and fund, beside the total twelve months earlier.
 

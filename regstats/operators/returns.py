@@ -152,14 +152,15 @@ def risk_summary(returns: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
     )
 
 
-UNIT_VALUE = " Valor Cuota"
+UNIT_VALUE, ASSETS = " Valor Cuota", " Valor Patrimonio"
+RANKED_MONTHS = (3, 12, 36, 60)
 
 
-def unit_value_returns(exports: DataFrame) -> DataFrame:
-    """Monthly return of each fund and manager from yearly exports (``year``, ``fund``, ``text``).
+def export_cells(exports: DataFrame, heading: str) -> DataFrame:
+    """``fund``, ``manager``, ``day`` and ``value`` of the columns whose names end with ``heading``.
 
-    A month counts with its last day that has a unit value. Lines without a date of the
-    export's year are skipped; of lines with one date, the last counts.
+    Exports have ``year``, ``fund`` and ``text``. Lines without a date of the export's year are
+    skipped; of lines with one date, the last counts.
     """
     lines = exports.withColumn("lines", F.split("text", "\r?\n")).select(
         "year", "fund", F.split(F.col("lines")[0], ";").alias("names"), F.posexplode("lines").alias("line_no", "line")
@@ -173,9 +174,16 @@ def unit_value_returns(exports: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("names", fields.alias("fields")), "line_no").alias("x"))
     )
     cells = days.select("fund", "day", F.inline(F.arrays_zip(F.col("x.names").alias("name"), F.col("x.fields").alias("field"))))
-    values = cells.filter(F.col("name").endswith(UNIT_VALUE)).select(
-        "fund", strip_space(F.replace("name", F.lit(UNIT_VALUE), F.lit(""))).alias("manager"), "day", locale_number(F.col("field")).alias("unit_value")
-    )
+    manager = strip_space(F.replace("name", F.lit(heading), F.lit("")))
+    return cells.filter(F.col("name").endswith(heading)).select("fund", manager.alias("manager"), "day", locale_number(F.col("field")).alias("value"))
+
+
+def unit_value_returns(exports: DataFrame) -> DataFrame:
+    """Monthly return of each fund and manager from yearly exports.
+
+    A month counts with its last day that has a unit value.
+    """
+    values = export_cells(exports, UNIT_VALUE).withColumnRenamed("value", "unit_value")
     months = (
         values.filter(F.col("unit_value").isNotNull())
         .groupBy("fund", "manager", month_start(F.col("day")).alias("month"))
@@ -188,6 +196,38 @@ def unit_value_returns(exports: DataFrame) -> DataFrame:
     )
 
 
+def manager_ranking(returns: DataFrame, windows=RANKED_MONTHS) -> DataFrame:
+    """Managers of each fund and month by their return over each window of months; equal returns share a rank."""
+    now = returns.where("unit_value > 0").select("fund", "manager", "month", "unit_value")
+    start = now.select("fund", "manager", F.col("month").alias("start"), F.col("unit_value").alias("before"))
+    asked = now.withColumn("months", F.explode(F.array(*map(F.lit, windows)))).withColumn("start", F.add_months("month", -F.col("months")))
+    found = asked.join(start, ["fund", "manager", "start"]).withColumn("return_pct", 100 * (F.col("unit_value") / F.col("before") - 1))
+    group = Window.partitionBy("fund", "month", "months")
+    return found.select(
+        "fund", "manager", "month", "months", "return_pct",
+        F.rank().over(group.orderBy(F.desc("return_pct"))).cast("bigint").alias("rank"), F.count("*").over(group).alias("managers"),
+    )
+
+
+def net_flows(exports: DataFrame) -> DataFrame:
+    """Money that came into each fund and manager each month, or left it, apart from investment returns.
+
+    Between two days, assets that only follow the unit value have no flow. A day's flow needs an
+    earlier day in its own month or the one before.
+    """
+    sides = [export_cells(exports, heading).withColumn("is_unit", F.lit(heading == UNIT_VALUE)) for heading in (UNIT_VALUE, ASSETS)]
+    days = sides[0].unionByName(sides[1]).groupBy("fund", "manager", "day").agg(
+        F.max(F.when(F.col("is_unit"), F.col("value"))).alias("unit"), F.max(F.when(~F.col("is_unit"), F.col("value"))).alias("assets")
+    ).where("unit > 0 AND assets IS NOT NULL").withColumn("month", month_start(F.col("day")))
+    series = Window.partitionBy("fund", "manager").orderBy("day")
+    before = F.lag(F.struct("day", "unit", "assets")).over(series)
+    recent = F.col("before.day") >= F.add_months("month", -1)
+    flow = F.when(recent, F.col("assets") - F.col("before.assets") * (F.col("unit") / F.col("before.unit")))
+    return days.withColumn("before", before).groupBy("fund", "manager", "month").agg(
+        F.max("day").alias("day"), F.max_by("assets", "day").alias("assets"), (F.round(F.sum(flow), 0) + 0.0).alias("net_flow")
+    )
+
+
 # Reference SQL (DuckDB) for the compounding jobs over the default date range.
 def _returns_cte() -> str:
     from regstats.sources.sheets import MONTHLY_RETURNS_SQL

@@ -7,6 +7,8 @@ collected. ``tables_dir`` holds one Parquet file per table
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from regstats.operators import assets as A
 from regstats.operators import audit as AU
 from regstats.operators import calendars as C
 from regstats.operators import fund_pages as FP
+from regstats.operators import instruments as IN
 from regstats.operators import links as L
 from regstats.operators import members as M
 from regstats.operators import panels as P
@@ -22,6 +25,7 @@ from regstats.operators import responses as RS
 from regstats.operators import returns as R
 from regstats.operators import revisions as RV
 from regstats.operators import sinks as SK
+from regstats.operators import stored_panels as SP
 from regstats.operators import tables as TB
 from regstats.sources import sheets as S
 from regstats.sources.archives import extract_archives, zip_payloads
@@ -156,6 +160,32 @@ def manager_panel_by_fund(spark: SparkSession, d: str, to: str | None = None) ->
     )
 
 
+def _panels(spark, d):
+    return [panel(spark, d) for panel in (portfolio_panel, manager_panel_by_fund, manager_panel, statement_panel)]
+
+
+def _dictionary(panels):
+    return IN.instrument_dictionary(reduce(DataFrame.unionByName, [panel.select("period", "instrument") for panel in panels]))
+
+
+def instrument_dictionary(spark: SparkSession, d: str) -> DataFrame:
+    """One name for instrument labels that differ only by encoding, accents, case or spacing."""
+    return _dictionary(_panels(spark, d))
+
+
+def portfolio_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Each fund's holdings in the aggregate portfolios against the sum over its managers."""
+    panels = _panels(spark, d)
+    first = chosen_table_pages(spark, d).where("dataset = 'carteras_agregadas' AND link_idx = 1").groupBy("period").agg(F.min("table_name").alias("table_name"))
+    aggregate = panels[0].join(first, ["period", "table_name"], "left_semi").withColumnRenamed("agent", "fund")
+    return IN.portfolio_reconciliation(aggregate, panels[1], read_table(spark, d, "funds"), _dictionary(panels))
+
+
+def stored_panel_check(spark: SparkSession, d: str) -> DataFrame:
+    """Every stored panel file by manager compared with the landed page it should come from."""
+    return SP.stored_panel_check(read_table(spark, d, "panel_files"), manager_panel_by_fund(spark, d), read_table(spark, d, "funds"))
+
+
 def value_revisions(spark: SparkSession, d: str) -> DataFrame:
     """Published values that differ between the first and the latest landed version of a table."""
     return RV.value_revisions(_payloads(spark, d))
@@ -429,6 +459,12 @@ def missing_tables(spark: SparkSession, d: str, years=AU.DEFAULT_YEARS, as_of: s
     return AU.missing_tables(integrity_audit(spark, d, years, as_of), names, _stored(spark, d))
 
 
+def renamed_tables(spark: SparkSession, d: str) -> DataFrame:
+    """For every missing table, the stored one most likely to be it under another name."""
+    names, _rejected = AU.read_catalog(read_table(spark, d, "catalogs"))
+    return AU.renamed_tables(missing_tables(spark, d), names, _stored(spark, d))
+
+
 def build_catalog(spark: SparkSession, d: str, model_period: str = AU.DEFAULT_MODEL_PERIOD, to: str | None = None) -> DataFrame:
     """Sorted non-empty stored CSV names of one month per dataset, also written as JSON files."""
     catalog = computed_once(AU.build_catalog(_stored(spark, d), model_period))
@@ -473,6 +509,11 @@ def instrument_price_history(spark: SparkSession, d: str, to: str | None = None)
     return M.stored_prices(_stored_members(spark, d, "precios_if"), to or scratch_folder(spark, "instrument_prices"))
 
 
+def instrument_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Price change of every instrument from one priced day to the next."""
+    return M.instrument_returns(instrument_price_history(spark, d))
+
+
 def balance_growth(spark: SparkSession, d: str) -> DataFrame:
     """Balance-form amounts by month, manager and fund, with their growth over twelve months."""
     return M.balance_growth(_stored_members(spark, d, "balance_d1"))
@@ -505,6 +546,16 @@ def unit_value_returns(spark: SparkSession, d: str) -> DataFrame:
     return R.unit_value_returns(RS.unit_value_texts(_payloads(spark, d)))
 
 
+def manager_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Managers of each fund ranked every month by their return over 3, 12, 36 and 60 months."""
+    return R.manager_ranking(unit_value_returns(spark, d))
+
+
+def net_flows(spark: SparkSession, d: str) -> DataFrame:
+    """Money that moved into or out of every fund and manager each month."""
+    return R.net_flows(RS.unit_value_texts(_payloads(spark, d)))
+
+
 def refetch_list(spark: SparkSession, d: str) -> DataFrame:
     """Published tables that have no usable page yet, to be fetched again."""
     return RS.refetch_list(_payloads(spark, d))
