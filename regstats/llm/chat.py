@@ -10,8 +10,8 @@ written ``\\b``, ``\\l`` and ``\\g``, so no text can hold a mark and every text
 read back. Only assistant texts count for the loss, without the marks around them.
 
 Defined results: a null text or role is read back as empty; turns with equal or null
-numbers are ordered by role and text (null numbers first); repeated rows stay; rows with
-a null conversation id form one conversation; an empty table gives an empty result.
+numbers are ordered by role and text (null numbers first); repeated rows stay; a row with
+a null conversation id is a conversation of its own; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,9 +48,9 @@ def format_conversations(
         escape(F.coalesce(F.col(role).cast("string"), F.lit(""))).alias("role"),
         escape(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"),
     )
-    gathered = turns.select(F.col(conversation), row.alias("t")).groupBy(conversation).agg(
-        F.sort_array(F.collect_list("t")).alias("turns")
-    )
+    rows, known = turns.select(F.col(conversation), row.alias("t")), F.col(conversation).isNotNull()
+    gathered = rows.where(known).groupBy(conversation).agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    gathered = gathered.unionByName(rows.where(~known).select(conversation, F.array("t").alias("turns")))
     # Each turn beside the one before and after it: a change of role opens or closes a message.
     size = F.size("turns")
     roles = F.transform("turns", lambda t: t["role"])

@@ -55,3 +55,9 @@ def test_no_python_in_the_plan(spark):
     frame = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
     plan = chat.conversation_digests(chat.format_conversations(frame))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_rows_without_an_id_stand_alone(spark):
+    frame = spark.createDataFrame([(None, 1, "user", "a"), (None, 2, "assistant", "b"), (None, 2, "assistant", "b")], "conv_id long, turn int, role string, text string")
+    got = sorted(r["formatted"] for r in chat.format_conversations(frame).collect())
+    assert got == ["<turn assistant>b</turn>"] * 2 + ["<turn user>a</turn>"]
