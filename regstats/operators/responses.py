@@ -58,21 +58,20 @@ def bad_zip_docs(payloads: DataFrame) -> DataFrame:
 
 def with_parse_outcome(items: DataFrame, payloads: DataFrame) -> DataFrame:
     """Items with their latest payload's outcome; 'missing' without one, 'parse_failed'
-    when the payload is ok but its archive or page is unusable."""
-    latest = latest_payloads(payloads)
-    invalid = TB.page_validity(payloads).filter(~F.col("valid")).select("doc_id", F.lit(True).alias("_bad_page"))
-    badzip = bad_zip_docs(payloads).withColumn("_bad_zip", F.lit(True))
-    j = (
-        items.join(latest, ["dataset", "period", "link_key"], "left")
-        .join(invalid, "doc_id", "left")
-        .join(badzip, "doc_id", "left")
-    )
+    when the payload is ok but its archive or page is unusable.
+
+    Only these latest payloads are opened.
+    """
+    found = computed_once(items.join(latest_payloads(payloads), ["dataset", "period", "link_key"], "left"))
+    opened = payloads.join(found.where("outcome = 'ok'").select("doc_id"), "doc_id", "left_semi")
+    unusable = TB.page_validity(opened).where("NOT valid").select("doc_id").unionByName(bad_zip_docs(opened))
+    j = found.join(unusable.distinct().withColumn("_bad", F.lit(True)), "doc_id", "left")
     o = (
         F.when(F.col("outcome").isNull(), F.lit("missing"))
-        .when((F.col("outcome") == "ok") & (F.coalesce("_bad_page", F.lit(False)) | F.coalesce("_bad_zip", F.lit(False))), F.lit("parse_failed"))
+        .when((F.col("outcome") == "ok") & F.col("_bad"), F.lit("parse_failed"))
         .otherwise(F.col("outcome"))
     )
-    return j.withColumn("outcome", o).drop("_bad_page", "_bad_zip")
+    return j.withColumn("outcome", o).drop("_bad")
 
 
 def expected_items(payloads: DataFrame, requests: DataFrame) -> DataFrame:
@@ -206,8 +205,9 @@ def quarantine_report(payloads: DataFrame) -> DataFrame:
     cls = classify_responses(payloads)
     is_index = F.col("dataset").isin(*HTML_DATASETS) & F.col("link_idx").isNull()
     kinds = payloads.filter(~is_index).select("doc_id", "link_idx").dropDuplicates(["doc_id"])
-    validity = TB.page_validity(payloads).select("doc_id", "valid")
-    chosen = TB.choose_pages(payloads).select("doc_id", F.lit(True).alias("_chosen"))
+    pages = TB.listed_pages(payloads)
+    validity = pages.select("doc_id", "valid")
+    chosen = TB.chosen_of(pages).select("doc_id", F.lit(True).alias("_chosen"))
     badzip = bad_zip_docs(payloads).withColumn("_bad_zip", F.lit(True))
     kept_exports = unit_value_archive(payloads).select("doc_id", F.lit(True).alias("_kept"))
     j = (
