@@ -37,7 +37,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     no row with one; of rows that repeat an id and a text, one is kept.
     """
     path = f"{scratch_folder(spark, 'rows')}/keyed"
-    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)  # the key must not change between reads
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.option("compression", "zstd").parquet(path)  # the key must not change between reads
     keyed = spark.read.parquet(path)
     groups = simhash.near_duplicate_groups(keyed, "row").select(F.col("id").alias("row"), "component")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
