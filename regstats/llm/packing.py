@@ -35,7 +35,7 @@ from regstats.sources.tables import scratch_folder
 
 SEQUENCE = 4096
 SHARD_TOKENS = 1_500_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 WORDS = 1 << 20
 #: A telling word's documents are at most this share of a shard.
 TELLING_SHARE = 1 / 8

@@ -32,7 +32,7 @@ from regstats.sources.tables import ensure_checkpoint_dir
 CHUNK = 32_768
 OVERLAP = 512
 #: Different words that a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 _TEXTS_AT_ONCE = 64
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
+import struct
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from regstats.llm.order_minhash import as_text, likeness, order_minhash
+from regstats.llm.order_minhash import BIN_BITS, BINS, KEPT, as_text, likeness, order_minhash
 
 
 def compare(spark, pairs):
@@ -50,3 +54,38 @@ def test_odd_texts(spark):
 def test_repetitions_count(spark):
     near = compare(spark, [("x y z " * 3, "x y z " * 1000), ("x y z " * 900, "x y z " * 1000), ("x y z " * 9, "x y z " * 9)])
     assert near[0][0] < 0.2 and 0.5 < near[1][0] < 1 and near[2] == (1.0, True)
+
+
+def plain_signature(text: str) -> list[int | None]:
+    """Numbers each repeat of a word pair, keeps each bin's smallest and hashes them in text order."""
+
+    def hashed(values: list[bytes]) -> int:
+        seed = 42
+        for value in values:
+            seed = xxh64_intdigest(value, seed)
+        return seed
+
+    def high(h: int) -> int:
+        return h >> 1 >> 28 << 28
+
+    words = re.findall(r"[^ \t-\r]+", text)
+    seen, bins = Counter(), defaultdict(list)
+    for at in range(max(len(words) - 1, min(len(words), 1))):
+        run = high(hashed([w.encode() for w in words[at : at + 2]]))
+        before, seen[run] = seen[run], seen[run] + 1
+        if before:
+            run = high(hashed([struct.pack("<q", run), struct.pack("<i", before)]))
+        bins[run >> 63 - BIN_BITS].append((run, at))
+    out = []
+    for b in range(BINS):
+        kept = sorted(sorted(bins[b])[:KEPT], key=lambda r: r[1])
+        out.append(hashed([struct.pack("<q", run) for run, _ in kept]) & 0xFFFFFFFF if kept else None)
+    return out
+
+
+def test_signatures_are_those_of_a_plain_search(spark):
+    rng = random.Random(3)
+    texts = ["", "one", "a b", "x y z " * 40] + [" ".join(f"w{rng.randrange(k)}" for _ in range(n)) for k in (3, 50, 5000) for n in (2, 30, 400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", order_minhash(F.col("text")).alias("s")).collect()
+    for r in rows:
+        assert r["s"] == plain_signature(texts[r["i"]]), texts[r["i"]][:40]
