@@ -61,16 +61,17 @@ class Lists:
     def __init__(self):
         self.values, self.ends, self.n = np.zeros(1 << 16, np.int64), np.zeros(1 << 12, np.int64), 0
 
-    def add(self, lists: list) -> None:
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        """Adds lists that are laid one after another in ``values``."""
         start = self.ends[self.n - 1] if self.n else 0
-        ends = start + np.cumsum([len(x) for x in lists])
+        ends = start + np.cumsum(sizes)
         while ends[-1] > len(self.values):
             self.values = np.append(self.values, np.zeros_like(self.values))
-        while self.n + len(lists) > len(self.ends):
+        while self.n + len(sizes) > len(self.ends):
             self.ends = np.append(self.ends, np.zeros_like(self.ends))
-        self.values[start : ends[-1]] = np.concatenate(lists)
-        self.ends[self.n : self.n + len(lists)] = ends
-        self.n += len(lists)
+        self.values[start : ends[-1]] = values
+        self.ends[self.n : self.n + len(sizes)] = ends
+        self.n += len(sizes)
 
     def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of some lists in a row, and how many each has."""
@@ -169,22 +170,22 @@ class PieceCodec:
             self.further.update(zip(new, self._learn([(self.cases[c][0], (*self.cases[c][1], m)) for c, m in new])))
             case[left] = np.array([self.further[s] for s in steps], np.int64)[which.ravel()]
 
-    def _learn(self, cases: list[tuple[str, tuple[int, ...]]]) -> range:
-        """Numbers new cases and merges them."""
-        numbers = range(len(self.cases), len(self.cases) + len(cases))
+    def _learn(self, cases: list[tuple[str, tuple[int, ...]]]) -> list[int]:
+        """Merges new cases and returns their numbers."""
         order = sorted(range(len(cases)), key=lambda i: (len(cases[i][0]), len(cases[i][1])))
-        found: list = [None] * len(cases)
+        numbers, first = [0] * len(cases), len(self.cases)
+        for number, i in enumerate(order, first):
+            numbers[i] = number
+        cases = [cases[i] for i in order]
+        self.cases += cases
         short = sum(len(s) <= SHORT for s, _ in cases)
         for at in range(0, short, 3000):  # few enough to stay in the processor's cache
-            part = order[at : min(at + 3000, short)]
-            for i, result in zip(part, self._merge_side_by_side([cases[i] for i in part])):
-                found[i] = result
-        for i in order[short:]:
-            found[i] = self._merge(*cases[i])
-        if cases:
-            self.cases += cases
-            self.merges.add([np.array(m, np.int64) for m, _ in found])
-            self.pieces.add([np.array(p, np.int64) for _, p in found])
+            merges, pieces = self._merge_side_by_side(cases[at : min(at + 3000, short)])
+            self.merges.add(*merges)
+            self.pieces.add(*pieces)
+        for case in cases[short:]:
+            for lists, found in zip((self.merges, self.pieces), self._merge(*case)):
+                lists.add(np.array(found, np.int64), np.array([len(found)]))
         return numbers
 
     def _candidates(self, left, right, place, length, skipped):
@@ -197,8 +198,11 @@ class PieceCodec:
         piece = self.joined[at]
         return piece, np.where(found, self.score_of[piece], -np.inf).astype(np.float32)
 
-    def _merge_side_by_side(self, cases: list[tuple[str, tuple[int, ...]]]) -> list[tuple[np.ndarray, list[int]]]:
-        """Merges and pieces of short segments: in each round, every segment takes its best merge."""
+    def _merge_side_by_side(self, cases: list[tuple[str, tuple[int, ...]]]) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+        """Merges and pieces of short segments, each with how many a segment has.
+
+        In each round, every segment takes its best merge.
+        """
         sizes = np.array([len(s) for s, _ in cases])
         n, width = len(cases), int(sizes.max())
         codes = np.array([s for s, _ in cases], f"<U{width}").view(np.uint32).reshape(n, width)
@@ -237,13 +241,17 @@ class PieceCodec:
                 new, value = self._candidates(a, b, begin[each, at], begin[each, np.minimum(at + 2, width + 1)] - begin[each, at], skipped)
                 joined[each, at], score[each, at] = new, np.where(b < 0, -np.inf, value)
         held = done >= 0
-        flat, ends = done[held].tolist(), np.cumsum(held.sum(axis=1)).tolist()
-        out = [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-        for i in np.flatnonzero((done >= self.size).any(axis=1)).tolist():
-            out[i] = [x for p in out[i] for x in ([p] if p < self.size else self._byte_ids(chr(p - self.size)))]
+        pieces, sizes = done[held], held.sum(axis=1)
+        unknown = np.flatnonzero(pieces >= self.size)
+        if len(unknown):  # characters without a piece become the pieces of their bytes
+            spelt = [self._byte_ids(chr(p - self.size)) for p in pieces[unknown].tolist()]
+            more = np.array([len(b) for b in spelt]) - 1
+            np.add.at(sizes, np.repeat(np.arange(n), held.sum(axis=1))[unknown], more)
+            parts = np.split(pieces, np.ravel(np.column_stack([unknown, unknown + 1])))
+            parts[1::2] = [np.array(b, np.int64) for b in spelt]
+            pieces = np.concatenate(parts)
         of_row, taken = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (of_row, taken))
-        order = np.argsort(of_row, kind="stable")
-        return list(zip(np.split(taken[order], np.cumsum(np.bincount(of_row, minlength=n))[:-1]), out))
+        return (taken[np.argsort(of_row, kind="stable")], np.bincount(of_row, minlength=n)), (pieces, sizes)
 
     def _byte_ids(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode()]
