@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from regstats.functions import pyudf
 from regstats.functions.pyudf import plain_letters, table_name
 from regstats.operators import panels as P
 from regstats.operators import tables as TB
@@ -94,3 +96,13 @@ def test_panel_of_one_page(spark):
     )
     dropped = P.long_panel(TB.chosen_grids(p)).filter(F.col("value").isNotNull()).count()
     assert dropped == 6
+
+
+def test_numbers_are_rewritten_in_few_pages_at_once(spark):
+    pages = [None if i % 50 == 7 else f"<td>{i}.234,5</td>" for i in range(300)]
+    want = [p and p.replace(".", "").replace(",", ".") for p in pages]
+    parts = list(pyudf._rewritten_pages(iter([pa.array(pages), pa.array([], pa.string())])))
+    assert max(map(len, parts)) <= pyudf.PAGES_AT_ONCE
+    assert [page for part in parts for page in part.to_pylist()] == want
+    rows = spark.createDataFrame(list(enumerate(pages)), "i int, html string").coalesce(1)
+    assert [tuple(r) for r in rows.select("i", pyudf.rewrite_page_numbers(F.col("html"))).collect()] == list(enumerate(want))
