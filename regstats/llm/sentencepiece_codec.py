@@ -28,6 +28,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,11 +74,11 @@ class Lists:
         self.ends[self.n : self.n + len(sizes)] = ends
         self.n += len(sizes)
 
-    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values of some lists in a row, and how many each has."""
+    def places(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values of some lists stand, in a row, and how many each has."""
         begins = np.where(which > 0, self.ends[which - 1], 0)
         sizes = self.ends[which] - begins
-        return self.values[np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())], sizes
+        return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum()), sizes
 
 
 def _vocabulary(model_file: str):
@@ -100,6 +101,18 @@ def decoded(ids: list[int], raw: list[bytes]) -> str:
     return b"".join(map(raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def decoded_column(column: pa.ListArray, raw: pa.Array) -> pa.Array:
+    """The text of each list of piece ids; null for null. ``raw`` has the bytes of every piece."""
+    flat = raw.take(column.flatten())
+    counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    ends = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+    _, offsets, held = flat.buffers()
+    places = np.frombuffer(offsets, np.int64)[ends].tolist() if len(flat) else [0] * len(ends)
+    held = memoryview(held or b"")
+    texts = [str(held[begin:end], "utf-8", "replace")[1:] for begin, end in zip(places, places[1:])]
+    return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+
+
 class PieceCodec:
     """A SentencePiece BPE vocabulary and the segments encoded so far."""
 
@@ -125,12 +138,23 @@ class PieceCodec:
         self.pairs, self.joined = pairs[order], table[order, 2]
         self.score_of = np.array([model.get_score(i) for i in range(self.size)], np.float32)
 
+        # What two single characters make has a table of its own; number 0 makes nothing.
+        single = self.of_char[self.of_char < self.size]
+        self.char_number = np.zeros(self.size, np.int32)
+        self.char_number[single] = np.arange(1, len(single) + 1)
+        self.char_joined = np.zeros((len(single) + 1, len(single) + 1), np.int32)
+        self.char_score = np.full(self.char_joined.shape, -np.inf, np.float32)
+        left, right = self.char_number[self.pairs // self.size], self.char_number[self.pairs % self.size]
+        both = (left > 0) & (right > 0)
+        self.char_joined[left[both], right[both]] = self.joined[both]
+        self.char_score[left[both], right[both]] = self.score_of[self.joined[both]]
+
     def forget(self) -> None:
         """Drops all cases: words with their skipped merges."""
         self.words: dict[str, int] = {}
-        self.further: dict[tuple[int, int], int] = {}  # a case and the merge that it skips next
         self.cases: list[tuple[str, tuple[int, ...]]] = []
         self.merges, self.pieces = Lists(), Lists()
+        self.further = np.full(len(self.merges.values), -1)  # for each merge of a case, the case that skips it too
 
     def encode(self, text: str, key: int = 0) -> list[int]:
         return self.encode_all([text], [key])[0].tolist()
@@ -145,40 +169,42 @@ class PieceCodec:
         if not flat:
             return [np.zeros(0, np.int64) for _ in texts]
         new = list(dict.fromkeys(s for s in flat if s not in self.words))
-        self.words.update(zip(new, self._learn([(s, ()) for s in new])))
+        self.words.update(zip(new, self._learn([(s, ()) for s in new]).tolist()))
         case = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
         if self.limit:
             text_key = _mixed(np.array(keys, np.int64).view(np.uint64) + np.uint64(self.seed & ((1 << 64) - 1)))
             place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             self._drop(case, _mixed(np.repeat(text_key, sizes) + place.astype(np.uint64)))
-        ids, counts = self.pieces.take(case)
+        places, counts = self.pieces.places(case)
         ends = np.concatenate(([0], np.cumsum(counts)))[np.cumsum(sizes)]
-        return np.split(ids, ends[:-1])
+        return np.split(self.pieces.values[places], ends[:-1])
 
     def _drop(self, case: np.ndarray, key: np.ndarray) -> None:
         """Moves each occurrence on until it skips none of the merges of its case."""
         left = np.arange(len(case))
         while len(left):
-            merges, counts = self.merges.take(case[left])
+            places, counts = self.merges.places(case[left])
             row = np.repeat(np.arange(len(left)), counts)
-            skipped = np.flatnonzero(_mixed(key[left][row] ^ merges.view(np.uint64)) >> np.uint64(32) < np.uint64(self.limit))
-            rows, first = np.unique(row[skipped], return_index=True)
-            left, merge = left[rows], merges[skipped[first]]
-            steps, which = np.unique(np.stack([case[left], merge]), axis=1, return_inverse=True)
-            steps = list(zip(*steps.tolist()))
-            new = [s for s in steps if s not in self.further]
-            self.further.update(zip(new, self._learn([(self.cases[c][0], (*self.cases[c][1], m)) for c, m in new])))
-            case[left] = np.array([self.further[s] for s in steps], np.int64)[which.ravel()]
-
-    def _learn(self, cases: list[tuple[str, tuple[int, ...]]]) -> list[int]:
+            draws = _mixed(key[left][row] ^ self.merges.values[places].view(np.uint64)) >> np.uint64(32)
+            skipped = np.flatnonzero(draws < np.uint64(self.limit))
+            first = skipped[np.diff(row[skipped], prepend=-1) > 0]
+            left, places = left[row[first]], places[first]
+            unknown = np.flatnonzero(self.further[places] < 0)
+            new, which = np.unique(places[unknown], return_index=True)
+            parents = [self.cases[c] for c in case[left[unknown[which]]].tolist()]
+            numbers = self._learn([(s, (*own, m)) for (s, own), m in zip(parents, self.merges.values[new].tolist())])
+            self.further[new] = numbers
+            case[left] = self.further[places]
+
+    def _learn(self, cases: list[tuple[str, tuple[int, ...]]]) -> np.ndarray:
         """Merges new cases and returns their numbers."""
-        order = sorted(range(len(cases)), key=lambda i: (len(cases[i][0]), len(cases[i][1])))
-        numbers, first = [0] * len(cases), len(self.cases)
-        for number, i in enumerate(order, first):
-            numbers[i] = number
-        cases = [cases[i] for i in order]
+        sizes = np.fromiter((len(s) for s, _ in cases), np.int64, len(cases))
+        order = np.argsort(sizes, kind="stable")
+        numbers = np.empty(len(cases), np.int64)
+        numbers[order] = np.arange(len(self.cases), len(self.cases) + len(cases))
+        cases = [cases[i] for i in order.tolist()]
         self.cases += cases
-        short = sum(len(s) <= SHORT for s, _ in cases)
+        short = int((sizes <= SHORT).sum())
         for at in range(0, short, 3000):  # few enough to stay in the processor's cache
             merges, pieces = self._merge_side_by_side(cases[at : min(at + 3000, short)])
             self.merges.add(*merges)
@@ -186,6 +212,8 @@ class PieceCodec:
         for case in cases[short:]:
             for lists, found in zip((self.merges, self.pieces), self._merge(*case)):
                 lists.add(np.array(found, np.int64), np.array([len(found)]))
+        if len(self.further) < len(self.merges.values):
+            self.further = np.append(self.further, np.full(len(self.merges.values) - len(self.further), -1))
         return numbers
 
     def _candidates(self, left, right, place, length, skipped):
@@ -194,7 +222,7 @@ class PieceCodec:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         found = self.pairs[at] == pair
         for column in skipped.T:
-            found &= _merge_code(place, length) != (column[:, None] if place.ndim == 2 else column)
+            found &= _merge_code(place, length) != column
         piece = self.joined[at]
         return piece, np.where(found, self.score_of[piece], -np.inf).astype(np.float32)
 
@@ -206,42 +234,43 @@ class PieceCodec:
         sizes = np.array([len(s) for s, _ in cases])
         n, width = len(cases), int(sizes.max())
         codes = np.array([s for s, _ in cases], f"<U{width}").view(np.uint32).reshape(n, width)
-        columns = np.arange(width + 1)
-        piece = np.column_stack([np.where(columns[:-1] < sizes[:, None], self.of_char[codes], -1), np.full(n, -1)])
-        begin = np.minimum(np.append(columns, width + 1), sizes[:, None])  # where each symbol begins; the end at last
         most = max(len(own) for _, own in cases)
         skipped = np.array([(*own, *(-1,) * (most - len(own))) for _, own in cases], np.int64).reshape(n, most)
-        joined, score = self._candidates(piece[:, :-1], piece[:, 1:], begin[:, :-2], begin[:, 2:] - begin[:, :-2], skipped)
-        score[piece[:, 1:] < 0] = -np.inf
-        done = np.full((n, width + 1), -1)
-        rows, taken, of_row = np.arange(n), [], []
-        while len(rows):
+        # A symbol stays in the column where it begins. The last column is empty, and so are those of taken symbols.
+        empty, columns, first = self.size + 0x110000, np.arange(width + 1), np.arange(n) * (width + 1)
+        piece = np.full((n, width + 1), empty)
+        piece[:, :-1] = np.where(columns[:-1] < sizes[:, None], self.of_char[codes], empty)
+        joined, score = np.zeros((n, width + 1), np.int64), np.full((n, width + 1), -np.inf, np.float32)
+        number = np.where(piece < self.size, self.char_number[np.minimum(piece, self.size - 1)], 0)
+        pair = number[:, :-1] * self.char_joined.shape[1] + number[:, 1:]
+        joined[:, :-1], score[:, :-1] = self.char_joined.ravel()[pair], self.char_score.ravel()[pair]
+        row, which = np.nonzero((skipped & 0xFFFFFFFF) == 2)
+        score[row, skipped[row, which] >> 32] = -np.inf
+        after = (first[:, None] + np.minimum(columns + 1, sizes[:, None])).ravel()
+        before = (first[:, None] + np.where(columns > 0, columns - 1, width)).ravel()
+        piece, joined = piece.ravel(), joined.ravel()
+        taken = np.full((n, width), -1)
+        rows, step = np.arange(n), 0
+        while True:
             best = score.argmax(axis=1)
-            each = np.arange(len(rows))
-            live = score[each, best] > -np.inf
+            live = score[np.arange(len(rows)), best] > -np.inf
             if not live.all():
-                done[rows[~live]] = piece[~live]
-                rows, piece, begin, joined, score, skipped, best = (x[live] for x in (rows, piece, begin, joined, score, skipped, best))
-                each = each[: len(rows)]
-                if not len(rows):
-                    break
-            taken.append(_merge_code(begin[each, best], begin[each, best + 2] - begin[each, best]))
-            of_row.append(rows)
-            piece[each, best] = joined[each, best]
-            moved = columns + (columns > best[:, None])
-            last = np.minimum(moved, width)
-            piece = np.where(moved > width, -1, np.take_along_axis(piece, last, 1))
-            begin = np.take_along_axis(begin, np.column_stack([moved, np.full(len(rows), width + 1)]), 1)
-            inner = np.minimum(moved[:, :-1], width - 1)
-            score = np.where(moved[:, :-1] > width - 1, -np.inf, np.take_along_axis(score, inner, 1)).astype(np.float32)
-            joined = np.take_along_axis(joined, inner, 1)
-            for side in (0, -1):  # the new piece with its right and its left neighbour
-                at = np.maximum(best + side, 0)
-                a, b = piece[each, at], piece[each, at + 1]
-                new, value = self._candidates(a, b, begin[each, at], begin[each, np.minimum(at + 2, width + 1)] - begin[each, at], skipped)
-                joined[each, at], score[each, at] = new, np.where(b < 0, -np.inf, value)
-        held = done >= 0
-        pieces, sizes = done[held], held.sum(axis=1)
+                rows, first, score, skipped, best = (x[live] for x in (rows, first, score, skipped, best))
+            if not len(rows):
+                break
+            each, left = np.arange(len(rows)), first + best
+            right = after[left]
+            end = after[right]
+            taken[rows, step] = _merge_code(best, end - left)
+            step += 1
+            piece[left], piece[right] = joined[left], empty
+            after[left], before[end] = end, left
+            score[each, right - first] = -np.inf
+            for a in (before[left], left):  # the new piece with its left and its right neighbour
+                b = after[a]
+                joined[a], score[each, a - first] = self._candidates(piece[a], piece[b], a - first, after[b] - a, skipped)
+        held = (piece < empty).reshape(n, width + 1)
+        pieces, sizes = piece[held.ravel()], held.sum(axis=1)
         unknown = np.flatnonzero(pieces >= self.size)
         if len(unknown):  # characters without a piece become the pieces of their bytes
             spelt = [self._byte_ids(chr(p - self.size)) for p in pieces[unknown].tolist()]
@@ -250,8 +279,7 @@ class PieceCodec:
             parts = np.split(pieces, np.ravel(np.column_stack([unknown, unknown + 1])))
             parts[1::2] = [np.array(b, np.int64) for b in spelt]
             pieces = np.concatenate(parts)
-        of_row, taken = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (of_row, taken))
-        return (taken[np.argsort(of_row, kind="stable")], np.bincount(of_row, minlength=n)), (pieces, sizes)
+        return (taken[taken >= 0], (taken >= 0).sum(axis=1)), (pieces, sizes)
 
     def _byte_ids(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode()]
@@ -317,7 +345,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     """``encoded`` with ``text_col``, the text that each row's piece ids stand for."""
 
     def convert():
-        raw = piece_bytes(model_file)
-        return lambda column: pa.array([None if ids is None else decoded(ids, raw) for ids in column.to_pylist()], pa.string())
+        raw = pa.array(piece_bytes(model_file), pa.large_binary())
+        return lambda column: decoded_column(column, raw)
 
     return with_arrow_column(encoded, text_col, T.StringType(), F.col(ids_col), convert)

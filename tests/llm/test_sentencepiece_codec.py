@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from regstats.llm import sentencepiece_codec as S
@@ -90,3 +91,23 @@ def test_columns_and_odd_rows(spark, model):
     got = S.decode_pieces(encoded, model).collect()
     assert all(r["decoded"] == r["text"] for r in got) and got[3]["piece_ids"] == got[4]["piece_ids"]
     assert S.encode_pieces(encoded.where("false"), model).count() == 0
+
+
+def test_columns_decode_as_single_texts(model):
+    codec, raw = S.PieceCodec(model, 0.2), S.piece_bytes(model)
+    ids = [None, [], *(codec.encode(t) for t in [*TEXTS, "own ▁ sign"]), None, [raw.index(b"\xc3")]]
+    column = pa.array(ids, pa.list_(pa.int32()))
+    for part in (column, column.slice(3, 5), column.slice(0, 1), column.slice(0, 0)):
+        expected = [None if i is None else S.decoded(i, raw) for i in part.to_pylist()]
+        assert S.decoded_column(part, pa.array(raw, pa.large_binary())).to_pylist() == expected
+
+
+def test_first_pairs_of_skipped_merges(model):
+    """Words side by side and one by one take the same merges, whichever are skipped."""
+    codec = S.PieceCodec(model, 0.1)
+    for word in (" theatre", " naïve", "\n", " x\u2581y", " 日本語"):
+        merges, _ = codec._merge(word, ())
+        cases = [(word, ()), *((word, (m,)) for m in merges), (word, tuple(merges))]
+        (taken, n_taken), (pieces, n_pieces) = codec._merge_side_by_side(cases)
+        taken, pieces = np.split(taken, np.cumsum(n_taken)[:-1]), np.split(pieces, np.cumsum(n_pieces)[:-1])
+        assert [(t.tolist(), p.tolist()) for t, p in zip(taken, pieces)] == [codec._merge(*case) for case in cases]
