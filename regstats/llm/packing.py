@@ -12,9 +12,9 @@ drawn so that documents with many rare words in common mostly draw the same one.
 documents hold a word, and how long documents are, is counted over all of them. A word here is one of
 ``WORDS`` numbers that its tokens hash to, which bounds these counts.
 
-Texts are encoded once, and their tokens stored. Words are looked up in a task's table of
-known words, which is emptied at ``KNOWN_WORDS``; the tokenizer only sees words that are new to it. That gives the same
-ids as encoding whole texts, as its tokens never reach across white space.
+Texts are encoded once, and their tokens stored, with the task's counts of words beside them. Of many
+texts at once, each different word is encoded a single time. That gives the same
+ids as encoding whole texts, as the tokens never reach across white space.
 
 Defined results: a null text is empty and is packed as its end mark alone; repeated rows
 are packed each on its own; an empty table gives no pieces; other columns are ignored.
@@ -28,103 +28,117 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regstats.llm.byte_pairs import LONGEST, BytePairs
 from regstats.sources.tables import scratch_folder
 
 SEQUENCE = 4096
 SHARD_TOKENS = 1_500_000
-KNOWN_WORDS = 250_000
+#: Bytes of text whose words are encoded together.
+TEXT_AT_ONCE = 1 << 25
 WORDS = 1 << 20
 #: A telling word's documents are at most this share of a shard.
 TELLING_SHARE = 1 / 8
 _K1, _B = 1.2, 0.75
 
 
-def _byte_signs() -> dict[int, str]:
-    """The sign that stands for each byte in byte-level vocabularies: printable ones for themselves."""
-    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+#: ASCII signs that may follow a word.
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-_BYTE_SIGNS = _byte_signs()
+def _lists(ids: np.ndarray, counts: np.ndarray, kind: str) -> pa.BinaryArray:
+    """Lists of ids that are laid one after another, each as bytes."""
+    ids = ids.astype(kind)
+    offsets = np.append(0, np.cumsum(counts) * ids.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def in_parts(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about ``TEXT_AT_ONCE`` bytes of the column ``texts`` at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // TEXT_AT_ONCE)) + 1
+    for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        yield batch.slice(begin, end - begin)
 
 
 class WordEncoder:
-    """Token ids of texts, by way of a table of the words met so far."""
+    """Token ids of texts, by way of their different words. Ids are held as bytes, in numbers of the type ``kind``."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, pairs: BytePairs | None = None):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in (".", ",")}
-        self.forget()
+        self.pairs = pairs or BytePairs(self.tokenizer)
+        self.kind = self.pairs.kind
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words of some texts, and where each text's words end. A null text is empty."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        return words.flatten().dictionary_encode(), words.offsets.to_numpy()[1:]
+
+    def words(self, text: str) -> pa.DictionaryArray:
+        return self.split(pa.array([text]))[0]
+
+    def tokens(self, words: pa.DictionaryArray) -> np.ndarray:
+        return flat_tokens(self.encode(words.dictionary).take(words.indices), self.kind)[0]
 
-    def forget(self) -> None:
-        self.codes: dict[str, int] = {"": 0}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)
+    def _by_library(self, words: pa.Array) -> pa.BinaryArray:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return _lists(np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts, self.kind)
 
-    def _letters(self, word: str) -> list[int] | None:
-        """Ids of a word that is one run of letters, straight from the merges; else None.
+    def encode(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word.
 
-        Normalising such a word only lowers its case, and it is never split.
+        Words that are one run of letters, with or without signs after it, are merged side by side:
+        normalising such a word only lowers its case, and it is split nowhere but before the signs.
         """
-        low = word.lower()
-        if not low.isalpha() or len(low) != len(word) or "\u03a3" in word or not is_normalized("NFC", word):
-            return None
-        if not low.isascii():
-            low = low.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return [t.id for t in self.tokenizer.model.tokenize(low)]
-
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        found: list[list[int] | None] = []
-        for word in words:
-            ids = self._letters(word)
-            if ids is None and word[-1:] in (".", ","):
-                ids = self._letters(word[:-1])
-                ids = ids and ids + self.marks[word[-1]]
-            found.append(ids)
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        encoded = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
-        for i, e in zip(rest, encoded):
-            found[i] = e.ids
-        return found
-
-    def words(self, text: str) -> np.ndarray:
-        """A number for each word; the same word has the same number until :meth:`forget`."""
-        words = text.replace("\n", " ").split(" ")
-        codes = self.codes
-        new = [w for w in dict.fromkeys(words) if w not in codes]
-        if new:
-            found = self._encode(new)
-            first, start = len(codes), self.ends[len(codes) - 1]
-            ends = start + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            while first + len(new) > len(self.ends):
-                self.ends = np.append(self.ends, np.zeros(len(self.ends), np.int64))
-            while ends[-1] > len(self.ids):
-                self.ids = np.append(self.ids, np.zeros(len(self.ids), np.uint32))
-            self.ends[first : first + len(new)] = ends
-            self.ids[start : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - start)
-            codes.update(zip(new, range(first, first + len(new))))
-        return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-
-    def tokens(self, words: np.ndarray) -> np.ndarray:
-        begins = np.where(words > 0, self.ends[words - 1], 0)
-        sizes = self.ends[words] - begins
-        offsets = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
-        return self.ids[offsets + np.arange(len(offsets))]
+        if not self.pairs.usable:
+            return self._by_library(words)
+        stems = pc.ascii_rtrim(words, _MARKS)
+        plain = pc.and_not(pc.match_substring_regex(stems, r"^\pL+$"), pc.match_substring_regex(stems, "[\u0130\u03a3]"))
+        low = pc.utf8_lower(stems.filter(plain)).dictionary_encode()
+        known = pc.less_equal(pc.binary_length(low.dictionary), LONGEST)
+        spelt = low.dictionary.to_pylist()
+        if not is_normalized("NFC", "\n".join(spelt)):
+            known = pc.and_(known, pa.array([is_normalized("NFC", w) for w in spelt]))
+        if not pc.any(known).as_py():
+            return self._by_library(words)
+        plain = plain.to_numpy(zero_copy_only=False).copy()
+        usable = known.take(low.indices)
+        plain[plain] = usable.to_numpy(zero_copy_only=False)
+        merged = _lists(*self.pairs.merge(low.dictionary.filter(known).cast(pa.binary())), self.kind)
+        stem = (np.cumsum(known.to_numpy(zero_copy_only=False)) - 1)[low.indices.filter(usable).to_numpy()]
+        signs = pc.replace_substring_regex(words.filter(pa.array(plain)), r"^\pL+", "").dictionary_encode()
+        whole = pc.binary_join_element_wise(merged.take(pa.array(stem)), self._by_library(signs.dictionary).take(signs.indices), b"")
+        rest = self._by_library(words.filter(pa.array(~plain)))
+        order = np.where(plain, np.cumsum(plain) - 1, len(whole) + np.cumsum(~plain) - 1)
+        return pa.concat_arrays([whole, rest]).take(pa.array(order))
+
+    def texts(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
+        """The ids of each text, with the end mark."""
+        words, ends = self.split(texts)
+        known = pa.concat_arrays([self.encode(words.dictionary), _lists(np.array([end_id]), np.array([1]), self.kind)])
+        tokens = known.take(pa.array(np.insert(words.indices.to_numpy(), ends, len(known) - 1)))
+        offsets = np.frombuffer(tokens.buffers()[1], np.int32)[np.append(0, ends + np.arange(1, len(ends) + 1))]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+
+
+def flat_tokens(texts: pa.BinaryArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text ends."""
+    texts = texts.cast(pa.binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    held = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return held.view(kind), (offsets[1:] - offsets[0]) // np.dtype(kind).itemsize
 
 
 class WordNumbers:
     """Numbers the words of token sequences, by the tokens between two word ends."""
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
+    def __init__(self, vocabulary: dict[str, int]):
         size = max(vocabulary.values()) + 1
         self.ends = np.zeros(size, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -132,10 +146,9 @@ class WordNumbers:
             self.ends[:] = True
         self.sign, self.first = np.random.default_rng(0).integers(0, 1 << 63, (2, size), dtype=np.uint64)
 
-    def of(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, tokens: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words of texts that end with a mark, and how many words each text has."""
-        tokens = np.concatenate(texts)
-        last = np.cumsum([len(t) for t in texts]) - 1
+        last = text_ends - 1
         ends = self.ends[tokens]
         ends[last] = True
         begins = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
@@ -238,7 +251,7 @@ class Sequences:
         rows, self.rows = self.rows, []
         columns = list(zip(*rows)) or [()] * 6
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        columns[2] = [t.tobytes() for t in columns[2]]
+        columns[2] = [t.astype("<u4").tobytes() for t in columns[2]]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         )
@@ -265,41 +278,39 @@ def _pack_shard(ids: list, texts: list[np.ndarray], index: LexicalIndex, sequenc
     yield sequences.batch()
 
 
-def _read(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(t, "<u4") for t in column.to_pylist()]
-
+def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, pairs: BytePairs, numbers: WordNumbers) -> DataFrame:
+    """``id`` and ``tokens`` of every row, with the end mark.
 
-def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``id`` and ``tokens`` of every row, with the end mark."""
+    Each task adds a row without tokens: in how many of its documents it found which ``words``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder, held, documents, total = WordEncoder(tokenizer_file, pairs), np.zeros(WORDS, np.int64), 0, 0
+        names, numbers_kind = ["id", "tokens", "words", "held"], pa.list_(pa.int64())
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = [np.append(encoder.tokens(encoder.words(t or "")), np.uint32(end_id)).astype("<u4").tobytes() for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "tokens"])
-                if len(encoder.codes) > KNOWN_WORDS:
-                    encoder.forget()
-
-    return docs.mapInArrow(run, "id long, tokens binary")
+            for part in in_parts(batch, 1):
+                found, own = encoder.texts(part.column(1), end_id), []
+                for at in range(0, len(found), 256):
+                    texts = found.slice(at, 256)
+                    words, sizes = numbers.of(*flat_tokens(texts, pairs.kind))
+                    documents, total = documents + len(sizes), total + len(words)
+                    each = np.sort(np.repeat(np.arange(len(sizes)) * WORDS, sizes) + words)
+                    own.append(each[np.diff(each, prepend=-1) > 0] % WORDS)
+                    none = pa.nulls(len(texts), numbers_kind)
+                    yield pa.RecordBatch.from_arrays([part.column(0).slice(at, 256), texts, none, none], names)
+                held += np.bincount(np.concatenate([np.zeros(0, np.int64), *own]), minlength=WORDS)
+        words = np.flatnonzero(held)
+        # After the words: the number of documents, and of words in all.
+        sums = [np.append(words, [WORDS, WORDS + 1]), np.append(held[words], [documents, total])]
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *(pa.array([x], numbers_kind) for x in sums)], names)
 
+    return docs.mapInArrow(run, "id long, tokens binary, words array<long>, held array<long>")
 
-def _word_counts(encoded: DataFrame, tokenizer_file: str) -> WordCounts:
-    """Counts over all documents: each task adds up its own, and at most ``WORDS`` sums reach the driver."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, documents, total = WordNumbers(tokenizer_file), np.zeros(WORDS, np.int64), 0, 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                words, sizes = numbers.of(_read(batch.column(0).slice(at, 256)))
-                documents, total = documents + len(sizes), total + len(words)
-                held += np.bincount(np.unique(np.repeat(np.arange(len(sizes)), sizes) * WORDS + words) % WORDS, minlength=WORDS)
-        found = np.flatnonzero(held)
-        # After the words: the number of documents, and of words in all.
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, [WORDS, WORDS + 1])), pa.array(np.append(held[found], [documents, total]))], ["word", "n"])
-
-    sums = encoded.select("tokens").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+def _word_counts(stored: DataFrame) -> WordCounts:
+    """Counts over all documents: at most ``WORDS`` sums of the tasks' own counts reach the driver."""
+    each = stored.where("words IS NOT NULL").select(F.explode(F.arrays_zip("words", "held")).alias("c"))
+    sums = each.groupBy(F.col("c.words").alias("word")).agg(F.sum("c.held").alias("n")).toArrow()
     held = np.zeros(WORDS + 2, np.int64)
     held[sums["word"].to_numpy()] = sums["n"].to_numpy()
     return WordCounts(held[:WORDS], int(held[WORDS]), held[WORDS + 1] / max(held[WORDS], 1))
@@ -310,21 +321,27 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
     ``ids`` are little-endian unsigned 32-bit numbers; ``doc_tokens`` counts the end mark.
     """
+    from tokenizers import Tokenizer
+
+    # What tasks need of the vocabulary is made once, not by each of them.
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    pairs, numbers = BytePairs(tokenizer), WordNumbers(tokenizer.get_vocab())
+    kind = pairs.kind
     spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "tokens")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    _encoded(rows, tokenizer_file, end_id).write.option("compression", "zstd").parquet(path)
-    encoded = spark.read.parquet(path)
-    counts = _word_counts(encoded, tokenizer_file)
-    tokens = encoded.agg(F.sum(F.octet_length("tokens")) / 4).first()[0] or 0
+    _encoded(rows, tokenizer_file, end_id, pairs, numbers).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    encoded = stored.where("tokens IS NOT NULL").select("id", "tokens")
+    counts = _word_counts(stored)
+    tokens = (encoded.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // np.dtype(kind).itemsize
     shards = max(1, -int(-tokens // SHARD_TOKENS))
     turn, order = counts.telling(TELLING_SHARE * counts.documents / shards)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                words, sizes = numbers.of(_read(part.column(1)))
+                words, sizes = numbers.of(*flat_tokens(part.column(1), kind))
                 first = np.minimum.reduceat(turn[words], np.cumsum(sizes) - sizes)
                 # A document without a telling word goes anywhere.
                 anywhere = np.add.reduceat(words, np.cumsum(sizes) - sizes) + at + np.arange(len(sizes))
@@ -336,11 +353,11 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             if batch.num_rows:
                 ids += batch.column(0).to_pylist()
-                texts += _read(batch.column(1))
+                texts += [np.frombuffer(t, kind) for t in batch.column(1).to_pylist()]
                 shard = batch.column(2)[0].as_py()
         if ids:
-            index = LexicalIndex(*WordNumbers(tokenizer_file).of(texts), counts)
+            index = LexicalIndex(*numbers.of(np.concatenate(texts), np.cumsum([len(t) for t in texts])), counts)
             yield from _pack_shard(ids, texts, index, Sequences(shard << 40))
 
-    kind = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return encoded.mapInArrow(dealt, "id long, tokens binary, shard int").repartitionById(shards, "shard").mapInArrow(packed, kind)
+    pieces = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+    return encoded.mapInArrow(dealt, "id long, tokens binary, shard int").repartitionById(shards, "shard").mapInArrow(packed, pieces)

@@ -9,7 +9,7 @@ the place can't melt into the one before it. If an overlap holds no such place,
 cut anew with wider overlaps, in the end as one chunk.
 
 In shorter texts, and for tokenizers that drop white space, words between spaces are counted
-one by one, and each different word is encoded once in a task.
+one by one, and of many texts at once each different word is encoded a single time.
 
 Defined results: a null text is empty and has no tokens; repeated rows each get their
 count; an empty table gives no rows. Special strings in a text count as the tokenizer's file has it.
@@ -22,38 +22,34 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstats.llm.packing import WordEncoder
+from regstats.llm.byte_pairs import BytePairs
+from regstats.llm.packing import WordEncoder, in_parts
 from regstats.sources.tables import ensure_checkpoint_dir
 
 #: Characters of a chunk, and how far it reaches into the next one. Longer texts are huge.
 CHUNK = 32_768
 OVERLAP = 512
-#: Different words that a task remembers.
-KNOWN_WORDS = 250_000
 _TEXTS_AT_ONCE = 64
 
 
-def _text_counter(tokenizer_file: str) -> Callable[[list[str]], list[int]]:
+def _text_counter(tokenizer_file: str, pairs: BytePairs) -> Callable[[pa.Array], np.ndarray]:
     """Counts the tokens of whole texts."""
-    encoder = WordEncoder(tokenizer_file)
+    encoder = WordEncoder(tokenizer_file, pairs)
 
-    def count(tokenizer, texts):
-        return [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def count(texts: list[str]) -> list[int]:
+        return [len(e.ids) for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if count(encoder.tokenizer, [" \n"]) != [0]:  # tokens may hold white space
-        return lambda texts: count(encoder.tokenizer, texts)
+    if count([" \n"]) != [0]:  # tokens may hold white space
+        return lambda texts: np.array([n for at in range(0, len(texts), _TEXTS_AT_ONCE) for n in count(texts.slice(at, _TEXTS_AT_ONCE).to_pylist())], np.int64)
 
-    def by_words(texts: list[str]) -> list[int]:
-        counts = []
-        for text in texts:
-            words = encoder.words(text)
-            counts.append(int((encoder.ends[words] - encoder.ends[np.maximum(words - 1, 0)]).sum()))
-            if len(encoder.codes) > KNOWN_WORDS:
-                encoder.forget()
-        return counts
+    def by_words(texts: pa.Array) -> np.ndarray:
+        words, ends = encoder.split(texts)
+        sizes = pc.binary_length(encoder.encode(words.dictionary)).to_numpy() // np.dtype(encoder.kind).itemsize
+        return np.diff(np.append(0, np.cumsum(sizes[words.indices.to_numpy()], dtype=np.int64))[ends], prepend=0)
 
     return by_words
 
@@ -137,18 +133,19 @@ def count_tokens(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP
 ) -> DataFrame:
     """``id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row. ``tokenizer_file`` is read by the tokenizers library."""
+    from tokenizers import Tokenizer
+
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
     is_huge = F.char_length("text") > chunk + overlap
+    pairs = BytePairs(Tokenizer.from_file(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _text_counter(tokenizer_file)
+        count = _text_counter(tokenizer_file, pairs)
         for batch in batches:
-            for begin in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(begin, _TEXTS_AT_ONCE)
-                counts = pa.array(count(part["text"].to_pylist()), pa.int64())
-                yield pa.RecordBatch.from_arrays([part["id"], part["n_bytes"], counts], ["id", "n_bytes", "n_tokens"])
+            for part in in_parts(batch, 1):
+                yield pa.RecordBatch.from_arrays([part["id"], part["n_bytes"], pa.array(count(part["text"]))], ["id", "n_bytes", "n_tokens"])
 
     kind = f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long"
     short = rows.where(~is_huge).mapInArrow(run, kind)
