@@ -43,8 +43,6 @@ WORDS = 1 << 20
 #: A telling word's documents are at most this share of a shard.
 TELLING_SHARE = 1 / 8
 _K1, _B = 1.2, 0.75
-
-
 #: ASCII signs that may follow a word.
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
